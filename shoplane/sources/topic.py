@@ -38,10 +38,25 @@ def kafka_source(spark: SparkSession, servers: str, topic: str,
     return reader.load()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file (not a folder), on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def message_file_source(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a Parquet folder of topic messages as a stream, oldest files first."""
+    """Follow Parquet topic messages as a stream, oldest files first.
+
+    ``path`` is a folder that receives message files, or one message file, which
+    is followed through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(TOPIC_MESSAGE).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(path)
