@@ -40,11 +40,16 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV folder at ``path`` with ``df``, with a header line.
 
+    Values are written exactly: Spark's writer would otherwise trim spaces
+    around text, so padding is kept explicitly; nulls are empty fields.
+
     ``single_file`` writes one part file (a download); it funnels the final
     write through one task, so keep it for results a person will open.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    (out.write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def export_csv(df: DataFrame, path: str) -> None:
