@@ -254,3 +254,44 @@ def synthesize_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """3,000 synthetic keyed orders drawn from the customer and product feeds (seed 42)."""
     return synthesize_orders(spark, read_table(spark, tables_dir, "customer_feed"),
                              read_table(spark, tables_dir, "product_feed"))
+
+
+#: What the jobs return, stated in SQL over the same tables.
+FLAT_ORDERS_JOB_SQL = """
+SELECT category, SUM(CAST(price AS DOUBLE) * CAST(quantity AS DOUBLE)) AS total_revenue
+FROM order_feed GROUP BY category
+"""
+
+ORDERS_CLEAN_JOB_SQL = """
+SELECT order_id, product, category, price, quantity,
+       CAST(price AS DOUBLE) * CAST(quantity AS DOUBLE) AS total_price
+FROM order_feed
+"""
+
+_ENRICHED = """
+enriched AS (
+  SELECT o.product_id, o.customer_id, o.order_id, o.quantity, o.order_date,
+         c.customer_name, c.email, c.city, c.country, c.signup_date,
+         p.product_name, p.category, p.price,
+         CAST(p.price AS DOUBLE) * CAST(o.quantity AS DOUBLE) AS total_price
+  FROM order_lines o
+  LEFT JOIN customer_feed c ON o.customer_id = c.customer_id
+  LEFT JOIN product_feed p ON o.product_id = p.product_id)
+"""
+
+SALES_JOB_SQL = f"WITH {_ENRICHED} SELECT * FROM enriched"
+
+CURATED_REFRESH_SQL = f"""
+WITH {_ENRICHED}
+SELECT 'enriched_sales' AS dataset, COUNT(*) AS row_count FROM enriched
+UNION ALL SELECT 'customer_metrics', COUNT(*) FROM (SELECT DISTINCT customer_id, customer_name FROM enriched)
+UNION ALL SELECT 'product_metrics', COUNT(*) FROM (SELECT DISTINCT product_name, category FROM enriched)
+UNION ALL SELECT 'revenue_by_category', COUNT(*) FROM (SELECT DISTINCT category FROM enriched)
+"""
+
+RUN_OVERVIEW_SQL = """
+SELECT TRUE AS batch_ok, (SELECT COUNT(*) FROM order_feed) AS records_processed,
+       (SELECT COUNT(*) FROM (SELECT order_id FROM order_feed GROUP BY order_id HAVING COUNT(*) > 1))
+         AS duplicate_count,
+       TRUE AS streaming_active
+"""
