@@ -40,17 +40,17 @@ def is_one_object(text: Column) -> Column:
 
 
 def decode_orders(value: str | Column = "value", schema: StructType = ORDER_FEED) -> Column:
-    """Decode a payload into a struct of typed order fields.
+    """Decode a payload into a struct of typed order fields, or null for a bad payload.
 
     A null, empty or malformed payload, or one that is not a single JSON object,
-    gives a struct of nulls (Spark keeps no partial fields for malformed text);
-    a wrong-typed, fractional or out-of-range field is null on its own while the
-    other fields survive.
+    gives a null struct, so every field reads as null (Spark keeps no partial
+    fields for malformed text); a wrong-typed, fractional or out-of-range field
+    is null on its own while the other fields survive.  The guard wraps the
+    whole struct, so field accesses share one parse per message.
     """
     text = payload_text(value)
-    parsed = F.from_json(text, schema, {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"})
-    good = is_one_object(text)
-    return F.struct(*[F.when(good, parsed[f.name]).alias(f.name) for f in schema.fields])
+    options = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
+    return F.when(is_one_object(text), F.from_json(text, schema, options))
 
 
 def decode_order_messages(messages: DataFrame, value: str = "value",
@@ -71,8 +71,7 @@ def field_texts(value: str | Column, fields: list[str]) -> Column:
     schema = StructType([StructField(f, StringType(), True) for f in fields]
                         + [StructField(CORRUPT, StringType(), True)])
     parsed = F.from_json(text, schema, STRICT_JSON)
-    good = is_one_object(text) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return F.struct(*[F.when(good, parsed[f]).alias(f) for f in fields])
+    return F.when(is_one_object(text), parsed).alias("_texts")
 
 
 def encode_orders(df: DataFrame, columns: list[str] | None = None) -> Column:

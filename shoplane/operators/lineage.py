@@ -62,16 +62,18 @@ def read_edges(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], EDGE_SCHEMA)
 
 
-def record_lineage(spark: SparkSession, log: DataFrame, store: str) -> DataFrame:
+def record_lineage(spark: SparkSession, log: DataFrame, store: str, set_aside: bool = True) -> DataFrame:
     """Merge the edges of ``log`` into the edge store at ``store``; return the store.
 
     Only edges not yet stored are appended, so recording the same log again
-    changes nothing.  Recordings with a null name go to ``store/set_aside``.
+    changes nothing.  Recordings with a null name go to ``store/set_aside``
+    (``set_aside=False`` skips that write for logs known to be complete).
     """
     store = store.rstrip("/")
     fresh = lineage_edges(log).join(read_edges(spark, store), on=EDGE_COLUMNS, how="left_anti")
     fresh.write.mode("append").parquet(f"{store}/edges")
-    incomplete_triples(log).write.mode("append").parquet(f"{store}/set_aside")
+    if set_aside:
+        incomplete_triples(log).write.mode("append").parquet(f"{store}/set_aside")
     return read_edges(spark, store)
 
 

@@ -67,10 +67,33 @@ class Warehouse:
         return StreamLayout(self._at("stream"))
 
 
-def record(spark: SparkSession, warehouse: Warehouse, triples: list[tuple[str, str, str]]) -> None:
-    """Record lineage triples of a job step into the warehouse's edge store."""
-    log = spark.createDataFrame(triples, "source string, transformation string, target string")
-    lineage.record_lineage(spark, log, warehouse.lineage)
+class LineageSteps:
+    """Lineage triples of a job's completed steps, recorded in one merge.
+
+    Steps add their triples as they finish; :meth:`flush` merges them into the
+    warehouse's edge store at once, so a job costs one small write however many
+    steps it has.  Jobs flush in a ``finally`` block: when a step fails, the
+    steps that completed are still recorded.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse):
+        self.spark = spark
+        self.warehouse = warehouse
+        self.triples: list[tuple[str, str, str]] = []
+
+    def add(self, *triples: tuple[str, str, str]) -> None:
+        self.triples.extend(triples)
+
+    def flush(self) -> None:
+        if self.triples:
+            log = self.spark.createDataFrame(self.triples, "source string, transformation string, target string")
+            lineage.record_lineage(self.spark, log, self.warehouse.lineage, set_aside=False)
+            self.triples = []
+
+
+def _steps(spark: SparkSession, warehouse: Warehouse, steps: LineageSteps | None) -> tuple[LineageSteps, bool]:
+    """The caller's step list, or a new one this job must flush itself."""
+    return (steps, False) if steps is not None else (LineageSteps(spark, warehouse), True)
 
 
 def _gate(report: DataFrame, path: str, missing: dict[str, list[str]]) -> None:
@@ -84,11 +107,21 @@ def _gate(report: DataFrame, path: str, missing: dict[str, list[str]]) -> None:
 # --- flat batch job ----------------------------------------------------------------
 
 def flat_orders_job(spark: SparkSession, orders: DataFrame, warehouse: Warehouse,
-                    source_name: str = "order_feed") -> DataFrame:
+                    source_name: str = "order_feed", steps: LineageSteps | None = None) -> DataFrame:
     """Check the flat feed, price it, write revenue by category as CSV, save report and lineage.
 
     Returns the revenue rows as written.
     """
+    steps, owned = _steps(spark, warehouse, steps)
+    try:
+        return _flat_orders_job(spark, orders, warehouse, source_name, steps)
+    finally:
+        if owned:
+            steps.flush()
+
+
+def _flat_orders_job(spark: SparkSession, orders: DataFrame, warehouse: Warehouse, source_name: str,
+                     steps: LineageSteps) -> DataFrame:
     report_path = warehouse.report("flat_orders_job")
     missing = missing_columns(orders, FLAT_COLUMNS)
     _gate(quality_report(orders, orders, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path,
@@ -97,7 +130,7 @@ def flat_orders_job(spark: SparkSession, orders: DataFrame, warehouse: Warehouse
     revenue_path = warehouse.flat("revenue_by_category")
     csv_sink(marts.revenue_by_category(priced), revenue_path, single_file=True)
     save_report(quality_report(orders, priced, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
-    record(spark, warehouse, [(source_name, "revenue_by_category_transformation", "revenue_by_category")])
+    steps.add((source_name, "revenue_by_category_transformation", "revenue_by_category"))
     return csv_scan(spark, revenue_path, _schema(spark, REVENUE_SCHEMA))
 
 
@@ -108,11 +141,22 @@ def _schema(spark: SparkSession, ddl: str):
 # --- sales job ---------------------------------------------------------------------
 
 def sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
-              warehouse: Warehouse, names: dict[str, str] | None = None) -> DataFrame:
+              warehouse: Warehouse, names: dict[str, str] | None = None,
+              steps: LineageSteps | None = None) -> DataFrame:
     """Check three schemas, profile orders, enrich, reconcile, write enriched sales, record lineage.
 
     Returns the enriched sales as written.
     """
+    steps, owned = _steps(spark, warehouse, steps)
+    try:
+        return _sales_job(spark, orders, customers, products, warehouse, names, steps)
+    finally:
+        if owned:
+            steps.flush()
+
+
+def _sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
+               warehouse: Warehouse, names: dict[str, str] | None, steps: LineageSteps) -> DataFrame:
     names = {"order_lines": "order_lines", "customer_feed": "customer_feed", "product_feed": "product_feed",
              **(names or {})}
     inputs = {"order_lines": orders, "customer_feed": customers, "product_feed": products}
@@ -124,13 +168,14 @@ def sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, prod
     parquet_sink(enrich_sales(orders, customers, products), target)
     written = spark.read.parquet(target)
     save_report(sales_quality_report_frame(orders, customers, products, written), report_path)
-    record(spark, warehouse, [(names[n], "sales_transformation", "enriched_sales") for n in inputs])
+    steps.add(*[(names[n], "sales_transformation", "enriched_sales") for n in inputs])
     return written
 
 
 # --- daily refresh -----------------------------------------------------------------
 
-def build_marts(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def build_marts(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse,
+                steps: LineageSteps) -> dict[str, DataFrame]:
     """Write the customer, product and category marts over enriched sales (replacing them)."""
     builders = {"customer_metrics": marts.customer_metrics, "product_metrics": marts.product_metrics,
                 "revenue_by_category": marts.revenue_by_category}
@@ -138,9 +183,9 @@ def build_marts(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse)
     for name, build in builders.items():
         parquet_sink(build(enriched), warehouse.curated(name))
         written[name] = spark.read.parquet(warehouse.curated(name))
-        record(spark, warehouse, [("enriched_sales", f"{name}_transformation", name)])
+        steps.add(("enriched_sales", f"{name}_transformation", name))
     csv_sink(written["revenue_by_category"], warehouse.curated_csv("revenue_by_category"), single_file=True)
-    record(spark, warehouse, [("revenue_by_category", "csv_export_transformation", "revenue_by_category.csv")])
+    steps.add(("revenue_by_category", "csv_export_transformation", "revenue_by_category.csv"))
     return written
 
 
@@ -152,13 +197,17 @@ def curated_refresh(spark: SparkSession, feeds: dict[str, str], warehouse: Wareh
     their source paths.  Returns ``(dataset, row_count)`` of the four outputs,
     counted from what was written.
     """
-    raw = {}
-    for feed in ["order_lines", "customer_feed", "product_feed"]:
-        raw[feed] = ingest_feed(spark, feed, feeds[feed], f"{warehouse.root.rstrip('/')}/raw", source_format)
-        record(spark, warehouse, [(feeds[feed], "ingest_transformation", f"raw/{feed}")])
-    enriched = sales_job(spark, raw["order_lines"], raw["customer_feed"], raw["product_feed"], warehouse,
-                         {f: f"raw/{f}" for f in raw})
-    build_marts(spark, enriched, warehouse)
+    steps = LineageSteps(spark, warehouse)
+    try:
+        raw = {}
+        for feed in ["order_lines", "customer_feed", "product_feed"]:
+            raw[feed] = ingest_feed(spark, feed, feeds[feed], f"{warehouse.root.rstrip('/')}/raw", source_format)
+            steps.add((feeds[feed], "ingest_transformation", f"raw/{feed}"))
+        enriched = sales_job(spark, raw["order_lines"], raw["customer_feed"], raw["product_feed"], warehouse,
+                             {f: f"raw/{f}" for f in raw}, steps)
+        build_marts(spark, enriched, warehouse, steps)
+    finally:
+        steps.flush()
     return monitor.dataset_status(spark, [(name, "curated", warehouse.curated(name)) for name in CURATED]) \
         .select("dataset", "row_count")
 
@@ -172,6 +221,15 @@ def orders_clean_job(spark: SparkSession, orders: DataFrame, warehouse: Warehous
     No row is removed.  Writes revenue by category and units and revenue by
     (product, category) beside it.  Returns orders_clean as written.
     """
+    steps = LineageSteps(spark, warehouse)
+    try:
+        return _orders_clean_job(spark, orders, warehouse, source_name, steps)
+    finally:
+        steps.flush()
+
+
+def _orders_clean_job(spark: SparkSession, orders: DataFrame, warehouse: Warehouse, source_name: str,
+                      steps: LineageSteps) -> DataFrame:
     report_path = warehouse.report("orders_clean_job")
     missing = missing_columns(orders, FLAT_COLUMNS)
     _gate(quality_report(orders, orders, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path,
@@ -182,9 +240,9 @@ def orders_clean_job(spark: SparkSession, orders: DataFrame, warehouse: Warehous
     save_report(quality_report(orders, clean, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
     parquet_sink(marts.revenue_by_category(clean), warehouse.curated("orders_clean_revenue_by_category"))
     parquet_sink(marts.product_metrics(clean, name="product"), warehouse.curated("orders_clean_product_metrics"))
-    record(spark, warehouse, [(source_name, "orders_clean_transformation", "orders_clean"),
-                              ("orders_clean", "revenue_by_category_transformation", "orders_clean_revenue_by_category"),
-                              ("orders_clean", "product_metrics_transformation", "orders_clean_product_metrics")])
+    steps.add((source_name, "orders_clean_transformation", "orders_clean"),
+              ("orders_clean", "revenue_by_category_transformation", "orders_clean_revenue_by_category"),
+              ("orders_clean", "product_metrics_transformation", "orders_clean_product_metrics"))
     return clean
 
 
