@@ -155,14 +155,15 @@ def explore(df: DataFrame, filter_column: str | None = None, filter_values_: lis
 def export_result(df: DataFrame, path: str, filter_column: str | None = None,
                   filter_values_: list[str] | None = None, search: str | None = None,
                   sort_column: str | None = None, descending: bool = True,
-                  columns: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None, single_file: bool = False) -> DataFrame:
     """Export every matching row, sorted and projected, as CSV with a header.
 
-    Replaces an earlier export at ``path``; returns the file's rows read back
-    with the projection's types (empty fields are nulls).
+    Replaces an earlier export at ``path``; returns the rows read back with
+    the projection's types (empty fields are nulls).  Part files are named in
+    sort order; ``single_file`` merges them for a small download.
     """
     rows, order = query_rows(df, filter_column, filter_values_, search, sort_column, descending)
     shown = select_columns(df, columns).columns
     result = (rows.orderBy(*order) if order else rows).select(*shown)
-    export_csv(result, path)
+    export_csv(result, path, single_file)
     return csv_scan(df.sparkSession, path, result.schema)

@@ -128,7 +128,7 @@ def _flat_orders_job(spark: SparkSession, orders: DataFrame, warehouse: Warehous
           {source_name: missing})
     priced = with_total_price(orders)
     revenue_path = warehouse.flat("revenue_by_category")
-    csv_sink(marts.revenue_by_category(priced), revenue_path, single_file=True)
+    csv_sink(marts.revenue_by_category(priced), revenue_path)
     save_report(quality_report(orders, priced, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
     steps.add((source_name, "revenue_by_category_transformation", "revenue_by_category"))
     return csv_scan(spark, revenue_path, _schema(spark, REVENUE_SCHEMA))
@@ -184,7 +184,7 @@ def build_marts(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse,
         parquet_sink(build(enriched), warehouse.curated(name))
         written[name] = spark.read.parquet(warehouse.curated(name))
         steps.add(("enriched_sales", f"{name}_transformation", name))
-    csv_sink(written["revenue_by_category"], warehouse.curated_csv("revenue_by_category"), single_file=True)
+    csv_sink(written["revenue_by_category"], warehouse.curated_csv("revenue_by_category"))
     steps.add(("revenue_by_category", "csv_export_transformation", "revenue_by_category.csv"))
     return written
 

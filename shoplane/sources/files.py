@@ -52,10 +52,12 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
      .csv(path))
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Export a whole query result as one CSV file with a header.
+def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Export a whole query result as CSV with a header, replacing an earlier export.
 
-    The rows are sorted by the plan of ``df`` itself; a sorted plan collapsed
-    to one partition keeps its order (Spark merges the sorted ranges).
+    A sorted ``df`` is written as range-partitioned part files whose names
+    follow the sort order, so no task holds more than its range.
+    ``single_file=True`` merges the result into one file for a small download;
+    it funnels every row through one task, so keep it for bounded results.
     """
-    csv_sink(df, path, single_file=True)
+    csv_sink(df, path, single_file=single_file)
