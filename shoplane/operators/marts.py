@@ -72,3 +72,10 @@ def approx_distinct_customers(sales: DataFrame, lg_config_k: int = 14) -> DataFr
     return sales.groupBy("category").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("bigint")
         .alias("approx_customers"))
+
+
+def revenue_by_day(sales: DataFrame, day: str = "order_date") -> DataFrame:
+    """Lines, units and revenue per order day, for trend charts; a null day is a group."""
+    return sales.groupBy(day).agg(F.count(F.lit(1)).alias("order_lines"),
+                                  F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
+                                  F.sum("total_price").alias("total_revenue"))

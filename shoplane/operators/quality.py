@@ -291,3 +291,31 @@ def cast_rejects(messages: DataFrame, value: str = "value",
     bad = reduce(lambda a, b: a | b,
                  [(F.col("field") == f) & ~_field_ok(f, F.col("text")) for f in fields])
     return long.where(F.col("text").isNotNull() & bad)
+
+
+# --- master-data checks ---------------------------------------------------------
+
+def listing_changes(dimension: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """Ids listed with more than one distinct combination of ``attributes``.
+
+    ``listings`` counts the id's rows and ``variants`` its distinct attribute
+    combinations (nulls are values).  Partial aggregation per task keeps a
+    frequently listed id cheap.
+    """
+    combo = F.struct(*[F.col(a) for a in attributes])
+    return (dimension.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("listings"), F.count_distinct(combo).alias("variants"))
+            .where(F.col("variants") >= 2))
+
+
+#: A plausible address: one "@", no spaces, and a dot in the domain.
+EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+
+
+def malformed_emails(customers: DataFrame, group: str = "country") -> DataFrame:
+    """Per ``group``: listings, listings with an email, and emails that do not look like an address."""
+    email = F.col("email")
+    return customers.groupBy(group).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(email).alias("with_email"),
+        F.count_if(email.isNotNull() & ~email.rlike(EMAIL_SHAPE)).alias("malformed"))

@@ -226,3 +226,29 @@ WHERE order_id IS NOT NULL AND product IS NOT NULL AND category IS NOT NULL AND
 def cast_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order message fields whose text a strict cast to its type would reject."""
     return quality.cast_rejects(read_table(spark, tables_dir, "order_messages"))
+
+
+def customer_listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers listed again with another city or country."""
+    return quality.listing_changes(read_table(spark, tables_dir, "customer_feed"), "customer_id",
+                                   ["city", "country"])
+
+
+CUSTOMER_LISTING_CHANGES_SQL = """
+SELECT customer_id, COUNT(*) AS listings, COUNT(DISTINCT {'city': city, 'country': country}) AS variants
+FROM customer_feed GROUP BY customer_id
+HAVING COUNT(DISTINCT {'city': city, 'country': country}) >= 2
+"""
+
+
+def email_format_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, customer emails that do not look like an address."""
+    return quality.malformed_emails(read_table(spark, tables_dir, "customer_feed"))
+
+
+EMAIL_FORMAT_ISSUES_SQL = """
+SELECT country, COUNT(*) AS listings, COUNT(email) AS with_email,
+       COUNT(*) FILTER (WHERE email IS NOT NULL
+                        AND NOT regexp_matches(email, '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$')) AS malformed
+FROM customer_feed GROUP BY country
+"""

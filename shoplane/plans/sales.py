@@ -172,3 +172,16 @@ LIMIT 20
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buying customers per category, for dashboards."""
     return marts.approx_distinct_customers(enriched_sales_frame(spark, tables_dir))
+
+
+def revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines, units and revenue per order day over enriched sales."""
+    return marts.revenue_by_day(enriched_sales_frame(spark, tables_dir))
+
+
+REVENUE_BY_DAY_SQL = f"""
+WITH {ENRICHED_SALES_CTE}
+SELECT order_date, COUNT(*) AS order_lines, CAST(SUM(quantity) AS BIGINT) AS units_sold,
+       SUM(total_price) AS total_revenue
+FROM enriched GROUP BY order_date
+"""

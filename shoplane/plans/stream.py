@@ -116,3 +116,16 @@ def stream_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.stream_quality_report(read_layer(spark, layout.bronze), read_layer(spark, layout.silver))
 
 
+
+
+def stream_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, offsets missing between the first and last message delivered."""
+    return checks.offset_gaps(read_table(spark, tables_dir, "order_messages"))
+
+
+STREAM_OFFSET_GAPS_SQL = """
+SELECT topic, partition, MIN("offset") AS first_offset, MAX("offset") AS last_offset,
+       COUNT(DISTINCT "offset") AS offsets_seen,
+       MAX("offset") - MIN("offset") + 1 - COUNT(DISTINCT "offset") AS missing
+FROM order_messages GROUP BY topic, partition
+"""

@@ -64,3 +64,11 @@ def stream_quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Null counts and repeated order ids in bronze, and bronze-to-silver reconciliation."""
     report = quality.quality_report(bronze, silver, COMPLETE_ORDER_COLUMNS, COMPLETE_ORDER_COLUMNS, ["order_id"])
     return report.select("null_check", "duplicate_count", "reconciliation")
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Per topic partition: first and last offset, distinct offsets seen, and offsets missing between."""
+    return (messages.groupBy("topic", "partition")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                 F.count_distinct("offset").alias("offsets_seen"))
+            .withColumn("missing", F.col("last_offset") - F.col("first_offset") + 1 - F.col("offsets_seen")))
