@@ -106,11 +106,20 @@ def read_layer(spark: SparkSession, path: str, schema=PRICED_ORDER) -> DataFrame
 
 # --- streaming queries -------------------------------------------------------------
 
+def append_stream(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet folder, committing each micro-batch once.
+
+    The file sink's log in ``path`` and the query's ``checkpoint`` together make
+    a restart after a stop add no duplicates and lose no rows.
+    """
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start(path)
+
+
 def start_bronze(messages: DataFrame, layout: StreamLayout, trigger: dict | None = None) -> StreamingQuery:
     """Append decoded, priced messages to the bronze folder."""
-    writer = (bronze_rows(messages).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", layout.checkpoint("bronze")))
-    return _trigger(writer, trigger).start(layout.bronze)
+    return append_stream(bronze_rows(messages), layout.bronze, layout.checkpoint("bronze"), trigger)
 
 
 def follow_layer(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -125,9 +134,7 @@ def start_silver(spark: SparkSession, layout: StreamLayout, trigger: dict | None
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append the complete bronze rows to the silver folder."""
     rows = silver_rows(follow_layer(spark, layout.bronze, max_files_per_trigger))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", layout.checkpoint("silver")))
-    return _trigger(writer, trigger).start(layout.silver)
+    return append_stream(rows, layout.silver, layout.checkpoint("silver"), trigger)
 
 
 def start_gold(spark: SparkSession, layout: StreamLayout, mode: str = CUMULATIVE,
@@ -156,9 +163,7 @@ def start_gold(spark: SparkSession, layout: StreamLayout, mode: str = CUMULATIVE
 
 def start_quarantine(messages: DataFrame, layout: StreamLayout, trigger: dict | None = None) -> StreamingQuery:
     """Append messages whose rows silver drops, with their raw payload, to quarantine."""
-    writer = (reject_rows(messages).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", layout.checkpoint("quarantine")))
-    return _trigger(writer, trigger).start(layout.quarantine)
+    return append_stream(reject_rows(messages), layout.quarantine, layout.checkpoint("quarantine"), trigger)
 
 
 def drain(query: StreamingQuery) -> None:
