@@ -104,6 +104,22 @@ def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
                          (F.col("source_count") - F.col("target_count")).alias("difference"))
 
 
+def key_and_null_profile(df: DataFrame, keys: list[str], null_columns: list[str]) -> DataFrame:
+    """One row from one scan: ``_rows``, ``duplicate_count`` and a null count per column.
+
+    Rows are grouped by key with their null counts carried per group (partial
+    aggregation first, so a hot key costs one row per task), then the groups
+    are summed: the fact table is read once for the whole profile.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                    *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}")
+                                      for i, c in enumerate(null_columns)])
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+        F.count_if(F.col("_n") > 1).alias("duplicate_count"),
+        *[F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).alias(c) for i, c in enumerate(null_columns)])
+
+
 def quality_report(source: DataFrame, target: DataFrame, expected: list[str] | dict[str, tuple],
                    null_columns: list[str], keys: list[str]) -> DataFrame:
     """The quality report in one record.
@@ -113,25 +129,28 @@ def quality_report(source: DataFrame, target: DataFrame, expected: list[str] | d
     to ``(df, columns)``); ``null_check`` maps ``null_columns`` to their null
     counts in ``source``; ``duplicate_count`` counts repeated ``keys`` values;
     ``reconciliation`` compares the row counts of ``source`` and ``target``.
+    Source rows, null counts and repeated keys come from a single scan.
     """
     if isinstance(expected, dict):
         valid = all(not missing_columns(df, cols) for df, cols in expected.values())
     else:
         valid = not missing_columns(source, expected)
-    present_nulls = [c for c in null_columns if c in source.columns]
-    present_keys = [k for k in keys if k in source.columns]
-    parts = [null_count_map(source, present_nulls) if present_nulls
-             else source.sparkSession.range(1).select(
-                 F.create_map().cast("map<string,bigint>").alias("null_check")),
-             duplicate_keys(source, present_keys) if present_keys
-             else source.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("duplicate_count")),
-             reconcile_counts(source, target)]
-    joined = single_row_product(*parts)
+    nulls = [c for c in null_columns if c in source.columns]
+    keys = [k for k in keys if k in source.columns]
+    if keys:
+        profile = key_and_null_profile(source, keys, nulls)
+    else:
+        profile = source.agg(F.count(F.lit(1)).alias("_rows"), *null_count_exprs(nulls)).withColumn(
+            "duplicate_count", F.lit(None).cast("bigint"))
+    null_check = (F.create_map(*[x for c in nulls for x in (F.lit(c), F.col(c))]) if nulls
+                  else F.create_map().cast("map<string,bigint>"))
+    joined = single_row_product(profile, target.agg(F.count(F.lit(1)).alias("_target_rows")))
     report = joined.select(
         F.lit(valid).alias("schema_validation"),
-        F.col("null_check"),
+        null_check.alias("null_check"),
         F.col("duplicate_count"),
-        F.struct("source_count", "target_count", "difference").alias("reconciliation"))
+        F.struct(F.col("_rows").alias("source_count"), F.col("_target_rows").alias("target_count"),
+                 (F.col("_rows") - F.col("_target_rows")).alias("difference")).alias("reconciliation"))
     return report.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in QUALITY_REPORT.fields])
 
 
@@ -167,18 +186,19 @@ def feed_null_profile(feeds: dict[str, DataFrame]) -> DataFrame:
 def duplicate_profile(df: DataFrame, key: str) -> DataFrame:
     """One row: repeated key values, surplus rows over distinct keys, repeated whole rows.
 
-    Nulls are equal to each other and NaN to NaN, as in Spark's grouping.
+    Nulls are equal to each other and NaN to NaN, as in Spark's grouping.  One
+    scan: whole rows are counted first, then regrouped by key, so the second
+    shuffle moves distinct rows only.
     """
-    keys = key_counts(df, [key]).agg(
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = whole.groupBy(key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+    totals = per_key.agg(
         F.count_if(F.col("_rows") > 1).alias("duplicate_keys"),
         F.count(F.lit(1)).alias("_distinct_keys"),
-        F.sum("_rows").alias("_rows"))
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.count(F.lit(1)).alias("_distinct_rows"))
-    both = single_row_product(keys, whole)
-    rows = F.coalesce(F.col("_rows"), F.lit(0))
-    return both.select("duplicate_keys", (rows - F.col("_distinct_keys")).alias("surplus_rows"),
-                       (rows - F.col("_distinct_rows")).alias("repeated_rows"))
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum("_distinct_rows"), F.lit(0)).alias("_distinct_rows"))
+    return totals.select("duplicate_keys", (F.col("_rows") - F.col("_distinct_keys")).alias("surplus_rows"),
+                         (F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"))
 
 
 def feed_duplicate_profile(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
