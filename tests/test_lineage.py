@@ -28,42 +28,7 @@ def test_matches_sql(spark, request, which, query, sql):
     assert_same_as_sql(query(spark, tables), tables, sql)
 
 
-def _brute_force_levels(tables_dir):
-    con = duckdb.connect()
-    triples = con.execute("SELECT DISTINCT source, transformation, target FROM read_parquet(?) WHERE source "
-                          "IS NOT NULL AND transformation IS NOT NULL AND target IS NOT NULL",
-                          [os.path.join(tables_dir, "lineage_log.parquet")]).fetchall()
-    deps, datasets = {}, set()
-    for s, _, t in triples:
-        datasets |= {s, t}
-        deps.setdefault(t, set()).add(s)
-    memo, state = {}, {}
-
-    def level(d):
-        if d in memo:
-            return memo[d]
-        if state.get(d) == "open":
-            return None
-        state[d] = "open"
-        parents = deps.get(d, set())
-        values = [level(p) for p in parents]
-        result = None if any(v is None for v in values) else (1 + max(values) if values else 0)
-        state[d] = "done"
-        memo[d] = result
-        return result
-
-    for d in datasets:
-        level(d)
-    # A node seen while its ancestor was open may have been cached as None only
-    # because of the open ancestor; recompute until stable.
-    for _ in range(len(datasets)):
-        memo.clear(), state.clear()
-        for d in datasets:
-            level(d)
-    return [(d, memo[d]) for d in datasets]
-
-
-def _reference_levels(tables_dir):
+def _expected_levels(tables_dir):
     con = duckdb.connect()
     triples = con.execute("SELECT DISTINCT source, target FROM read_parquet(?) WHERE source IS NOT NULL AND "
                           "transformation IS NOT NULL AND target IS NOT NULL",
@@ -101,7 +66,7 @@ def _reference_levels(tables_dir):
 def test_levels_brute_force(spark, request, which):
     tables = request.getfixturevalue(which)
     got = [tuple(r) for r in plans.lineage_levels(spark, tables).collect()]
-    ok, why = rows_match(got, _reference_levels(tables))
+    ok, why = rows_match(got, _expected_levels(tables))
     assert ok, why
 
 
