@@ -6,19 +6,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 
 def cell_text(df: DataFrame, column: str) -> Column:
-    """The standard SQL string form of a cell (dates as ``yyyy-MM-dd``); null stays null."""
+    """The standard SQL string form of a cell (dates as ``yyyy-MM-dd``); null stays null.
+
+    Nested values are written as JSON; binary values are read as UTF-8.
+    """
     dtype = df.schema[column].dataType
     col = F.col(column)
     if isinstance(dtype, StringType):
         return col
     if isinstance(dtype, (ArrayType, MapType, StructType)):
         return F.to_json(col)
-    if isinstance(dtype, BinaryType):
-        return col.cast("string")
     return col.cast("string")
 
 
