@@ -7,7 +7,7 @@ category or product sends one partial row per task, not its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.ordering import sort_key, top_rows
@@ -49,15 +49,27 @@ def product_metrics(sales: DataFrame, name: str = "product_name", category: str
         F.sum(revenue).alias("total_revenue"))
 
 
+#: Decimal places money totals are ranked at.  Sums of doubles carry rounding
+#: noise far below a cent that depends on summation order; ranking on totals
+#: rounded to micro-units makes totals equal in exact arithmetic tie, so the
+#: tie-breakers decide and the ranking does not depend on partitioning.
+RANKING_DECIMALS = 6
+
+
+def money_rank_key(column: str) -> Column:
+    """Descending, nulls last, NaN first, on the total rounded for ranking."""
+    return F.round(F.col(column), RANKING_DECIMALS).desc_nulls_last()
+
+
 def top_customers_by_spend(metrics: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` customers with the highest spend (NaN first, nulls last)."""
-    order = [sort_key("total_spend", True), sort_key("customer_id"), sort_key("customer_name")]
+    order = [money_rank_key("total_spend"), sort_key("customer_id"), sort_key("customer_name")]
     return top_rows(metrics, order, n, position="rank")
 
 
 def top_products_by_revenue(metrics: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` (product name, category) pairs with the highest revenue."""
-    order = [sort_key("total_revenue", True), sort_key("product_name"), sort_key("category")]
+    order = [money_rank_key("total_revenue"), sort_key("product_name"), sort_key("category")]
     return top_rows(metrics, order, n, position="rank")
 
 

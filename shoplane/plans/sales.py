@@ -145,9 +145,9 @@ WITH {ENRICHED_SALES_CTE},
 m AS (SELECT customer_id, customer_name, COUNT(order_id) AS total_orders,
              SUM(total_price) AS total_spend, AVG(total_price) AS avg_order_value
       FROM enriched GROUP BY customer_id, customer_name)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_spend DESC NULLS LAST, customer_id ASC NULLS LAST,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(total_spend, 6) DESC NULLS LAST, customer_id ASC NULLS LAST,
                                customer_name ASC NULLS LAST) AS INTEGER) AS rank, *
-FROM m ORDER BY total_spend DESC NULLS LAST, customer_id ASC NULLS LAST, customer_name ASC NULLS LAST
+FROM m ORDER BY ROUND(total_spend, 6) DESC NULLS LAST, customer_id ASC NULLS LAST, customer_name ASC NULLS LAST
 LIMIT 20
 """
 
@@ -162,9 +162,9 @@ WITH {ENRICHED_SALES_CTE},
 m AS (SELECT product_name, category, CAST(SUM(quantity) AS BIGINT) AS units_sold,
              SUM(total_price) AS total_revenue
       FROM enriched GROUP BY product_name, category)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_revenue DESC NULLS LAST, product_name ASC NULLS LAST,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(total_revenue, 6) DESC NULLS LAST, product_name ASC NULLS LAST,
                                category ASC NULLS LAST) AS INTEGER) AS rank, *
-FROM m ORDER BY total_revenue DESC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST
+FROM m ORDER BY ROUND(total_revenue, 6) DESC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST
 LIMIT 20
 """
 

@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from compare import assert_ranked_same_as_sql, assert_same_as_sql
+from compare import assert_ranked_same_as_sql, assert_same_as_sql, duckdb_rows, rows_match
 from shoplane.operators import joins, marts
 from shoplane.plans import sales
 
@@ -34,6 +34,10 @@ RANKED = [
 def test_top_lists(spark, request, which, query, sql, value):
     tables = request.getfixturevalue(which)
     assert_ranked_same_as_sql(query(spark, tables), tables, sql, value)
+    ranked = sorted((tuple(r) for r in query(spark, tables).collect()), key=lambda r: r[0])
+    cols, expected = duckdb_rows(tables, sql)
+    ok, why = rows_match(ranked, sorted(expected, key=lambda r: r[0]), ordered=True)
+    assert ok, why
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
