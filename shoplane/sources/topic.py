@@ -28,6 +28,19 @@ def publish(records: DataFrame, servers: str, topic: str | None = None) -> None:
     writer.save()
 
 
+def publish_orders(rows: DataFrame, servers: str, topic: str, typed: bool = True) -> DataFrame:
+    """Publish flat order rows to ``topic``, one unkeyed JSON message per row.
+
+    Text feeds (``typed=False``) are first cast strictly, so a value that is not
+    a number fails the publish instead of being sent as text.  Returns the
+    records handed to the topic.
+    """
+    from shoplane.operators.quality import cast_columns
+    records = topic_records(rows if typed else cast_columns(rows), topic)
+    publish(records, servers)
+    return records
+
+
 def kafka_source(spark: SparkSession, servers: str, topic: str,
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to ``topic`` from the earliest offset as a stream."""
