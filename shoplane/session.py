@@ -28,6 +28,28 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Target bytes per shuffle partition on a cluster; adaptive execution coalesces
+#: smaller partitions up to the advisory size and splits skewed ones.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, executor_cores: int) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of input on ``executor_cores`` cores.
+
+    Shuffle partitions start at about one per 256 MB of input (never fewer than
+    the cores, so every core has work) and adaptive execution coalesces them at
+    run time; scan splits stay at 256 MB so a task's input fits in memory.
+    """
+    partitions = max(executor_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "shoplane",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
