@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shoplane.operators.quality import single_row_product
+
 STATUS_SCHEMA = "dataset string, layer string, available boolean, row_count bigint"
 
 
@@ -54,6 +56,6 @@ def run_overview(status: DataFrame, report: DataFrame, batch_dataset: str = "rev
         .alias("streaming_active"))
     counts = report.select(F.col("reconciliation.source_count").alias("records_processed"),
                            F.col("duplicate_count")).limit(1)
-    joined = flags.join(counts, how="left", on=F.lit(True))
+    joined = single_row_product(flags, counts)
     return joined.select("batch_ok", F.col("records_processed").cast("bigint"),
                          F.col("duplicate_count").cast("bigint"), "streaming_active")

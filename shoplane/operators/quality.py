@@ -88,12 +88,21 @@ def duplicate_keys(df: DataFrame, keys: list[str] | str) -> DataFrame:
 
 
 def single_row_product(*frames: DataFrame) -> DataFrame:
-    """Place single-row aggregates side by side.
+    """Place single-row aggregates side by side, as one row.
 
-    Every input is a global aggregate with exactly one row, so the product is
-    one row; it is never used on tables that can grow.
+    Each input is a global aggregate with exactly one row.  The inputs are
+    stacked (every row carries its own columns and nulls elsewhere) and one
+    global aggregate keeps each column's single non-null value, so no join is
+    planned at all.
     """
-    return reduce(lambda a, b: a.crossJoin(b), frames)
+    fields = [f for df in frames for f in df.schema.fields]
+    names = [f.name for f in fields]
+    if len(set(names)) != len(names):
+        raise ValueError(f"single-row frames share column names: {names}")
+    stacked = [df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in fields]) for df in frames]
+    union = reduce(DataFrame.unionByName, stacked)
+    return union.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
 
 
 def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
