@@ -39,39 +39,54 @@ def is_one_object(text: Column) -> Column:
     return F.coalesce(text.rlike(_ONE_OBJECT), F.lit(False))
 
 
+def _strict_options(corrupt_column: bool) -> dict:
+    return STRICT_JSON if corrupt_column else {k: v for k, v in STRICT_JSON.items()
+                                               if k != "columnNameOfCorruptRecord"}
+
+
 def decode_orders(value: str | Column = "value", schema: StructType = ORDER_FEED) -> Column:
     """Decode a payload into a struct of typed order fields, or null for a bad payload.
 
     A null, empty or malformed payload, or one that is not a single JSON object,
     gives a null struct, so every field reads as null (Spark keeps no partial
     fields for malformed text); a wrong-typed, fractional or out-of-range field
-    is null on its own while the other fields survive.  The guard wraps the
-    whole struct, so field accesses share one parse per message.
+    is null on its own while the other fields survive.  The guard nulls the
+    text rather than the struct, so every field access shares one parse.
     """
     text = payload_text(value)
-    options = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
-    return F.when(is_one_object(text), F.from_json(text, schema, options))
+    return F.from_json(F.when(is_one_object(text), text), schema, _strict_options(False))
+
+
+def with_decoded_orders(messages: DataFrame, value: str = "value", keep: list | None = None) -> DataFrame:
+    """``keep`` columns plus the five decoded order fields, one row per message.
+
+    The decoded struct is expanded by a generator, so each message is parsed
+    once even when later filters test several fields: the optimizer does not
+    copy a generator's work into a filter the way it inlines projections.
+    """
+    return messages.select(*(keep or []), F.inline(F.array(decode_orders(value))))
 
 
 def decode_order_messages(messages: DataFrame, value: str = "value",
                           keep: list[str] | None = None) -> DataFrame:
     """Expand each message into the five typed order fields, one row per message."""
-    keep = list(keep or [])
-    decoded = decode_orders(value).alias("_order")
-    return messages.select(*keep, decoded).select(*keep, *[F.col(f"_order.{f}") for f in ORDER_FIELDS])
+    return with_decoded_orders(messages, value, keep)
 
 
-def field_texts(value: str | Column, fields: list[str]) -> Column:
-    """The raw text of chosen fields of a one-object payload, null otherwise.
+def field_texts(messages: DataFrame, value: str, fields: list[str], keep: list | None = None) -> DataFrame:
+    """``keep`` columns plus the raw text of chosen fields, for one-object payloads.
 
     A JSON string gives its content and a JSON number its literal; an absent
-    field or JSON null gives null.  Used to explain why a typed decode failed.
+    field, JSON null, or a payload that is not one JSON object gives null.
+    Used to explain why a typed decode failed.
     """
     text = payload_text(value)
     schema = StructType([StructField(f, StringType(), True) for f in fields]
                         + [StructField(CORRUPT, StringType(), True)])
-    parsed = F.from_json(text, schema, STRICT_JSON)
-    return F.when(is_one_object(text), parsed).alias("_texts")
+    parsed = F.from_json(F.when(is_one_object(text), text), schema, _strict_options(True))
+    expanded = messages.select(*(keep or []), F.inline(F.array(parsed)))
+    good = F.col(CORRUPT).isNull()
+    return expanded.select(*(keep or []), *[F.when(good, F.col(f)).alias(f) for f in fields])
 
 
 def encode_orders(df: DataFrame, columns: list[str] | None = None) -> Column:

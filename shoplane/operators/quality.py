@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.functions.codec import CORRUPT, field_texts
+from shoplane.functions.codec import field_texts
 from shoplane.functions.pricing import with_total_price
 from shoplane.schemas import COMPLETE_ORDER_COLUMNS, QUALITY_REPORT
 
@@ -313,9 +313,8 @@ def cast_rejects(messages: DataFrame, value: str = "value",
     JSON string's content or a JSON number's literal; absent fields and JSON
     null are skipped.  The text is reported untrimmed.
     """
-    parsed = messages.select("partition", "offset", field_texts(value, list(fields)).alias("_p"))
-    texts = parsed.select("partition", "offset", F.when(F.col(f"_p.{CORRUPT}").isNull(), F.col("_p")).alias("_f"))
-    pairs = ", ".join(f"'{f}', _f.`{f}`" for f in fields)
+    texts = field_texts(messages, value, list(fields), keep=["partition", "offset"])
+    pairs = ", ".join(f"'{f}', `{f}`" for f in fields)
     long = texts.selectExpr("partition", "offset", f"stack({len(fields)}, {pairs}) AS (field, text)")
     bad = reduce(lambda a, b: a | b,
                  [(F.col("field") == f) & ~_field_ok(f, F.col("text")) for f in fields])

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from shoplane.functions.codec import ORDER_FIELDS, decode_orders, payload_text
-from shoplane.functions.pricing import total_price, with_total_price
+from shoplane.functions.codec import payload_text, with_decoded_orders
+from shoplane.functions.pricing import with_total_price
 from shoplane.operators.marts import revenue_by_category
 from shoplane.operators.quality import complete_rows
 from shoplane.schemas import COMPLETE_ORDER_COLUMNS, PRICED_ORDER
@@ -36,9 +36,7 @@ DEFAULT_TRIGGER = {"availableNow": True}
 
 def bronze_rows(messages: DataFrame, value: str = "value") -> DataFrame:
     """Every message decoded and priced; bad payloads become null rows; metadata dropped."""
-    decoded = messages.select(decode_orders(value).alias("_order")).select(
-        *[F.col(f"_order.{f}").alias(f) for f in ORDER_FIELDS])
-    return with_total_price(decoded)
+    return with_total_price(with_decoded_orders(messages, value))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -48,10 +46,10 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
 
 def reject_rows(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages whose bronze row silver drops, with the raw payload as text."""
-    order = decode_orders(value)
-    fields = [order[f] for f in ORDER_FIELDS] + [total_price(order["price"], order["quantity"])]
-    incomplete = reduce(lambda a, b: a | b, [c.isNull() for c in fields])
-    return messages.where(incomplete).select("partition", "offset", payload_text(value).alias("value_text"))
+    decoded = with_total_price(with_decoded_orders(
+        messages, value, keep=["partition", "offset", payload_text(value).alias("value_text")]))
+    incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in COMPLETE_ORDER_COLUMNS])
+    return decoded.where(incomplete).select("partition", "offset", "value_text")
 
 
 def gold_rows(silver: DataFrame) -> DataFrame:
