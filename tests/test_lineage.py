@@ -100,6 +100,7 @@ def test_five_triples_graph(spark, scratch_dir):
 
 
 def test_null_triples_set_aside(spark, scratch_dir):
+    # Made-up recordings, two of them missing a name on purpose.
     log = _log(spark, [("a", "t", "b"), ("a", None, "b"), (None, "t", "c")])
     store = os.path.join(scratch_dir, "lineage")
     edges = ops.record_lineage(spark, log, store)

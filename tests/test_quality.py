@@ -139,6 +139,7 @@ def test_cast_columns_round_trip_and_failure(spark):
     rows = typed.collect()
     assert tuple(rows[0]) == (1, "Lamp", "Home", 20.5, 2)
     assert tuple(rows[1]) == (None,) * 5
+    # Made-up row whose quantity text is a fraction, which an int cannot hold.
     bad = spark.createDataFrame([("1", "a", "b", "2.0", "1.5")], text.schema)
     with pytest.raises(Exception, match="cannot read quantity as int"):
         quality.cast_columns(bad).collect()
