@@ -347,3 +347,27 @@ def malformed_emails(customers: DataFrame, group: str = "country") -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.count(email).alias("with_email"),
         F.count_if(email.isNotNull() & ~email.rlike(EMAIL_SHAPE)).alias("malformed"))
+
+
+# --- arrival checks ------------------------------------------------------------
+
+def late_orders(lines: DataFrame, id_range: int = 1000, tolerance_days: int = 14) -> DataFrame:
+    """Orders dated well before the orders around them, i.e. orders that arrived late.
+
+    Order ids rise with arrival, so an order's neighbours are the orders in its
+    block of ``id_range`` consecutive ids.  An order is late when its date lies
+    more than ``tolerance_days`` before the median date of its block.  Blocks
+    have a fixed id width, so every group is bounded and no global ordering is
+    needed.  One row per late (order_id, order_date) with the block's median
+    date, the days late and the number of lines.
+    """
+    dated = (lines.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
+             .withColumn("_block", F.expr(f"order_id div {int(id_range)}")))
+    typical = dated.groupBy("_block").agg(
+        F.percentile_approx("order_date", 0.5, 1_000_000).alias("typical_date"))
+    late = (dated.join(typical, "_block")
+            .where(F.col("order_date") < F.date_sub("typical_date", tolerance_days)))
+    return (late.groupBy("order_id", "order_date", "typical_date")
+            .agg(F.count(F.lit(1)).alias("lines"))
+            .select("order_id", "order_date", "typical_date",
+                    F.datediff("typical_date", "order_date").alias("days_late"), "lines"))

@@ -252,3 +252,20 @@ SELECT country, COUNT(*) AS listings, COUNT(email) AS with_email,
                         AND NOT regexp_matches(email, '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$')) AS malformed
 FROM customer_feed GROUP BY country
 """
+
+
+def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders dated more than two weeks before the orders with neighbouring ids."""
+    return quality.late_orders(read_table(spark, tables_dir, "order_lines"))
+
+
+LATE_ORDERS_SQL = """
+WITH d AS (SELECT order_id, order_date, order_id // 1000 AS block FROM order_lines
+           WHERE order_id IS NOT NULL AND order_date IS NOT NULL),
+t AS (SELECT block, quantile_disc(order_date, 0.5) AS typical_date FROM d GROUP BY block)
+SELECT d.order_id, d.order_date, t.typical_date,
+       CAST(date_diff('day', d.order_date, t.typical_date) AS INTEGER) AS days_late, COUNT(*) AS lines
+FROM d JOIN t USING (block)
+WHERE d.order_date < t.typical_date - INTERVAL 14 DAY
+GROUP BY d.order_id, d.order_date, t.typical_date
+"""

@@ -14,6 +14,7 @@ PAIRS = [
     (quality.customer_listing_changes, quality.CUSTOMER_LISTING_CHANGES_SQL),
     (quality.email_format_issues, quality.EMAIL_FORMAT_ISSUES_SQL),
     (stream.stream_offset_gaps, stream.STREAM_OFFSET_GAPS_SQL),
+    (quality.late_orders, quality.LATE_ORDERS_SQL),
 ]
 
 
@@ -45,3 +46,13 @@ def test_offset_gaps(spark):
                                "topic string, partition int, offset bigint")
     got = {r.partition: r.missing for r in checks.offset_gaps(df).collect()}
     assert got == {0: 2, 1: 0}
+
+
+def test_late_orders_small(spark):
+    import datetime
+    d = datetime.date
+    rows = [(i, d(2025, 6, 1)) for i in range(1, 10)] + [(10, d(2025, 5, 1)), (10, d(2025, 5, 1)),
+                                                       (11, d(2025, 5, 25)), (None, d(2020, 1, 1))]
+    df = spark.createDataFrame(rows, "order_id bigint, order_date date")
+    got = [tuple(r) for r in ops.late_orders(df, id_range=100).collect()]
+    assert got == [(10, d(2025, 5, 1), d(2025, 6, 1), 31, 2)]
