@@ -20,7 +20,7 @@ from shoplane.operators.joins import enrich_sales
 from shoplane.operators.quality import missing_columns, quality_report
 from shoplane.operators.synth import synthesize_orders
 from shoplane.plans.quality import sales_quality_report_frame
-from shoplane.schemas import EXPECTED_COLUMNS, ORDER_FEED, ORDER_PROFILE_COLUMNS
+from shoplane.schemas import CATEGORY_REVENUE, EXPECTED_COLUMNS, ORDER_FEED, ORDER_PROFILE_COLUMNS
 from shoplane.session import run_dir
 from shoplane.sources.files import csv_scan, csv_sink, parquet_sink
 from shoplane.sources.ingest import ingest_feed
@@ -30,7 +30,6 @@ from shoplane.sources.topic import message_file_source
 from shoplane.streaming.medallion import CUMULATIVE, StreamLayout, run_medallion
 
 FLAT_COLUMNS = [f.name for f in ORDER_FEED.fields]
-REVENUE_SCHEMA = "category string, total_revenue double"
 CURATED = ["enriched_sales", "customer_metrics", "product_metrics", "revenue_by_category"]
 
 
@@ -43,6 +42,10 @@ class Warehouse:
     def _at(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    @property
+    def raw_root(self) -> str:
+        return self._at("raw")
+
     def raw(self, feed: str) -> str:
         return self._at("raw", feed)
 
@@ -131,11 +134,7 @@ def _flat_orders_job(spark: SparkSession, orders: DataFrame, warehouse: Warehous
     csv_sink(marts.revenue_by_category(priced), revenue_path)
     save_report(quality_report(orders, priced, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
     steps.add((source_name, "revenue_by_category_transformation", "revenue_by_category"))
-    return csv_scan(spark, revenue_path, _schema(spark, REVENUE_SCHEMA))
-
-
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+    return csv_scan(spark, revenue_path, CATEGORY_REVENUE)
 
 
 # --- sales job ---------------------------------------------------------------------
@@ -201,7 +200,7 @@ def curated_refresh(spark: SparkSession, feeds: dict[str, str], warehouse: Wareh
     try:
         raw = {}
         for feed in ["order_lines", "customer_feed", "product_feed"]:
-            raw[feed] = ingest_feed(spark, feed, feeds[feed], f"{warehouse.root.rstrip('/')}/raw", source_format)
+            raw[feed] = ingest_feed(spark, feed, feeds[feed], warehouse.raw_root, source_format)
             steps.add((feeds[feed], "ingest_transformation", f"raw/{feed}"))
         enriched = sales_job(spark, raw["order_lines"], raw["customer_feed"], raw["product_feed"], warehouse,
                              {f: f"raw/{f}" for f in raw}, steps)

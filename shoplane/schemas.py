@@ -52,6 +52,9 @@ LINEAGE_LOG = StructType([
     StructField("recorded_at", TimestampType(), True),
 ])
 
+#: Revenue per category, as the marts and the flat job's CSV hold it.
+CATEGORY_REVENUE = _struct(("category", StringType()), ("total_revenue", DoubleType()))
+
 #: Count reconciliation between a source and the table built from it.
 RECONCILIATION = StructType([StructField("source_count", LongType(), True),
                              StructField("target_count", LongType(), True),
