@@ -122,35 +122,37 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def downstream(edges: DataFrame) -> DataFrame:
     """``(dataset, downstream, hops)`` for every dataset reachable in one or more steps.
 
-    Breadth-first from all datasets at once: step k turns the pairs found at
-    step k-1 into transformations they feed, then into datasets those write;
-    pairs already found are dropped, so ``hops`` is the fewest steps.
+    Breadth-first from all datasets at once: step k follows the pairs found at
+    step k-1 through the transformations they feed to the datasets those
+    write, and keeps only pairs not found before, so ``hops`` is the fewest
+    steps.  A transformation met again from the same origin can only lead to
+    datasets already found, so no visited set is needed.  Each step's new
+    pairs are checkpointed; the result is the union of the steps.
     """
     inputs = _freeze(_inputs(edges))
-    outputs = _freeze(_outputs(edges))
-    writes = outputs.withColumnRenamed("dataset", "reached")
-    found = _freeze(inputs.join(writes, "transformation").select(
-        F.col("dataset").alias("origin"), "reached").distinct()
-        .withColumn("hops", F.lit(1)))
-    frontier = found.select("origin", "reached")
-    visited_t = _freeze(inputs.select(F.col("dataset").alias("origin"), "transformation"))
-    step = 1
+    writes = _freeze(_outputs(edges).withColumnRenamed("dataset", "reached"))
+    frontier = _freeze(inputs.join(writes, "transformation")
+                       .select(F.col("dataset").alias("origin"), "reached").distinct())
+    steps = [frontier.withColumn("hops", F.lit(1))]
+    hop = 1
     while not frontier.isEmpty():
-        step += 1
-        via = (frontier.join(inputs, frontier["reached"] == inputs["dataset"])
-               .select("origin", "transformation").distinct()
-               .join(visited_t, ["origin", "transformation"], "left_anti"))
-        via = _freeze(via)
-        visited_t = _freeze(visited_t.unionByName(via))
-        reached = (via.join(writes, "transformation").select("origin", "reached")
-                   .distinct().join(found.select("origin", "reached"), ["origin", "reached"], "left_anti"))
+        hop += 1
+        found = _union_all([s.select("origin", "reached") for s in steps])
+        reached = (frontier.join(inputs, frontier["reached"] == inputs["dataset"])
+                   .select("origin", "transformation").distinct()
+                   .join(writes, "transformation").select("origin", "reached").distinct()
+                   .join(found, ["origin", "reached"], "left_anti"))
         frontier = _freeze(reached)
-        found = _freeze(found.unionByName(frontier.withColumn("hops", F.lit(step))))
-    return found.select(F.col("origin").alias("dataset"), F.col("reached").alias("downstream"),
-                        F.col("hops").cast("int").alias("hops"))
+        steps.append(frontier.withColumn("hops", F.lit(hop)))
+    return _union_all(steps).select(F.col("origin").alias("dataset"), F.col("reached").alias("downstream"),
+                                    F.col("hops").cast("int").alias("hops"))
 
 
 def upstream(edges: DataFrame, target: str) -> DataFrame:
@@ -158,22 +160,19 @@ def upstream(edges: DataFrame, target: str) -> DataFrame:
     inputs = _freeze(_inputs(edges))
     outputs = _freeze(_outputs(edges))
     spark = edges.sparkSession
-    frontier = spark.createDataFrame([(target,)], "node string")
-    found = spark.createDataFrame([], "dataset string, hops int")
-    seen_t = spark.createDataFrame([], "transformation string")
-    step = 0
+    frontier = spark.createDataFrame([(target,)], "dataset string")
+    steps: list[DataFrame] = []
+    hop = 0
     while not frontier.isEmpty():
-        step += 1
-        feeding = (frontier.join(outputs, frontier["node"] == outputs["dataset"])
-                   .select("transformation").distinct().join(seen_t, "transformation", "left_anti"))
-        feeding = _freeze(feeding)
-        seen_t = _freeze(seen_t.unionByName(feeding))
-        new = (feeding.join(inputs, "transformation").select("dataset").distinct()
-               .join(found, "dataset", "left_anti"))
-        new = _freeze(new)
-        found = _freeze(found.unionByName(new.withColumn("hops", F.lit(step))))
-        frontier = new.select(F.col("dataset").alias("node"))
-    return found
+        hop += 1
+        found = (_union_all([s.select("dataset") for s in steps]) if steps
+                 else spark.createDataFrame([], "dataset string"))
+        feeding = (frontier.join(outputs, "dataset").select("transformation").distinct()
+                   .join(inputs, "transformation").select("dataset").distinct()
+                   .join(found, "dataset", "left_anti"))
+        frontier = _freeze(feeding)
+        steps.append(frontier.withColumn("hops", F.lit(hop)))
+    return _union_all(steps).select("dataset", F.col("hops").cast("int").alias("hops"))
 
 
 def levels(edges: DataFrame) -> DataFrame:
