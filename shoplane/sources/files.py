@@ -10,15 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Reader-side null marker.  The writer leaves a null field empty and quotes an
+#: empty string (""); with the default marker (the empty string) the reader
+#: would turn both into null.  Unquoted empty fields reach the reader as this
+#: marker, so they become null while "" stays an empty string.
+NULL_MARKER = "\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a header line.
 
     With an explicit ``schema`` there is no inference pass, and the header must
     name the schema's columns in order: a mismatched header fails the read
     instead of silently binding columns by position.  Without one, types are
-    inferred (an extra pass over the data).
+    inferred (an extra pass over the data).  An empty field is null and a
+    quoted empty field ("") an empty string.
     """
-    reader = spark.read.option("header", "true").option("mode", "FAILFAST")
+    reader = (spark.read.option("header", "true").option("mode", "FAILFAST")
+              .option("nullValue", NULL_MARKER))
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("enforceSchema", "false").csv(path)
