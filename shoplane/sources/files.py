@@ -17,17 +17,20 @@ from pyspark.sql.types import StructType
 NULL_MARKER = "\u0000"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read CSV with a header line.
 
     With an explicit ``schema`` there is no inference pass, and the header must
     name the schema's columns in order: a mismatched header fails the read
     instead of silently binding columns by position.  Without one, types are
     inferred (an extra pass over the data).  An empty field is null and a
-    quoted empty field ("") an empty string.
+    quoted empty field ("") an empty string.  ``multi_line`` reads quoted
+    fields that span lines; each file is then read by a single task, so it is
+    off unless a feed needs it.
     """
     reader = (spark.read.option("header", "true").option("mode", "FAILFAST")
-              .option("nullValue", NULL_MARKER))
+              .option("nullValue", NULL_MARKER).option("multiLine", str(multi_line).lower()))
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("enforceSchema", "false").csv(path)

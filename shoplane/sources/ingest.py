@@ -9,16 +9,17 @@ from shoplane.sources.files import csv_scan, parquet_scan, parquet_sink
 
 
 def ingest_feed(spark: SparkSession, feed: str, source_path: str, raw_root: str,
-                source_format: str = "csv", schema=None) -> DataFrame:
+                source_format: str = "csv", schema=None, multi_line: bool = False) -> DataFrame:
     """Land one feed unchanged as ``raw_root/feed``, replacing an earlier landing.
 
     The feed is read with its declared schema (no inference pass); for CSV a
-    header that does not match the schema fails the landing.  Returns the
-    landed dataset as read back from storage.
+    header that does not match the schema fails the landing (``multi_line``
+    for text with line breaks inside quotes).  Returns the landed dataset as
+    read back from storage.
     """
     schema = schema or FEED_SCHEMAS.get(feed)
     if source_format == "csv":
-        df = csv_scan(spark, source_path, schema)
+        df = csv_scan(spark, source_path, schema, multi_line)
     elif source_format == "parquet":
         df = parquet_scan(spark, source_path)
         if schema is not None:

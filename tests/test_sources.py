@@ -62,3 +62,12 @@ def test_report_round_trip(spark, scratch_dir):
     assert len(got) == 1
     assert dict(got[0].null_check) == {"order_id": 0, "product": 1, "category": 0, "price": 1, "quantity": 0}
     assert got[0].duplicate_count == 1
+
+
+def test_multi_line_text(spark, scratch_dir):
+    rows = [(1, "two\nlines", "c", 1.0), (2, "one", "c", 2.0)]
+    df = spark.createDataFrame(rows, "product_id bigint, product_name string, category string, price double")
+    path = os.path.join(scratch_dir, "ml")
+    csv_sink(df, path)
+    back = sorted(tuple(r) for r in csv_scan(spark, path, PRODUCT_FEED, multi_line=True).collect())
+    assert back == sorted(rows)
