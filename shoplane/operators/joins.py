@@ -45,10 +45,21 @@ def join_products(orders: DataFrame, products: DataFrame, key: str = "product_id
 
 
 def enrich_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The enriched sales fact: orders, then customers, then products, priced per line.
+    """The enriched sales fact: orders with customers and products, priced per line.
 
     Columns: product_id, customer_id, the other order columns, the customer
     columns, the product columns, then total_price = price * quantity.
+
+    The two left joins commute (their keys are independent and each multiplies
+    rows by its own matches), so products are joined first: a filter on a
+    product column (a category, say) then shrinks the order lines before the
+    customer join shuffles them, and a small filtered product side can be
+    broadcast after adaptive execution measures it.
     """
-    joined = join_products(join_customers(orders, customers), products)
-    return with_total_price(joined)
+    with_products = join_products(orders, products)
+    joined = join_customers(with_products, customers)
+    order_cols = [c for c in orders.columns if c not in ("product_id", "customer_id")]
+    customer_cols = [c for c in customers.columns if c != "customer_id"]
+    product_cols = [c for c in products.columns if c != "product_id"]
+    ordered = joined.select("product_id", "customer_id", *order_cols, *customer_cols, *product_cols)
+    return with_total_price(ordered)
