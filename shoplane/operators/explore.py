@@ -36,6 +36,11 @@ def select_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return df.select(*columns)
 
 
+def chart_series(df: DataFrame, label: str, value: str) -> DataFrame:
+    """Two columns ``(label, value)`` for a bar or line chart, e.g. revenue per category."""
+    return df.select(F.col(label).alias("label"), F.col(value).alias("value"))
+
+
 def _typed_values(dtype, values: list[str]) -> list | None:
     """Values whose text is the canonical form of a value of ``dtype``.
 

@@ -101,3 +101,10 @@ def test_export_replaces_earlier(spark, scratch_dir):
     ops.export_result(df, path, sort_column="id")
     again = ops.export_result(df, path, filter_column="id", filter_values_=["1", "2"], sort_column="id")
     assert sorted(tuple(r) for r in again.collect()) == [(1, "x"), (2, None)]
+
+
+def test_chart_series(spark, sf001):
+    from shoplane.plans import sales
+    series = ops.chart_series(sales.revenue_by_category(spark, sf001), "category", "total_revenue")
+    assert series.columns == ["label", "value"]
+    assert series.count() == sales.revenue_by_category(spark, sf001).count()
