@@ -81,14 +81,19 @@ def test_orders_clean_job(spark, odd, scratch_dir):
 
 
 def test_status_and_overview(spark, sf001):
+    from compare import duckdb_rows
+    from test_stream import expected_bronze, expected_gold, expected_silver
     status = {r.dataset: (r.layer, r.available, r.row_count) for r in jobs.dataset_status_query(spark, sf001).collect()}
-    assert set(status) == {"enriched_sales", "customer_metrics", "product_metrics", "revenue_by_category",
-                           "bronze", "silver", "gold"}
-    assert all(v[1] for v in status.values())
+    _, curated = duckdb_rows(sf001, jobs.CURATED_REFRESH_SQL)
+    silver = expected_silver(sf001)
+    expected = {**{name: ("curated", True, n) for name, n in curated},
+                "bronze": ("stream", True, len(expected_bronze(sf001))),
+                "silver": ("stream", True, len(silver)),
+                "gold": ("stream", True, len(expected_gold(silver)))}
+    assert status == expected
     overview = jobs.run_overview_query(spark, sf001).collect()[0]
-    feed_rows = spark.read.parquet(os.path.join(sf001, "order_feed.parquet")).count()
-    assert overview.batch_ok is True and overview.streaming_active is True
-    assert overview.records_processed == feed_rows
+    _, kpis = duckdb_rows(sf001, jobs.RUN_OVERVIEW_SQL)
+    assert tuple(overview) == kpis[0]
 
 
 def test_status_missing_and_empty(spark, scratch_dir):
