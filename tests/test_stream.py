@@ -134,6 +134,25 @@ def test_topic_records(spark, sf001):
     records = plans.topic_publish(spark, sf001)
     assert records.columns == ["topic", "key", "value"]
     assert records.where("key IS NOT NULL OR topic <> 'shop.orders.v1'").count() == 0
+    feed = spark.read.parquet(os.path.join(sf001, "order_feed.parquet"))
+    decoded = [tuple(r) for r in decode_order_messages(records).collect()]
+    # A NaN price is written as the JSON text "NaN", which strict decoding reads as a null price.
+    expected = [tuple(None if (i == 3 and isinstance(v, float) and math.isnan(v)) else v for i, v in enumerate(r))
+                for r in feed.collect()]
+    ok, why = rows_match(decoded, expected)
+    assert ok, why
+
+
+def test_rejects_brute_force(spark, odd):
+    got = [tuple(r) for r in plans.stream_rejects(spark, odd).collect()]
+    expected = []
+    for part, off, value in _messages(odd):
+        row = strict_decode(value)
+        if any(v is None for v in row) or row[3] * row[4] is None:
+            text = None if value is None else bytes(value).decode("utf-8", errors="replace")
+            expected.append((part, off, text))
+    ok, why = rows_match(got, expected)
+    assert ok, why
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
