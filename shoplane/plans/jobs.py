@@ -10,6 +10,7 @@ tables into a fresh folder under the shared folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -285,10 +286,22 @@ def _status_rows(warehouse: Warehouse) -> list[tuple[str, str, str]]:
                ("gold", "stream", layout.gold)])
 
 
-def _refresh_and_stream(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> None:
-    curated_refresh(spark, _parquet_feeds(tables_dir), warehouse, "parquet")
-    run_medallion(spark, message_file_source(spark, table_path(tables_dir, "order_messages")), warehouse.stream,
-                  CUMULATIVE)
+def _refresh_and_stream(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
+                        extra_jobs: list | None = None) -> None:
+    """Run the daily refresh, the stream layers and any ``extra_jobs`` side by side.
+
+    The jobs share no inputs or outputs, so they are submitted from separate
+    threads of one application and Spark schedules their stages together; the
+    first failure is raised once all have finished.
+    """
+    tasks = [lambda: curated_refresh(spark, _parquet_feeds(tables_dir), warehouse, "parquet"),
+             lambda: run_medallion(spark, message_file_source(spark, table_path(tables_dir, "order_messages")),
+                                   warehouse.stream, CUMULATIVE),
+             *(extra_jobs or [])]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    for future in futures:
+        future.result()
 
 
 def dataset_status_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,8 +314,8 @@ def dataset_status_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_overview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI row after the flat job, the daily refresh and the stream run."""
     warehouse = _warehouse(spark, "run_overview")
-    flat_orders_job(spark, read_table(spark, tables_dir, "order_feed"), warehouse)
-    _refresh_and_stream(spark, tables_dir, warehouse)
+    flat_job = lambda: flat_orders_job(spark, read_table(spark, tables_dir, "order_feed"), warehouse)
+    _refresh_and_stream(spark, tables_dir, warehouse, [flat_job])
     status = monitor.dataset_status(spark, _status_rows(warehouse))
     return monitor.run_overview(status, load_report(spark, warehouse.report("flat_orders_job")))
 
