@@ -71,3 +71,15 @@ def test_multi_line_text(spark, scratch_dir):
     csv_sink(df, path)
     back = sorted(tuple(r) for r in csv_scan(spark, path, PRODUCT_FEED, multi_line=True).collect())
     assert back == sorted(rows)
+
+
+def test_ingest_all_stops_at_first_failure(spark, scratch_dir):
+    from shoplane.sources.ingest import ingest_all
+    good = _write(os.path.join(scratch_dir, "products.csv"), "product_id,product_name,category,price\n1,Lamp,Home,2.5\n")
+    # Made-up second feed whose header does not match its declared schema.
+    bad = _write(os.path.join(scratch_dir, "orders.csv"), "wrong,header\n1,2\n")
+    raw = os.path.join(scratch_dir, "raw")
+    with pytest.raises(Exception):
+        ingest_all(spark, {"product_feed": good, "order_feed": bad, "customer_feed": good}, raw)
+    assert spark.read.parquet(os.path.join(raw, "product_feed")).count() == 1
+    assert not os.path.exists(os.path.join(raw, "customer_feed"))
