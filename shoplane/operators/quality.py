@@ -371,3 +371,19 @@ def late_orders(lines: DataFrame, id_range: int = 1000, tolerance_days: int = 14
             .agg(F.count(F.lit(1)).alias("lines"))
             .select("order_id", "order_date", "typical_date",
                     F.datediff("typical_date", "order_date").alias("days_late"), "lines"))
+
+
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` equal up to case and surrounding white space, with rows per spelling.
+
+    One row per stored spelling whose normalized form (trimmed, lower-cased
+    under Unicode rules) has two or more spellings.  Rows are counted per
+    spelling first, so the second step only sees distinct spellings.
+    """
+    canonical = F.lower(F.regexp_replace(F.col("spelling"), r"(?U)^\s+|\s+$", ""))
+    per_spelling = (df.where(F.col(column).isNotNull())
+                    .groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("rows"))
+                    .withColumn("canonical", canonical))
+    shared = (per_spelling.groupBy("canonical").agg(F.count(F.lit(1)).alias("_spellings"))
+              .where(F.col("_spellings") >= 2).select("canonical"))
+    return per_spelling.join(shared, "canonical").select("canonical", "spelling", "rows")

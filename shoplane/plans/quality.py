@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplane.operators import quality
 from shoplane.plans.sales import ENRICHED_SALES_CTE, enriched_sales_frame
@@ -269,3 +270,20 @@ FROM d JOIN t USING (block)
 WHERE d.order_date < t.typical_date - INTERVAL 14 DAY
 GROUP BY d.order_id, d.order_date, t.typical_date
 """
+
+
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category spellings that differ only in case or spaces, per feed, with row counts."""
+    parts = [quality.spelling_variants(read_table(spark, tables_dir, feed), "category")
+             .select(F.lit(feed).alias("dataset"), "*") for feed in ["product_feed", "order_feed"]]
+    return parts[0].unionByName(parts[1])
+
+
+CATEGORY_SPELLINGS_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS dataset, s.canonical, s.spelling, s.rows
+FROM (SELECT category AS spelling, COUNT(*) AS rows,
+             lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS canonical
+      FROM {feed} WHERE category IS NOT NULL GROUP BY category) s
+JOIN (SELECT lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS canonical
+      FROM {feed} WHERE category IS NOT NULL
+      GROUP BY 1 HAVING COUNT(DISTINCT category) >= 2) m USING (canonical)""" for feed in ["product_feed", "order_feed"])

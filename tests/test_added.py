@@ -15,6 +15,7 @@ PAIRS = [
     (quality.email_format_issues, quality.EMAIL_FORMAT_ISSUES_SQL),
     (stream.stream_offset_gaps, stream.STREAM_OFFSET_GAPS_SQL),
     (quality.late_orders, quality.LATE_ORDERS_SQL),
+    (quality.category_spellings, quality.CATEGORY_SPELLINGS_SQL),
 ]
 
 
@@ -56,3 +57,9 @@ def test_late_orders_small(spark):
     df = spark.createDataFrame(rows, "order_id bigint, order_date date")
     got = [tuple(r) for r in ops.late_orders(df, id_range=100).collect()]
     assert got == [(10, d(2025, 5, 1), d(2025, 6, 1), 31, 2)]
+
+
+def test_spelling_variants(spark):
+    df = spark.createDataFrame([(" Kitchen",), ("KITCHEN",), ("Kitchen",), ("Kitchen",), ("Audio",), (None,)], "c string")
+    got = sorted(tuple(r) for r in ops.spelling_variants(df, "c").collect())
+    assert got == [("kitchen", " Kitchen", 1), ("kitchen", "KITCHEN", 1), ("kitchen", "Kitchen", 2)]
