@@ -91,3 +91,19 @@ def revenue_by_day(sales: DataFrame, day: str = "order_date") -> DataFrame:
     return sales.groupBy(day).agg(F.count(F.lit(1)).alias("order_lines"),
                                   F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
                                   F.sum("total_price").alias("total_revenue"))
+
+
+def repeat_customers(lines: DataFrame) -> DataFrame:
+    """Customers who ordered on two or more distinct days, with their first and last day.
+
+    ``avg_days_between`` is the mean gap between consecutive order days,
+    (last - first) / (order_days - 1).  Distinct days are counted with a
+    two-step aggregation, so a customer with many lines costs one row per day.
+    """
+    dated = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per_customer = dated.groupBy("customer_id").agg(
+        F.count_distinct("order_date").alias("order_days"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    return (per_customer.where(F.col("order_days") >= 2)
+            .withColumn("avg_days_between",
+                        F.datediff("last_order", "first_order") / (F.col("order_days") - 1)))

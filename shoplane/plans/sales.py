@@ -185,3 +185,18 @@ SELECT order_date, COUNT(*) AS order_lines, CAST(SUM(quantity) AS BIGINT) AS uni
        SUM(total_price) AS total_revenue
 FROM enriched GROUP BY order_date
 """
+
+
+def repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with orders on two or more distinct days, for retention dashboards."""
+    return marts.repeat_customers(read_table(spark, tables_dir, "order_lines"))
+
+
+REPEAT_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(DISTINCT order_date) AS order_days, MIN(order_date) AS first_order,
+       MAX(order_date) AS last_order,
+       CAST(date_diff('day', MIN(order_date), MAX(order_date)) AS DOUBLE) / (COUNT(DISTINCT order_date) - 1)
+         AS avg_days_between
+FROM order_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY customer_id HAVING COUNT(DISTINCT order_date) >= 2
+"""

@@ -16,6 +16,7 @@ PAIRS = [
     (stream.stream_offset_gaps, stream.STREAM_OFFSET_GAPS_SQL),
     (quality.late_orders, quality.LATE_ORDERS_SQL),
     (quality.category_spellings, quality.CATEGORY_SPELLINGS_SQL),
+    (sales.repeat_customers, sales.REPEAT_CUSTOMERS_SQL),
 ]
 
 
