@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import json
 import os
 
 import pytest
@@ -124,4 +123,4 @@ def test_synthesize_orders_laws(spark, odd):
     other = sorted(_rows(synthesize_orders(spark, customers, products, seed=7)))
     assert other != got
     assert {r[3] for r in got} == {1, 2, 3, 4, 5}
-    assert json.dumps(len({r[4] for r in got})) != "1"
+    assert len({r[4] for r in got}) > 100

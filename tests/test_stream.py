@@ -15,7 +15,7 @@ from shoplane.plans import stream as plans
 from shoplane.sources.topic import message_file_source
 from shoplane.streaming import checks
 from shoplane.streaming.medallion import (CUMULATIVE, LATEST_BATCH, StreamLayout, drain, read_layer, run_medallion,
-                                          start_gold, start_silver)
+                                          start_gold)
 
 FIELDS = ["order_id", "product", "category", "price", "quantity"]
 
@@ -213,7 +213,6 @@ def test_multi_batch_restart_matches_single_run(spark, odd, scratch_dir):
 
 
 def test_gold_modes(spark, scratch_dir):
-    layout = StreamLayout(scratch_dir)
     schema = "order_id bigint, product string, category string, price double, quantity int, total_price double"
     batches = [[(1, "p", "A", 10.0, 1, 10.0), (2, "p", "B", 5.0, 1, 5.0)], [(3, "p", "A", 1.0, 1, 1.0)]]
     results = {}
@@ -225,7 +224,6 @@ def test_gold_modes(spark, scratch_dir):
         results[mode] = sorted(_rows(read_layer(spark, mode_layout.gold, None)))
     assert results[LATEST_BATCH] == [("A", 1.0)]
     assert results[CUMULATIVE] == [("A", 11.0), ("B", 5.0)]
-    assert layout.root == scratch_dir
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -270,5 +268,3 @@ def test_stream_quality_report(spark, odd):
     silver = len(expected_silver(odd))
     assert row.reconciliation.asDict() == {"source_count": len(bronze), "target_count": silver,
                                            "difference": len(bronze) - silver}
-    assert not math.isnan(float(row.duplicate_count))
-    assert start_silver is not None
