@@ -35,8 +35,23 @@ def payload_text(value: str | Column = "value") -> Column:
     return value.cast("string")
 
 
+#: A JSON string literal, written as an unrolled loop so long strings do not
+#: recurse in the regex engine.
+_STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+
+#: Outside string literals, a closing brace or bracket inside one JSON value is
+#: followed only by ",", "}", "]" or the end; anything else starts a second value.
+_SECOND_VALUE = r"[\}\]][ \t\r\n]*[^,\}\] \t\r\n]"
+
+
 def is_one_object(text: Column) -> Column:
-    return F.coalesce(text.rlike(_ONE_OBJECT), F.lit(False))
+    """True when ``text`` is one JSON object and nothing after it.
+
+    Spark's reader stops after the first value, so ``{...}{...}`` or an object
+    followed by other text would otherwise decode as its first object.
+    """
+    skeleton = F.regexp_replace(text, _STRING_LITERAL, '""')
+    return F.coalesce(text.rlike(_ONE_OBJECT) & ~skeleton.rlike(_SECOND_VALUE), F.lit(False))
 
 
 def _strict_options(corrupt_column: bool) -> dict:

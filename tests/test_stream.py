@@ -101,6 +101,9 @@ def test_decode_edge_cases(spark):
         '{"order_id":1} trailing': (None,) * 5,
         '{"price":"NaN","product":" Pad "}': (None, " Pad ", None, None, None),
         '{"price":NaN}': (None,) * 5,
+        '{"order_id":1}{"order_id":2}': (None,) * 5,
+        '{"order_id":1} {"order_id":2}': (None,) * 5,
+        '{"order_id":7,"product":"a}{b","x":{"y":[1,{"z":2}]}}': (7, "a}{b", None, None, None),
     }
     df = spark.createDataFrame([(k.encode("utf-8"),) for k in cases] + [(None,)], "value binary")
     got = [tuple(r)[0:] for r in decode_order_messages(df, keep=["value"]).collect()]
