@@ -30,15 +30,17 @@ NAMES = [
     ("bsd-4-clause", "bsd", "(?:4 clause|four clause|original) bsd|bsd 4 clause"),
     ("bsl-1.0", "boost", "(?:the )?boost(?: software)?(?: license)?(?: version)?(?: 1 0)?"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-3.0", "by", "(?:cc|creative commons) (?:by|attribution) 3 0"),
-    ("cc-by-4.0", "by", "(?:cc|creative commons) (?:by|attribution) 4 0"),
-    ("cc-by-nc-4.0", "nc", "cc by nc 4 0"),
-    ("cc-by-nc", "nc", "cc by nc"),
-    ("cc-by-nc-nd-4.0", "nd", "cc by nc nd 4 0"),
-    ("cc-by-nc-sa-4.0", "sa", "cc by nc sa 4 0"),
-    ("cc-by-nd-4.0", "nd", "cc by nd 4 0"),
-    ("cc-by-sa-3.0", "sa", "cc by sa 3 0"),
-    ("cc-by-sa-4.0", "sa", "cc by sa 4 0"),
+    ("cc-by-3.0", "cc", "cc by 3 0"),
+    ("cc-by-3.0", "commons", "creative commons attribution 3 0"),
+    ("cc-by-4.0", "cc", "cc by 4 0"),
+    ("cc-by-4.0", "commons", "creative commons attribution 4 0"),
+    ("cc-by-nc-4.0", "cc", "cc by nc 4 0"),
+    ("cc-by-nc", "cc", "cc by nc"),
+    ("cc-by-nc-nd-4.0", "cc", "cc by nc nd 4 0"),
+    ("cc-by-nc-sa-4.0", "cc", "cc by nc sa 4 0"),
+    ("cc-by-nd-4.0", "cc", "cc by nd 4 0"),
+    ("cc-by-sa-3.0", "cc", "cc by sa 3 0"),
+    ("cc-by-sa-4.0", "cc", "cc by sa 4 0"),
     ("cddl-1.0", "cddl", "(?:the )?cddl(?: version)?(?: 1 0)?"),
     ("ecl-2.0", "educational", "(?:the )?educational community(?: license)?(?: version)? 2 0"),
     ("epl-1.0", "eclipse", "(?:the )?eclipse public license(?: version| v)?(?: 1 0)"),
@@ -67,15 +69,18 @@ NAMES = [
     ("zlib", "zlib", "(?:the )?zlib(?: libpng)?"),
 ]
 
-#: Ways to refer to a licence: expression around the name, priority, confidence.
+#: Ways to refer to a licence: text that must occur, expression around the name, priority, confidence.
 FORMS = [
-    ("spdx license identifier {}(?: only| or later)?", 5, 1.0),
-    ("licen[cs]ed (?:to you )?under (?:the terms of )?(?:an? |the )?{}(?: licen[cs]e)?", 4, 0.95),
-    ("(?:released|distributed|available|published|provided) under (?:the terms of )?(?:an? |the )?{}(?: licen[cs]e)?",
-     4, 0.95),
-    ("(?:subject to|governed by|covered by|terms of) (?:an? |the )?{}(?: licen[cs]e)?", 3, 0.9),
-    ("licen[cs]e (?:is )?{}", 2, 0.8),
-    ("{} licen[cs]e", 1, 0.7),
+    ("spdx", "spdx license identifier {}(?: only| or later)?", 5, 1.0),
+    (" under ", "licen[cs]ed (?:to you )?under (?:the terms of )?(?:an? |the )?{}(?: licen[cs]e)?", 4, 0.95),
+    (" under ", "(?:released|distributed|available|published|provided) under (?:the terms of )?(?:an? |the )?{}"
+                "(?: licen[cs]e)?", 4, 0.95),
+    (" subject to ", "subject to (?:an? |the )?{}(?: licen[cs]e)?", 3, 0.9),
+    (" governed by ", "governed by (?:an? |the )?{}(?: licen[cs]e)?", 3, 0.9),
+    (" covered by ", "covered by (?:an? |the )?{}(?: licen[cs]e)?", 3, 0.9),
+    (" terms of ", "terms of (?:an? |the )?{}(?: licen[cs]e)?", 3, 0.9),
+    (" licen", "licen[cs]e (?:is )?{}", 2, 0.8),
+    (" licen", "{} licen[cs]e", 1, 0.7),
 ]
 
 #: Every phrase and form holds one of these, so other texts need no rule at all.
@@ -86,16 +91,17 @@ _BASE_PRIORITY, _BASE_CONFIDENCE = 0, 0.6
 _START, _END = "\x01", "\x02"
 
 
-def rules() -> list[tuple[str, str, str, int, float]]:
-    """``(label, keyword, expression, priority, confidence)`` for every name in every form."""
-    return [(label, keyword, form.format(f"(?:{name})"), priority, confidence)
-            for form, priority, confidence in FORMS for label, keyword, name in NAMES]
+def rules() -> list[tuple[str, str, str, str, int, float]]:
+    """``(label, keyword, context, expression, priority, confidence)`` for every name in every form."""
+    return [(label, keyword, context, form.format(f"(?:{name})"), priority, confidence)
+            for context, form, priority, confidence in FORMS for label, keyword, name in NAMES]
 
 
 def _rule_table() -> Column:
-    base = [(label, phrase.split()[0], phrase, _BASE_PRIORITY, _BASE_CONFIDENCE, True) for phrase, label in BASE_PHRASES]
-    names = ["label", "keyword", "expression", "priority", "confidence", "base"]
-    return F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(rule, names)])
+    base = [(label, phrase.split()[0], " ", phrase, _BASE_PRIORITY, _BASE_CONFIDENCE, True)
+            for phrase, label in BASE_PHRASES]
+    names = ["label", "keyword", "context", "expression", "priority", "confidence", "base"]
+    return F.array(*[F.struct(*[F.lit(f" {v} " if n == "keyword" else v).alias(n) for v, n in zip(rule, names)])
                      for rule in [*base, *[(*r, False) for r in rules()]]])
 
 
@@ -143,7 +149,7 @@ def license_statements(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                        F.when(gate, F.translate(words, upper, lower)).alias("words"))
     found = once(F.col("words"), lambda words: F.flatten(F.transform(
-        F.filter(_rule_table(), lambda rule: F.contains(words, rule.keyword)), lambda rule: _places(words, rule))))
+        F.filter(_rule_table(), lambda rule: F.contains(words, rule.keyword) & F.contains(words, rule.context)), lambda rule: _places(words, rule))))
     kept = once(found, lambda found: F.filter(found, lambda one: one.base | ~F.exists(
         found, lambda other: _covers(other, one))))
     return rows.select("doc_id", "n_words", F.when(F.col("words").isNull(), F.array()).otherwise(kept).alias("detections"))
