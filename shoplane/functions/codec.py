@@ -1,14 +1,13 @@
 """JSON order messages: encoding rows and decoding payloads.
 
 Decoding follows strict JSON: a field is read by its exact key, integers must
-be JSON integers in range, prices JSON numbers, text JSON strings.  Spark's
-JSON reader already gives a null for a wrong-typed field while keeping the
-others; switching off non-numeric numbers makes ``NaN``/``Infinity`` (as a
-bare token or as a string) count as invalid instead of as numbers.
+be JSON integers in range, prices JSON numbers, text JSON strings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,11 +20,6 @@ CORRUPT = "_corrupt_record"
 STRICT_JSON = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT,
                "mode": "PERMISSIVE"}
 
-#: A payload that is one object: it starts with "{" and ends with "}" (JSON
-#: white space aside).  Spark's reader stops after the first value, so this
-#: guard turns an object followed by other text into a bad payload.
-_ONE_OBJECT = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
-
 ORDER_FIELDS = [f.name for f in ORDER_FEED.fields]
 
 
@@ -35,23 +29,43 @@ def payload_text(value: str | Column = "value") -> Column:
     return value.cast("string")
 
 
-#: A JSON string literal, written as an unrolled loop so long strings do not
-#: recurse in the regex engine.
-_STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+def _parsed(text: Column) -> Column:
+    """The payload as a variant if it is one JSON object and nothing else, or null.
+
+    The payload is parsed as a member of a larger object whose last member is
+    its hash: a payload that closes early, or holds a second value, can't leave
+    that hash in place.
+    """
+    check = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit('{"payload":'), text, F.lit(',"check":'), check.cast("string"), F.lit("}")))
+
+    def payload(parsed: Column) -> Column:
+        is_object = F.schema_of_variant(F.try_variant_get(parsed, "$.payload", "variant")).startswith("OBJECT")
+        return F.when((F.try_variant_get(parsed, "$.check", "bigint") == check) & is_object & text.rlike(r"^[ \t\r\n]*\{"),
+                      F.try_variant_get(parsed, "$.payload", "variant"))
+
+    return _once(whole, payload)
 
-#: Outside string literals, a closing brace or bracket inside one JSON value is
-#: followed only by ",", "}", "]" or the end; anything else starts a second value.
-_SECOND_VALUE = r"[\}\]][ \t\r\n]*[^,\}\] \t\r\n]"
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value a single time however often ``use`` repeats it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_one_object(text: Column) -> Column:
-    """True when ``text`` is one JSON object and nothing after it.
+    """True when ``text`` is one JSON object and nothing after it."""
+    return _parsed(text).isNotNull()
 
-    Spark's reader stops after the first value, so ``{...}{...}`` or an object
-    followed by other text would otherwise decode as its first object.
-    """
-    skeleton = F.regexp_replace(text, _STRING_LITERAL, '""')
-    return F.coalesce(text.rlike(_ONE_OBJECT) & ~skeleton.rlike(_SECOND_VALUE), F.lit(False))
+
+#: JSON types, as variants name them, that each column type accepts.
+_ACCEPTED = {"bigint": "BIGINT", "int": "BIGINT", "double": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "string": "STRING"}
+
+
+def _field(payload: Column, name: str, kind: str) -> Column:
+    """A field's value if it has a fitting JSON type and lies in range, or null."""
+    value = F.try_variant_get(payload, f"$.{name}", "variant")
+    fits = F.schema_of_variant(value).rlike(f"^(?:{_ACCEPTED[kind]})$")
+    return F.when(fits, F.try_variant_get(payload, f"$.{name}", kind)).alias(name)
 
 
 def _strict_options(corrupt_column: bool) -> dict:
@@ -63,13 +77,13 @@ def decode_orders(value: str | Column = "value", schema: StructType = ORDER_FEED
     """Decode a payload into a struct of typed order fields, or null for a bad payload.
 
     A null, empty or malformed payload, or one that is not a single JSON object,
-    gives a null struct, so every field reads as null (Spark keeps no partial
-    fields for malformed text); a wrong-typed, fractional or out-of-range field
-    is null on its own while the other fields survive.  The guard nulls the
-    text rather than the struct, so every field access shares one parse.
+    gives a null struct, so every field reads as null; so does an object that
+    repeats a key, unless ``spark.sql.variant.allowDuplicateKeys`` is set.  A
+    wrong-typed, fractional or out-of-range field is null on its own while the
+    other fields survive.
     """
-    text = payload_text(value)
-    return F.from_json(F.when(is_one_object(text), text), schema, _strict_options(False))
+    return _once(_parsed(payload_text(value)), lambda payload: F.when(payload.isNotNull(), F.struct(
+        *[_field(payload, f.name, f.dataType.simpleString()) for f in schema.fields])))
 
 
 def with_decoded_orders(messages: DataFrame, value: str = "value", keep: list | None = None) -> DataFrame:

@@ -271,3 +271,21 @@ def test_stream_quality_report(spark, odd):
     silver = len(expected_silver(odd))
     assert row.reconciliation.asDict() == {"source_count": len(bronze), "target_count": silver,
                                            "difference": len(bronze) - silver}
+
+
+@pytest.mark.parametrize("payload, expected", [
+    ('{"order_id":1}}', (None, None, None)),
+    ('{"order_id":1},{"order_id":2}', (None, None, None)),
+    ('{"order_id":1}{"order_id":2}', (None, None, None)),
+    ("{'order_id':1}", (None, None, None)),
+    ('[{"order_id":1}]', (None, None, None)),
+    ('{"order_id":1,"product":123,"price":2}', (1, None, 2.0)),
+    ('{"order_id":1.5,"product":true,"price":"2"}', (None, None, None)),
+    (' {"order_id":3,"product":{"a":1},"price":1e3}\n', (3, None, 1000.0)),
+    ('{"order_id":4,"product":"' + "\\n" * 50_000 + '","price":0.5}', (4, "\n" * 50_000, 0.5)),
+])
+def test_decoding_is_strict(spark, payload, expected):
+    # Made-up payloads, malformed on purpose.
+    messages = spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")
+    row = decode_order_messages(messages).first()
+    assert (row.order_id, row.product, row.price) == expected
