@@ -17,6 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from shoplane.plans import explore, jobs, lineage, quality, sales, stream
+from shoplane.session import RECOMMENDED_CONF
 from shoplane.sources.tables import read_table, table_path
 from shoplane.sources.topic import message_file_source
 from shoplane.streaming.medallion import StreamLayout, run_medallion
@@ -47,8 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         if command == "stream":
             p.add_argument("--gold", default="cumulative", choices=["cumulative", "latest_batch"])
     args = parser.parse_args(argv)
-    spark = (SparkSession.builder.appName(f"shoplane-{args.command}")
-             .config("spark.ui.enabled", "false").getOrCreate())
+    spark = SparkSession.builder.appName(f"shoplane-{args.command}").config(map=RECOMMENDED_CONF).getOrCreate()
     if args.command == "refresh":
         feeds = {f: (table_path(args.tables, f) if args.format == "parquet" else f"{args.tables}/{f}")
                  for f in ["order_lines", "customer_feed", "product_feed"]}

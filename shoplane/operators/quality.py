@@ -272,6 +272,9 @@ def strict_cast(column: str, to_type: str) -> Column:
     """
     source = F.col(column)
     tried = source.try_cast(to_type)
+    if to_type in ("double", "float"):
+        # The cast reads a type suffix, as in 12d or 1.5f, that no number in a feed has.
+        tried = F.when(~source.cast("string").rlike(r"[0-9.][dDfF]\s*$"), tried)
     message = F.concat(F.lit(f"cannot read {column} as {to_type}: "), source.cast("string"))
     return F.when(source.isNotNull() & tried.isNull(), F.raise_error(message)).otherwise(tried).alias(column)
 

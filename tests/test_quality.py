@@ -151,3 +151,11 @@ def test_complete_rows_keeps_nan_and_blank(spark):
         "order_id bigint, product string, category string, price double, quantity int")
     kept = quality.complete_priced_orders(df).collect()
     assert [r.order_id for r in kept] == [1]
+
+
+@pytest.mark.parametrize("text", ["12d", "1.5f", "2.D ", "x"])
+def test_prices_with_other_text_fail(spark, text):
+    # Made-up price that is not a number.
+    rows = spark.createDataFrame([(text,)], "price string")
+    with pytest.raises(Exception, match="cannot read price"):
+        quality.cast_columns(rows).collect()
