@@ -12,9 +12,10 @@ and lets a lost executor recompute only the current step.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -27,6 +28,7 @@ OUTPUT_TO = "OUTPUT_TO"
 EDGE_COLUMNS = ["src_kind", "src", "rel", "dst_kind", "dst"]
 EDGE_SCHEMA = "src_kind string, src string, rel string, dst_kind string, dst string"
 TRIPLE = ["source", "transformation", "target"]
+TRIPLE_SCHEMA = "source string, transformation string, target string"
 
 
 def complete_triples(log: DataFrame) -> DataFrame:
@@ -54,26 +56,40 @@ def lineage_edges(log: DataFrame) -> DataFrame:
 
 def read_edges(spark: SparkSession, store: str) -> DataFrame:
     """The stored edge set (distinct), empty when nothing was recorded yet."""
+    return _recorded(spark, f"{store.rstrip('/')}/edges", EDGE_SCHEMA)
+
+
+def read_set_aside(spark: SparkSession, store: str) -> DataFrame:
+    """The distinct triples set aside for a null name."""
+    return _recorded(spark, f"{store.rstrip('/')}/set_aside", TRIPLE_SCHEMA)
+
+
+def _recorded(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The distinct rows of all recordings under ``folder``."""
     try:
-        stored = spark.read.schema(EDGE_SCHEMA).parquet(f"{store.rstrip('/')}/edges")
-        stored.schema
-        return stored.distinct()
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder).distinct()
     except AnalysisException:
-        return spark.createDataFrame([], EDGE_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
 def record_lineage(spark: SparkSession, log: DataFrame, store: str, set_aside: bool = True) -> DataFrame:
     """Merge the edges of ``log`` into the edge store at ``store``; return the store.
 
-    Only edges not yet stored are appended, so recording the same log again
-    changes nothing.  Recordings with a null name go to ``store/set_aside``
+    Each recording writes the edges not yet stored to a folder of its own, and
+    readers take the distinct edges of all folders.  So recording the same log
+    again changes nothing, and jobs that record at the same time lose no edge.
+    Triples with a null name go to ``store/set_aside`` in the same way
     (``set_aside=False`` skips that write for logs known to be complete).
     """
     store = store.rstrip("/")
+    recording = uuid.uuid4().hex
     fresh = lineage_edges(log).join(read_edges(spark, store), on=EDGE_COLUMNS, how="left_anti")
-    fresh.write.mode("append").parquet(f"{store}/edges")
+    fresh.write.parquet(f"{store}/edges/{recording}")
     if set_aside:
-        incomplete_triples(log).write.mode("append").parquet(f"{store}/set_aside")
+        triples = incomplete_triples(log).select(*TRIPLE).distinct().alias("new")
+        known = read_set_aside(spark, store).alias("known")
+        same = reduce(Column.__and__, [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in TRIPLE])
+        triples.join(known, same, "left_anti").write.parquet(f"{store}/set_aside/{recording}")
     return read_edges(spark, store)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -105,7 +106,20 @@ def test_null_triples_set_aside(spark, scratch_dir):
     store = os.path.join(scratch_dir, "lineage")
     edges = ops.record_lineage(spark, log, store)
     assert edges.count() == 2
-    assert spark.read.parquet(os.path.join(store, "set_aside")).count() == 2
+    ops.record_lineage(spark, log, store)
+    assert ops.read_set_aside(spark, store).count() == 2
+
+
+def test_concurrent_recordings_keep_every_edge(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+
+    def record(n):
+        log = spark.createDataFrame([(f"in{n}", f"step{n}", "shared")], ops.TRIPLE_SCHEMA)
+        ops.record_lineage(spark, log, store, set_aside=False)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(record, range(20)))
+    assert ops.read_edges(spark, store).count() == 40
 
 
 def test_cycle_gives_null_level_and_self_reach(spark):
