@@ -10,16 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shoplane.schemas import ORDER_FEED
 
-CORRUPT = "_corrupt_record"
-
-#: Reader options for strict JSON payloads.
-STRICT_JSON = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT,
-               "mode": "PERMISSIVE"}
-
 ORDER_FIELDS = [f.name for f in ORDER_FEED.fields]
 
 
@@ -68,11 +62,6 @@ def _field(payload: Column, name: str, kind: str) -> Column:
     return F.when(fits, F.try_variant_get(payload, f"$.{name}", kind)).alias(name)
 
 
-def _strict_options(corrupt_column: bool) -> dict:
-    return STRICT_JSON if corrupt_column else {k: v for k, v in STRICT_JSON.items()
-                                               if k != "columnNameOfCorruptRecord"}
-
-
 def decode_orders(value: str | Column = "value", schema: StructType = ORDER_FEED) -> Column:
     """Decode a payload into a struct of typed order fields, or null for a bad payload.
 
@@ -102,20 +91,34 @@ def decode_order_messages(messages: DataFrame, value: str = "value",
     return with_decoded_orders(messages, value, keep)
 
 
+def _field_text(text: Column, payload: Column, name: str) -> Column:
+    """A JSON string's content or a JSON number as written; null for anything else.
+
+    The parser keeps a number's value but not its digits, so these are taken
+    from the text: of the numbers that follow the field's name anywhere in the
+    payload, the first one with the parsed value.
+    """
+    path = f"$.{name}"
+    kind = F.schema_of_variant(F.try_variant_get(payload, path, "variant"))
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.try_variant_get(payload, path, "double")
+    same = F.filter(written, lambda digits: digits.try_cast("double") == number)
+    content = F.try_variant_get(payload, path, "string")
+    return (F.when(kind == "STRING", content)
+            .when(kind.rlike(f"^(?:{_ACCEPTED['double']})$"), F.coalesce(F.get(same, F.lit(0)), content))
+            .alias(name))
+
+
 def field_texts(messages: DataFrame, value: str, fields: list[str], keep: list | None = None) -> DataFrame:
     """``keep`` columns plus the raw text of chosen fields, for one-object payloads.
 
-    A JSON string gives its content and a JSON number its literal; an absent
-    field, JSON null, or a payload that is not one JSON object gives null.
+    A JSON string gives its content and a JSON number its literal; any other
+    value, an absent field, or a payload that is not one JSON object gives null.
     Used to explain why a typed decode failed.
     """
     text = payload_text(value)
-    schema = StructType([StructField(f, StringType(), True) for f in fields]
-                        + [StructField(CORRUPT, StringType(), True)])
-    parsed = F.from_json(F.when(is_one_object(text), text), schema, _strict_options(True))
-    expanded = messages.select(*(keep or []), F.inline(F.array(parsed)))
-    good = F.col(CORRUPT).isNull()
-    return expanded.select(*(keep or []), *[F.when(good, F.col(f)).alias(f) for f in fields])
+    found = _once(_parsed(text), lambda payload: F.struct(*[_field_text(text, payload, f) for f in fields]))
+    return messages.select(*(keep or []), F.inline(F.array(found)))
 
 
 def encode_orders(df: DataFrame, columns: list[str] | None = None) -> Column:
