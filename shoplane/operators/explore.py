@@ -16,7 +16,7 @@ from pyspark.sql.types import (ByteType, DateType, IntegerType, LongType, ShortT
 
 from shoplane.functions.ordering import number_rows, sort_keys, top_rows
 from shoplane.functions.text import any_cell_matches, cell_text
-from shoplane.sources.files import csv_scan, export_csv
+from shoplane.sources.files import csv_scan_in_order, export_csv
 
 #: Columns shown when no choice is given.
 DEFAULT_COLUMN_COUNT = 6
@@ -164,11 +164,11 @@ def export_result(df: DataFrame, path: str, filter_column: str | None = None,
     """Export every matching row, sorted and projected, as CSV with a header.
 
     Replaces an earlier export at ``path``; returns the rows read back with
-    the projection's types (empty fields are nulls).  Part files are named in
+    the projection's types, in order (empty fields are nulls).  Part files are named in
     sort order; ``single_file`` merges them for a small download.
     """
     rows, order = query_rows(df, filter_column, filter_values_, search, sort_column, descending)
     shown = select_columns(df, columns).columns
     result = (rows.orderBy(*order) if order else rows).select(*shown)
     export_csv(result, path, single_file)
-    return csv_scan(df.sparkSession, path, result.schema)
+    return csv_scan_in_order(df.sparkSession, path, result.schema)

@@ -14,12 +14,31 @@ from shoplane.functions.ordering import sort_key, top_rows
 from shoplane.functions.pricing import total_price
 
 
+#: White space at either end, as Unicode defines it.
+OUTER_SPACE = r"(?U)^\s+|\s+$"
+
+
 def revenue_by_category(sales: DataFrame, category: str = "category",
                         amount: str = "total_price") -> DataFrame:
     """Revenue per category as stored (null is a group); null when no line has a total."""
     return sales.groupBy(category).agg(F.sum(amount).alias("total_revenue"))
 
 
+def merge_spellings(revenue: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per category, merging those equal but for case and white space at both ends.
+
+    A merged category takes its most frequent spelling in ``products``, and
+    among equals the first in code point order.  Null stays a category.
+    """
+    trimmed = F.regexp_replace("category", OUTER_SPACE, "")
+    spellings = (products.groupBy(trimmed.alias("category")).agg(F.count(F.lit(1)).alias("rows"))
+                 .groupBy(F.lower("category").alias("same"))
+                 .agg(F.min_by("category", F.struct(-F.col("rows"), F.col("category"))).alias("category")))
+    merged = revenue.groupBy(F.lower(trimmed).alias("same")).agg(F.sum("total_revenue").alias("total_revenue"))
+    return (merged.join(spellings.where(F.col("same").isNotNull()), "same", "left")
+            .select(F.coalesce("category", "same").alias("category"), "total_revenue"))
+
+
 def revenue_by_category_flat(orders: DataFrame) -> DataFrame:
     """Revenue per category straight from flat order lines (price * quantity)."""
     return orders.groupBy("category").agg(F.sum(total_price()).alias("total_revenue"))
@@ -86,13 +105,6 @@ def approx_distinct_customers(sales: DataFrame, lg_config_k: int = 14) -> DataFr
         .alias("approx_customers"))
 
 
-def revenue_by_day(sales: DataFrame, day: str = "order_date") -> DataFrame:
-    """Lines, units and revenue per order day, for trend charts; a null day is a group."""
-    return sales.groupBy(day).agg(F.count(F.lit(1)).alias("order_lines"),
-                                  F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
-                                  F.sum("total_price").alias("total_revenue"))
-
-
 def repeat_customers(lines: DataFrame) -> DataFrame:
     """Customers who ordered on two or more distinct days, with their first and last day.
 

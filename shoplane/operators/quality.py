@@ -26,18 +26,6 @@ def missing_columns(df: DataFrame | list[str], expected: list[str]) -> list[str]
     return [c for c in expected if c not in present]
 
 
-def require_columns(df: DataFrame | list[str], expected: list[str]) -> bool:
-    """Return True, or raise ``ValueError`` naming the missing columns in order.
-
-    Only names count: types, column order and extra columns are ignored, and
-    the rows of the table are never read.
-    """
-    missing = missing_columns(df, expected)
-    if missing:
-        raise ValueError(f"Missing columns: {missing}")
-    return True
-
-
 def schema_check(spark: SparkSession, checks: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """One row per (dataset, expected column) telling whether the column exists.
 
@@ -105,10 +93,17 @@ def single_row_product(*frames: DataFrame) -> DataFrame:
     return union.agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
 
 
-def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row: source_count, target_count and difference = source - target."""
-    counts = single_row_product(source.agg(F.count(F.lit(1)).alias("source_count")),
-                                target.agg(F.count(F.lit(1)).alias("target_count")))
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, ``row_count``."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def reconcile_counts(source_count: DataFrame, target_count: DataFrame) -> DataFrame:
+    """One row: source_count, target_count and difference = source - target.
+
+    Takes two results of :func:`row_count`, or counts reached in a cheaper way.
+    """
+    counts = single_row_product(source_count.toDF("source_count"), target_count.toDF("target_count"))
     return counts.select("source_count", "target_count",
                          (F.col("source_count") - F.col("target_count")).alias("difference"))
 
@@ -129,7 +124,7 @@ def key_and_null_profile(df: DataFrame, keys: list[str], null_columns: list[str]
         *[F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).alias(c) for i, c in enumerate(null_columns)])
 
 
-def quality_report(source: DataFrame, target: DataFrame, expected: list[str] | dict[str, tuple],
+def quality_report(source: DataFrame, target_count: DataFrame, expected: list[str] | dict[str, tuple],
                    null_columns: list[str], keys: list[str]) -> DataFrame:
     """The quality report in one record.
 
@@ -137,7 +132,8 @@ def quality_report(source: DataFrame, target: DataFrame, expected: list[str] | d
     (``expected`` is a column list for ``source`` or a mapping of dataset name
     to ``(df, columns)``); ``null_check`` maps ``null_columns`` to their null
     counts in ``source``; ``duplicate_count`` counts repeated ``keys`` values;
-    ``reconciliation`` compares the row counts of ``source`` and ``target``.
+    ``reconciliation`` compares the rows of ``source`` with ``target_count``, a
+    :func:`row_count`.
     Source rows, null counts and repeated keys come from a single scan.
     """
     if isinstance(expected, dict):
@@ -153,7 +149,7 @@ def quality_report(source: DataFrame, target: DataFrame, expected: list[str] | d
             "duplicate_count", F.lit(None).cast("bigint"))
     null_check = (F.create_map(*[x for c in nulls for x in (F.lit(c), F.col(c))]) if nulls
                   else F.create_map().cast("map<string,bigint>"))
-    joined = single_row_product(profile, target.agg(F.count(F.lit(1)).alias("_target_rows")))
+    joined = single_row_product(profile, target_count.toDF("_target_rows"))
     report = joined.select(
         F.lit(valid).alias("schema_validation"),
         null_check.alias("null_check"),

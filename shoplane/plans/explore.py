@@ -52,7 +52,9 @@ SEARCH_ROWS_SQL = "SELECT * FROM customer_feed WHERE " + _search_predicate(
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 500 distinct cities of enriched sales, as offered to a filter."""
-    return ops.distinct_values(enriched_sales_frame(spark, tables_dir), "city")
+    buyers = read_table(spark, tables_dir, "order_lines").select("customer_id").distinct()
+    return ops.distinct_values(read_table(spark, tables_dir, "customer_feed").join(buyers, "customer_id", "left_semi"),
+                               "city")
 
 
 DISTINCT_VALUES_SQL = f"""

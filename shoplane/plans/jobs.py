@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplane.functions.pricing import with_total_price
 from shoplane.operators import lineage, marts, monitor
 from shoplane.operators.joins import enrich_sales
-from shoplane.operators.quality import missing_columns, quality_report
+from shoplane.operators.quality import missing_columns, quality_report, row_count
 from shoplane.operators.synth import synthesize_orders
 from shoplane.plans.quality import sales_quality_report_frame
 from shoplane.schemas import CATEGORY_REVENUE, EXPECTED_COLUMNS, ORDER_FEED, ORDER_PROFILE_COLUMNS
@@ -128,14 +128,14 @@ def _flat_orders_job(spark: SparkSession, orders: DataFrame, warehouse: Warehous
                      steps: LineageSteps) -> DataFrame:
     report_path = warehouse.report("flat_orders_job")
     missing = missing_columns(orders, FLAT_COLUMNS)
-    _gate(quality_report(orders, orders, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path,
+    _gate(quality_report(orders, row_count(orders), FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path,
           {source_name: missing})
     priced = with_total_price(orders)
     revenue_path = warehouse.flat("revenue_by_category")
     csv_sink(marts.revenue_by_category(priced), revenue_path)
-    save_report(quality_report(orders, priced, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
+    save_report(quality_report(orders, row_count(priced), FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
     steps.add((source_name, "revenue_by_category_transformation", "revenue_by_category"))
-    return csv_scan(spark, revenue_path, CATEGORY_REVENUE)
+    return csv_scan(spark, revenue_path, CATEGORY_REVENUE, multi_line=True)
 
 
 # --- sales job ---------------------------------------------------------------------
@@ -162,12 +162,12 @@ def _sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, pro
     inputs = {"order_lines": orders, "customer_feed": customers, "product_feed": products}
     report_path = warehouse.report("sales_job")
     missing = {n: missing_columns(df, EXPECTED_COLUMNS[n]) for n, df in inputs.items()}
-    _gate(quality_report(orders, orders, {n: (df, EXPECTED_COLUMNS[n]) for n, df in inputs.items()},
+    _gate(quality_report(orders, row_count(orders), {n: (df, EXPECTED_COLUMNS[n]) for n, df in inputs.items()},
                          ORDER_PROFILE_COLUMNS, ["order_id"]), report_path, missing)
     target = warehouse.curated("enriched_sales")
     parquet_sink(enrich_sales(orders, customers, products), target)
     written = spark.read.parquet(target)
-    save_report(sales_quality_report_frame(orders, customers, products, written), report_path)
+    save_report(sales_quality_report_frame(orders, customers, products, row_count(written)), report_path)
     steps.add(*[(names[n], "sales_transformation", "enriched_sales") for n in inputs])
     return written
 
@@ -190,18 +190,19 @@ def build_marts(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse,
 
 
 def curated_refresh(spark: SparkSession, feeds: dict[str, str], warehouse: Warehouse,
-                    source_format: str = "csv") -> DataFrame:
+                    source_format: str = "csv", multi_line: bool = False) -> DataFrame:
     """Land three feeds, build enriched sales, then the three marts; stop at the first failure.
 
     ``feeds`` maps ``order_lines``, ``customer_feed`` and ``product_feed`` to
-    their source paths.  Returns ``(dataset, row_count)`` of the four outputs,
+    their source paths; ``multi_line`` is for CSV text with line breaks.  Returns ``(dataset, row_count)`` of the four outputs,
     counted from what was written.
     """
     steps = LineageSteps(spark, warehouse)
     try:
         raw = {}
         for feed in ["order_lines", "customer_feed", "product_feed"]:
-            raw[feed] = ingest_feed(spark, feed, feeds[feed], warehouse.raw_root, source_format)
+            raw[feed] = ingest_feed(spark, feed, feeds[feed], warehouse.raw_root, source_format,
+                                    multi_line=multi_line)
             steps.add((feeds[feed], "ingest_transformation", f"raw/{feed}"))
         enriched = sales_job(spark, raw["order_lines"], raw["customer_feed"], raw["product_feed"], warehouse,
                              {f: f"raw/{f}" for f in raw}, steps)
@@ -232,12 +233,12 @@ def _orders_clean_job(spark: SparkSession, orders: DataFrame, warehouse: Warehou
                       steps: LineageSteps) -> DataFrame:
     report_path = warehouse.report("orders_clean_job")
     missing = missing_columns(orders, FLAT_COLUMNS)
-    _gate(quality_report(orders, orders, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path,
+    _gate(quality_report(orders, row_count(orders), FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path,
           {source_name: missing})
     target = warehouse.curated("orders_clean")
     parquet_sink(with_total_price(orders), target)
     clean = spark.read.parquet(target)
-    save_report(quality_report(orders, clean, FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
+    save_report(quality_report(orders, row_count(clean), FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
     parquet_sink(marts.revenue_by_category(clean), warehouse.curated("orders_clean_revenue_by_category"))
     parquet_sink(marts.product_metrics(clean, name="product"), warehouse.curated("orders_clean_product_metrics"))
     steps.add((source_name, "orders_clean_transformation", "orders_clean"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.operators import quality
-from shoplane.plans.sales import ENRICHED_SALES_CTE, enriched_sales_frame
+from shoplane.operators.rollups import enriched_count
+from shoplane.plans.sales import ENRICHED_SALES_CTE
 from shoplane.schemas import EXPECTED_COLUMNS, FEED_SCHEMAS, ORDER_FEED, ORDER_PROFILE_COLUMNS
 from shoplane.session import run_dir
 from shoplane.sources.reports import load_report, save_report
@@ -78,10 +79,15 @@ SELECT '{d}' AS dataset, '{k}' AS key_column,
   (SELECT COUNT(*) FROM {d}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {d})) AS repeated_rows""" for d, k in FEED_KEYS.items())
 
 
+def _enriched_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enriched_count(read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "customer_feed"),
+                          read_table(spark, tables_dir, "product_feed"))
+
+
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the keyed orders against rows of the enriched sales built from them."""
-    return quality.reconcile_counts(read_table(spark, tables_dir, "order_lines"),
-                                    enriched_sales_frame(spark, tables_dir))
+    return quality.reconcile_counts(quality.row_count(read_table(spark, tables_dir, "order_lines")),
+                                    _enriched_count(spark, tables_dir))
 
 
 RECONCILE_COUNTS_SQL = f"""
@@ -95,7 +101,7 @@ def flat_quality_report_frame(orders: DataFrame) -> DataFrame:
     """The flat job's report over a flat order feed; the target is the priced feed."""
     from shoplane.functions.pricing import with_total_price
     flat_columns = [f.name for f in ORDER_FEED.fields]
-    return quality.quality_report(orders, with_total_price(orders), flat_columns, flat_columns, ["order_id"])
+    return quality.quality_report(orders, quality.row_count(with_total_price(orders)), flat_columns, flat_columns, ["order_id"])
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,18 +127,18 @@ FROM (SELECT COUNT(*) AS total,
 
 
 def sales_quality_report_frame(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                               enriched: DataFrame) -> DataFrame:
+                               enriched_rows: DataFrame) -> DataFrame:
     expected = {"order_lines": (orders, EXPECTED_COLUMNS["order_lines"]),
                 "customer_feed": (customers, EXPECTED_COLUMNS["customer_feed"]),
                 "product_feed": (products, EXPECTED_COLUMNS["product_feed"])}
-    return quality.quality_report(orders, enriched, expected, ORDER_PROFILE_COLUMNS, ["order_id"])
+    return quality.quality_report(orders, enriched_rows, expected, ORDER_PROFILE_COLUMNS, ["order_id"])
 
 
 def sales_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales job's quality report: schemas, order nulls, repeated ids, reconciliation."""
     feeds = _feeds(spark, tables_dir)
     return sales_quality_report_frame(feeds["order_lines"], feeds["customer_feed"], feeds["product_feed"],
-                                      enriched_sales_frame(spark, tables_dir))
+                                      _enriched_count(spark, tables_dir))
 
 
 SALES_QUALITY_REPORT_SQL = f"""

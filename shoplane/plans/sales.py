@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.functions.pricing import with_total_price
-from shoplane.operators import joins, marts
+from shoplane.operators import joins, marts, rollups
 from shoplane.sources.tables import read_table
 
 #: The enriched sales fact, as a SQL common table expression.
@@ -28,6 +28,15 @@ def enriched_sales_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "product_feed"))
 
 
+def _priced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.priced_lines(read_table(spark, tables_dir, "order_lines"),
+                                read_table(spark, tables_dir, "product_feed"))
+
+
+def _totals(spark: SparkSession, tables_dir: str, by: list[str]) -> DataFrame:
+    return rollups.sales_totals(_priced_lines(spark, tables_dir), read_table(spark, tables_dir, "customer_feed"), by)
+
+
 def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines left-joined to customers and products, priced per line."""
     return enriched_sales_frame(spark, tables_dir)
@@ -76,7 +85,7 @@ FROM order_feed
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per category over the enriched sales fact."""
-    return marts.revenue_by_category(enriched_sales_frame(spark, tables_dir))
+    return _totals(spark, tables_dir, ["category"]).select("category", "total_revenue")
 
 
 REVENUE_BY_CATEGORY_SQL = f"""
@@ -85,6 +94,24 @@ SELECT category, SUM(total_price) AS total_revenue FROM enriched GROUP BY catego
 """
 
 
+def revenue_by_canonical_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category with spellings that differ in case or outer white space merged."""
+    return marts.merge_spellings(revenue_by_category(spark, tables_dir), read_table(spark, tables_dir, "product_feed"))
+
+
+REVENUE_BY_CANONICAL_CATEGORY_SQL = rf"""
+WITH {ENRICHED_SALES_CTE},
+named AS (SELECT regexp_replace(category, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g') AS spelling, COUNT(*) AS listings
+          FROM product_feed GROUP BY 1),
+canonical AS (SELECT lower(spelling) AS same, spelling FROM named
+              QUALIFY ROW_NUMBER() OVER (PARTITION BY lower(spelling) ORDER BY listings DESC, spelling) = 1)
+SELECT spelling AS category, SUM(total_price) AS total_revenue
+FROM enriched LEFT JOIN canonical
+  ON same = lower(regexp_replace(category, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g'))
+GROUP BY spelling
+"""
+
+
 def revenue_by_category_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per category straight from the flat order feed."""
     return marts.revenue_by_category_flat(read_table(spark, tables_dir, "order_feed"))
@@ -98,7 +125,7 @@ FROM order_feed GROUP BY category
 
 def customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, spend and mean line value per customer over enriched sales."""
-    return marts.customer_metrics(enriched_sales_frame(spark, tables_dir))
+    return rollups.customer_totals(_priced_lines(spark, tables_dir), read_table(spark, tables_dir, "customer_feed"))
 
 
 CUSTOMER_METRICS_SQL = f"""
@@ -111,7 +138,7 @@ FROM enriched GROUP BY customer_id, customer_name
 
 def product_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and revenue per product name and category over enriched sales."""
-    return marts.product_metrics(enriched_sales_frame(spark, tables_dir))
+    return _totals(spark, tables_dir, ["product_name", "category"]).drop("order_lines")
 
 
 PRODUCT_METRICS_SQL = f"""
@@ -171,12 +198,13 @@ LIMIT 20
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buying customers per category, for dashboards."""
-    return marts.approx_distinct_customers(enriched_sales_frame(spark, tables_dir))
+    return marts.approx_distinct_customers(joins.join_products(read_table(spark, tables_dir, "order_lines"),
+                                                               read_table(spark, tables_dir, "product_feed")))
 
 
 def revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines, units and revenue per order day over enriched sales."""
-    return marts.revenue_by_day(enriched_sales_frame(spark, tables_dir))
+    return _totals(spark, tables_dir, ["order_date"])
 
 
 REVENUE_BY_DAY_SQL = f"""

@@ -7,6 +7,7 @@ folder of part files, and readers read all parts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -36,6 +37,20 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.schema(schema).option("enforceSchema", "false").csv(path)
 
 
+def csv_scan_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written from a sorted result, in the order it was written.
+
+    A plain scan packs files into tasks by size.  Here rows are sorted by file
+    and place: part files are numbered in sort order, shorter numbers first.
+    Text may hold line breaks.
+    """
+    rows = csv_scan(spark, path, schema, multi_line=True)
+    file = F.col("_metadata.file_name")
+    placed = rows.select("*", F.length(file).alias("_digits"), file.alias("_file"),
+                         F.monotonically_increasing_id().alias("_place"))
+    return placed.orderBy("_digits", "_file", "_place").select(*rows.columns)
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)

@@ -32,7 +32,7 @@ def ingest_feed(spark: SparkSession, feed: str, source_path: str, raw_root: str,
 
 
 def ingest_all(spark: SparkSession, sources: dict[str, str], raw_root: str,
-               source_format: str = "csv") -> DataFrame:
+               source_format: str = "csv", multi_line: bool = False) -> DataFrame:
     """Land every feed of ``sources`` (name -> path) in order; stop at the first error.
 
     Returns one row per landed feed with the number of rows landed, counted
@@ -40,7 +40,7 @@ def ingest_all(spark: SparkSession, sources: dict[str, str], raw_root: str,
     """
     counts = []
     for feed, path in sources.items():
-        landed = ingest_feed(spark, feed, path, raw_root, source_format)
+        landed = ingest_feed(spark, feed, path, raw_root, source_format, multi_line=multi_line)
         counts.append(landed.groupBy().count().selectExpr(f"'{feed}' AS feed", "count AS row_count"))
     result = counts[0]
     for extra in counts[1:]:

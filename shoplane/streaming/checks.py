@@ -62,7 +62,7 @@ def gold_vs_batch(gold: DataFrame, silver: DataFrame) -> DataFrame:
 
 def stream_quality_report(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Null counts and repeated order ids in bronze, and bronze-to-silver reconciliation."""
-    report = quality.quality_report(bronze, silver, COMPLETE_ORDER_COLUMNS, COMPLETE_ORDER_COLUMNS, ["order_id"])
+    report = quality.quality_report(bronze, quality.row_count(silver), COMPLETE_ORDER_COLUMNS, COMPLETE_ORDER_COLUMNS, ["order_id"])
     return report.select("null_check", "duplicate_count", "reconciliation")
 
 

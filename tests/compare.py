@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
 import decimal
 import math
@@ -106,3 +107,18 @@ def assert_ranked_same_as_sql(df, tables_dir: str, sql: str, value_col: str, ran
     values = [g[value_col] for g in got if g[value_col] is not None and not math.isnan(g[value_col])]
     for a, b in zip(values, values[1:]):
         assert a >= b or math.isclose(a, b, rel_tol=1e-9), (a, b)
+
+
+@contextlib.contextmanager
+def conf(spark, **settings):
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -10,6 +10,7 @@ from shoplane.plans import quality, sales, stream
 from shoplane.streaming import checks
 
 PAIRS = [
+    (sales.revenue_by_canonical_category, sales.REVENUE_BY_CANONICAL_CATEGORY_SQL),
     (sales.revenue_by_day, sales.REVENUE_BY_DAY_SQL),
     (quality.customer_listing_changes, quality.CUSTOMER_LISTING_CHANGES_SQL),
     (quality.email_format_issues, quality.EMAIL_FORMAT_ISSUES_SQL),

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from compare import assert_same_as_sql
+from compare import assert_same_as_sql, conf
 from shoplane.functions.ordering import sort_key
 from shoplane.operators import explore as ops
 from shoplane.plans import explore as plans
@@ -108,3 +109,14 @@ def test_chart_series(spark, sf001):
     series = ops.chart_series(sales.revenue_by_category(spark, sf001), "category", "total_revenue")
     assert series.columns == ["label", "value"]
     assert series.count() == sales.revenue_by_category(spark, sf001).count()
+
+
+def test_export_reads_back_in_order(spark, scratch_dir):
+    df = spark.range(5000).select("id", F.when(F.col("id") % 7 == 0, F.lit("two\nlines")).otherwise(F.lit("x")).alias("t"))
+    # Parts of very different size, which a plain scan would reorder.
+    with conf(spark, **{"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        back = ops.export_result(df.where("id < 4000 OR id % 50 = 0"), os.path.join(scratch_dir, "export"),
+                                 sort_column="id", descending=False)
+    ids = [r.id for r in back.collect()]
+    assert len(os.listdir(os.path.join(scratch_dir, "export"))) > 4
+    assert ids == [i for i in range(5000) if i < 4000 or i % 50 == 0]

@@ -8,9 +8,12 @@ import os
 import pytest
 
 from compare import assert_same_as_sql, rows_match
-from shoplane.operators import monitor
+from shoplane.operators import lineage, monitor
 from shoplane.operators.synth import synthesize_orders
 from shoplane.plans import jobs, quality, sales
+from shoplane.schemas import ORDER_FEED
+from shoplane.sources.files import csv_sink
+from shoplane.sources.ingest import ingest_feed
 from shoplane.sources.reports import load_report
 
 
@@ -29,7 +32,7 @@ def test_flat_orders_job(spark, odd, scratch_dir):
     assert ok, why
     report = load_report(spark, wh.report("flat_orders_job"))
     assert_same_as_sql(report, odd, quality.QUALITY_REPORT_SQL)
-    edges = spark.read.parquet(os.path.join(wh.lineage, "edges")).count()
+    edges = lineage.read_edges(spark, wh.lineage).count()
     assert edges == 2
 
 
@@ -50,7 +53,7 @@ def test_sales_job(spark, odd, scratch_dir):
     assert_same_as_sql(enriched, odd, sales.ENRICHED_SALES_SQL)
     report = load_report(spark, wh.report("sales_job"))
     assert_same_as_sql(report, odd, quality.SALES_QUALITY_REPORT_SQL)
-    edges = {tuple(r) for r in spark.read.parquet(os.path.join(wh.lineage, "edges")).collect()}
+    edges = {tuple(r) for r in lineage.read_edges(spark, wh.lineage).collect()}
     assert {e[1] for e in edges if e[2] == "INPUT_TO"} == {"order_lines", "customer_feed", "product_feed"}
 
 
@@ -124,3 +127,15 @@ def test_synthesize_orders_laws(spark, odd):
     assert other != got
     assert {r[3] for r in got} == {1, 2, 3, 4, 5}
     assert len({r[4] for r in got}) > 100
+
+
+def test_line_breaks_survive_csv(spark, scratch_dir):
+    # Made-up categories with line breaks.
+    texts = ["a\nb", "a\rb", "a\r\nb", "plain"]
+    orders = spark.createDataFrame([(i, "p", t, 2.0, 1) for i, t in enumerate(texts)], ORDER_FEED)
+    revenue = jobs.flat_orders_job(spark, orders, jobs.Warehouse(os.path.join(scratch_dir, "wh")))
+    assert sorted(r.category for r in revenue.collect()) == sorted(texts)
+    landing = os.path.join(scratch_dir, "csv")
+    csv_sink(orders, landing)
+    landed = ingest_feed(spark, "order_feed", landing, os.path.join(scratch_dir, "raw"), multi_line=True)
+    assert sorted(r.category for r in landed.collect()) == sorted(texts)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import contextlib
-
 import pytest
 from pyspark.sql import functions as F
 
+from compare import conf
 from shoplane.operators.joins import enrich_sales
 from shoplane.plans import explore, lineage, quality, sales, stream
 
@@ -22,21 +21,6 @@ def optimized_plan(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-@contextlib.contextmanager
-def conf(spark, **settings):
-    old = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def test_customer_scan_reads_only_the_key(spark, sf001):
     plan = optimized_plan(sales.revenue_by_category(spark, sf001))
     assert "ReadSchema: struct<customer_id:bigint>" in plan or "struct<customer_id:bigint>" in plan
@@ -83,3 +67,14 @@ def test_hot_product_partition_is_split(spark):
         plan = executed_plan(df)
         assert "skew=true" in plan
         assert df.count() == 30000
+
+
+@pytest.mark.parametrize("query", [
+    sales.revenue_by_category, sales.product_metrics, sales.customer_metrics, sales.revenue_by_day,
+    quality.reconcile_counts], ids=lambda q: q.__name__)
+def test_lines_are_totalled_before_they_move_by_customer(spark, sf001, query):
+    with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(customer_id" in line]
+    assert below
+    assert all("HashAggregate" in line for line in below), below

@@ -113,7 +113,7 @@ def test_hand_sized_checks(spark):
     assert nulls == {"order_id": 2, "customer_id": 1, "product_id": 0, "quantity": 1}
     assert quality.duplicate_keys(orders, "order_id").collect()[0].duplicate_count == 2
     target = orders.unionByName(orders.limit(1))
-    rec = quality.reconcile_counts(orders, target).collect()[0]
+    rec = quality.reconcile_counts(quality.row_count(orders), quality.row_count(target)).collect()[0]
     assert tuple(rec) == (10, 11, -1)
 
 
@@ -123,10 +123,9 @@ def test_empty_table_counts_zero(spark):
     assert quality.duplicate_keys(empty, "a").collect()[0].duplicate_count == 0
 
 
-def test_require_columns(spark):
-    assert quality.require_columns(["b", "a", "x"], ["a", "b"]) is True
-    with pytest.raises(ValueError, match=re.escape("Missing columns: ['a', 'b']")):
-        quality.require_columns(["A"], ["a", "b"])
+def test_missing_columns_in_expected_order():
+    assert quality.missing_columns(["b", "a", "x"], ["a", "b"]) == []
+    assert quality.missing_columns(["A"], ["a", "b"]) == ["a", "b"]
 
 
 def test_cast_columns_round_trip_and_failure(spark):
@@ -159,3 +158,18 @@ def test_prices_with_other_text_fail(spark, text):
     rows = spark.createDataFrame([(text,)], "price string")
     with pytest.raises(Exception, match="cannot read price"):
         quality.cast_columns(rows).collect()
+
+
+def test_cast_rejects_reports_text_as_sent(spark):
+    # Made-up payloads whose fields have unusual numbers and types.
+    payloads = ['{"order_id": 2.50, "quantity": 1e3, "price": 1e400}',
+                '{"order_id": true, "quantity": {"quantity": 7.5}, "price": [1]}',
+                '{"note": {"quantity": 3.0}, "quantity": 4.10, "order_id": " 12x ", "price": "12d"}',
+                '{"order_id": 99999999999999999999, "quantity": 3000000000, "price": null}',
+                '{"order_id": 2.5}}']
+    messages = spark.createDataFrame([(0, i, p.encode()) for i, p in enumerate(payloads)],
+                                     "partition int, offset bigint, value binary")
+    assert sorted((r.offset, r.field, r.text) for r in quality.cast_rejects(messages).collect()) == [
+        (0, "order_id", "2.50"), (0, "quantity", "1e3"),
+        (2, "order_id", " 12x "), (2, "price", "12d"), (2, "quantity", "4.10"),
+        (3, "order_id", "99999999999999999999"), (3, "quantity", "3000000000")]

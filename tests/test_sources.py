@@ -51,10 +51,10 @@ def test_parquet_sink_replaces(spark, scratch_dir):
 
 
 def test_report_round_trip(spark, scratch_dir):
-    from shoplane.operators.quality import quality_report
+    from shoplane.operators.quality import quality_report, row_count
     orders = spark.createDataFrame([(1, "p", "c", 2.0, 1), (1, None, "c", None, 2)],
                                    "order_id bigint, product string, category string, price double, quantity int")
-    report = quality_report(orders, orders, orders.columns, orders.columns, ["order_id"])
+    report = quality_report(orders, row_count(orders), orders.columns, orders.columns, ["order_id"])
     path = os.path.join(scratch_dir, "report")
     save_report(report, path)
     save_report(report, path)
