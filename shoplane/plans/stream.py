@@ -14,8 +14,9 @@ from shoplane.session import run_dir
 from shoplane.sources.tables import read_table, table_path
 from shoplane.sources.topic import message_file_source, topic_records
 from shoplane.streaming import checks
-from shoplane.streaming.medallion import (CUMULATIVE, PRICED_ORDER, StreamLayout, drain, read_layer,
-                                          run_medallion, start_bronze, start_gold, start_quarantine, start_silver)
+from shoplane.streaming.medallion import (CUMULATIVE, PRICED_ORDER, StreamLayout, catch_up, drain,
+                                           read_layer, run_medallion, start_bronze, start_gold,
+                                           start_medallion, start_quarantine, start_silver, stop_all)
 
 #: The order topic the shop's producer writes to.
 ORDER_TOPIC = "shop.orders.v1"
@@ -77,6 +78,18 @@ def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_medallion(spark, _messages_stream(spark, tables_dir), layout, CUMULATIVE)
 
 
+def stream_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category of the always-on job, once all messages have passed its three layers."""
+    layout = _layout(spark, "stream_continuous")
+    queries = start_medallion(spark, _messages_stream(spark, tables_dir), layout,
+                              trigger={"processingTime": "0 seconds"})
+    try:
+        catch_up(queries)
+    finally:
+        stop_all(queries)
+    return read_layer(spark, layout.gold, None)
+
+
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined messages: those whose bronze row silver drops, with raw payload."""
     layout = _layout(spark, "stream_rejects")

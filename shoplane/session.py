@@ -6,7 +6,6 @@ benchmarks that need one, and jobs that need a shared folder for outputs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,6 +15,7 @@ from pyspark.sql import SparkSession
 #: joins at run time: it broadcasts a side only after measuring its shuffle
 #: output, splits skewed join partitions and coalesces small ones.  The static
 #: broadcast threshold is off, so no side is broadcast on a file-size guess.
+#: Checkpoint files go once the program no longer holds the DataFrame they back.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -92,12 +93,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`shared_dir`."""
     return f"{shared_dir(spark)}/shoplane-runs/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be probed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -30,6 +30,7 @@ from shoplane.sources.files import parquet_sink
 LATEST_BATCH = "latest_batch"
 CUMULATIVE = "cumulative"
 DEFAULT_TRIGGER = {"availableNow": True}
+CONTINUOUS_TRIGGER = {"processingTime": "10 seconds"}
 
 
 # --- row functions (batch or stream) --------------------------------------------
@@ -187,6 +188,48 @@ def run_medallion(spark: SparkSession, messages: DataFrame, layout: StreamLayout
     return layer_counts(spark, layout)
 
 
+def start_medallion(spark: SparkSession, messages: DataFrame, layout: StreamLayout, gold_mode: str = CUMULATIVE,
+                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start bronze, silver and gold side by side; each follows the layer before it.
+
+    They run until stopped (see :func:`run_until_stopped`), by default with a
+    micro-batch every ten seconds.  If one fails to start, the others stop.
+    """
+    trigger = trigger or CONTINUOUS_TRIGGER
+    queries = []
+    try:
+        queries.append(start_bronze(messages, layout, trigger))
+        queries.append(start_silver(spark, layout, trigger, max_files_per_trigger))
+        queries.append(start_gold(spark, layout, gold_mode, trigger, max_files_per_trigger))
+    except Exception:
+        stop_all(queries)
+        raise
+    return queries
+
+
+def stop_all(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()
+
+
+def run_until_stopped(queries: list[StreamingQuery], poll_seconds: int = 1) -> None:
+    """Wait until any of ``queries`` stops or fails, stop the others and surface the error."""
+    try:
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(poll_seconds)
+    finally:
+        stop_all(queries)
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def catch_up(queries: list[StreamingQuery]) -> None:
+    """Wait until every message received so far has passed all layers, given in order."""
+    for query in queries:
+        query.processAllAvailable()
+
+
 def layer_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """``(layer, row_count)`` for bronze, silver and gold; an empty layer counts 0."""
     parts = []

@@ -8,14 +8,17 @@ import os
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from compare import assert_same_as_sql, rows_match
 from shoplane.functions.codec import decode_order_messages, encode_order_messages
 from shoplane.plans import stream as plans
 from shoplane.sources.topic import message_file_source
 from shoplane.streaming import checks
-from shoplane.streaming.medallion import (CUMULATIVE, LATEST_BATCH, StreamLayout, drain, read_layer, run_medallion,
-                                          start_gold)
+from shoplane.streaming.medallion import (CUMULATIVE, LATEST_BATCH, StreamLayout, catch_up, drain, read_layer,
+                                          run_medallion, run_until_stopped,
+                                          start_gold, start_medallion, stop_all)
 
 FIELDS = ["order_id", "product", "category", "price", "quantity"]
 
@@ -289,3 +292,35 @@ def test_decoding_is_strict(spark, payload, expected):
     messages = spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")
     row = decode_order_messages(messages).first()
     assert (row.order_id, row.product, row.price) == expected
+
+
+def test_continuous_layers_follow_new_messages(spark, odd, scratch_dir):
+    messages = spark.read.parquet(os.path.join(odd, "order_messages.parquet"))
+    inbox = os.path.join(scratch_dir, "inbox")
+    early, late = messages.where("offset % 2 = 0"), messages.where("offset % 2 = 1")
+    early.write.parquet(inbox)
+    layout = StreamLayout(os.path.join(scratch_dir, "stream"))
+    queries = start_medallion(spark, message_file_source(spark, inbox), layout, trigger={"processingTime": "0 seconds"})
+    try:
+        catch_up(queries)
+        late.write.mode("append").parquet(inbox)
+        catch_up(queries)
+    finally:
+        stop_all(queries)
+    ok, why = rows_match(_rows(read_layer(spark, layout.gold, None)), expected_gold(expected_silver(odd)))
+    assert ok, why
+
+
+def test_one_failing_layer_stops_the_others(spark, odd, scratch_dir):
+    source = message_file_source(spark, os.path.join(odd, "order_messages.parquet"))
+    queries = start_medallion(spark, source, StreamLayout(scratch_dir), trigger={"processingTime": "0 seconds"})
+    failing = source.select(F.raise_error(F.lit("broken layer")).cast("string").alias("x")).writeStream.format("noop")
+    queries.append(failing.option("checkpointLocation", os.path.join(scratch_dir, "broken")).start())
+    with pytest.raises(StreamingQueryException, match="broken layer"):
+        run_until_stopped(queries)
+    assert not any(q.isActive for q in queries)
+
+
+def test_continuous_query(spark, odd):
+    ok, why = rows_match(_rows(plans.stream_continuous(spark, odd)), expected_gold(expected_silver(odd)))
+    assert ok, why
