@@ -22,15 +22,43 @@ UNKNOWN = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
 
-#: Words whose class scores a task remembers before it starts afresh.
-_WORDS_KEPT = 400_000
-
-
-def subwords(word: str, buckets: int) -> list[int]:
-    """Buckets of a lower-case word: the word with its borders and its 1- to 4-grams."""
-    marked = f"<{word}>"
-    grams = {marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)} | {marked, *word}
-    return [zlib.crc32(g.encode("utf-8", "replace")) % buckets for g in grams]
+#: Characters of a text whose subwords are hashed at a time.
+_PIECE_CHARS = 1 << 18
+
+#: Longest n-gram of a word, its two border marks included.
+_LONGEST = 4
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """The words of ``text`` in lower case, each as ``<word>``, in pieces of bounded length."""
+    marked = "".join(f"<{w}>" for w in _WORD.findall(text.lower()))
+    start = 0
+    while start < len(marked):
+        end = marked.find("<", start + _PIECE_CHARS)
+        end = len(marked) if end < 0 else end
+        yield marked[start:end]
+        start = end
+
+
+def subwords(text: str, bits: int) -> Iterator[np.ndarray]:
+    """Buckets (of ``2 ** bits``) of all words and their 1- to 4-grams, in arrays; none without letters."""
+    for piece in _pieces(text):
+        codes = np.frombuffer(piece.encode("utf-32-le", "replace"), np.uint32)
+        opening = codes == ord("<")
+        grams, inside = codes * np.uint32(0x9E3779B1), np.ones(len(codes), bool)
+        words = np.zeros(len(codes), np.uint32)
+        found = []
+        for n in range(1, _LONGEST + 1):
+            if n > 1:
+                # A gram ends where the next word begins.
+                inside = inside[:-1] & ~opening[n - 1:]
+                grams = (grams[:-1] ^ (grams[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + codes[n - 1:]
+            kept = np.where(inside, grams * np.uint32(0xC2B2AE3D), np.uint32(0))
+            words[:len(kept)] += kept
+            found.append(kept[inside])
+        # A word is hashed as the sum of its grams.
+        found.append(np.add.reduceat(words, np.flatnonzero(opening), dtype=np.uint32) * np.uint32(0x27D4EB2F))
+        yield np.concatenate(found) >> np.uint32(32 - bits)
 
 
 @dataclass
@@ -38,50 +66,27 @@ class LanguageModel:
     """A trained classifier; ``scores`` holds each bucket's share in the class scores."""
 
     languages: list[str]
+    bits: int
     scores: np.ndarray
     temperature: float
     least_score: float
 
-    def predict(self, texts: list[str | None], known: KnownWords) -> list[tuple[str, float, bool]]:
-        """Language, score and whether it is accepted, for whole texts.
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, score and whether it is accepted, for a whole text.
 
-        ``known`` keeps the scores of words between calls.  A null text or one
-        without letters is :data:`UNKNOWN` with score 0 and is rejected.
+        A null text or one without letters is :data:`UNKNOWN` with score 0 and is
+        rejected.
         """
-        out = []
-        for text in texts:
-            words = _WORD.findall((text or "").lower())
-            if not words or not self.languages:
-                out.append((UNKNOWN, 0.0, False))
-                continue
-            total = known.rows([known[w] for w in words]).sum(axis=0, dtype=np.float64)
-            chances = _softmax(total[:-1] / total[-1] * self.temperature)
-            best = int(chances.argmax())
-            out.append((self.languages[best], float(chances[best]), bool(chances[best] >= self.least_score)))
-            if len(known) > _WORDS_KEPT:
-                known.clear()
-        return out
-
-
-class KnownWords(dict):
-    """Rows of a table by word: the sum of its subwords' class scores, and their number."""
-
-    def __init__(self, model: LanguageModel):
-        super().__init__()
-        self._scores = model.scores
-        self._table = np.zeros((1024, model.scores.shape[1] + 1), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        row, found = len(self), subwords(word, len(self._scores))
-        if row == len(self._table):
-            self._table = np.concatenate([self._table, np.zeros_like(self._table)])
-        self._table[row, :-1] = self._scores[found].sum(axis=0)
-        self._table[row, -1] = len(found)
-        self[word] = row
-        return row
-
-    def rows(self, at: list[int]) -> np.ndarray:
-        return self._table[at]
+        total, n = np.zeros(len(self.languages)), 0
+        if self.languages:
+            for found in subwords(text or "", self.bits):
+                total += np.ones(len(found), np.float32) @ self.scores.take(found, axis=0)
+                n += len(found)
+        if not n:
+            return UNKNOWN, 0.0, False
+        chances = _softmax(total / n * self.temperature)
+        best = int(chances.argmax())
+        return self.languages[best], float(chances[best]), bool(chances[best] >= self.least_score)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -89,20 +94,20 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def _train(texts: list[str], labels: list[str], buckets: int, width: int, epochs: int, seed: int) -> LanguageModel:
+def _train(texts: list[str], labels: list[str], bits: int, width: int, epochs: int, seed: int) -> LanguageModel:
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((buckets, 0)), 1.0, 0.0)
+        return LanguageModel([], bits, np.zeros((1 << bits, 0)), 1.0, 0.0)
     rng = np.random.default_rng(seed)
     rows = []
     for text, label in zip(texts, labels):
-        found = [b for w in _WORD.findall(text.lower()) for b in subwords(w, buckets)]
+        found = list(subwords(text, bits))
         if found:
-            at, n = np.unique(found, return_counts=True)
+            at, n = np.unique(np.concatenate(found), return_counts=True)
             rows.append((at, n / n.sum(), languages.index(label)))
     order = rng.permutation(len(rows))
     kept, training = order[: len(rows) // 5], order[len(rows) // 5:]
-    embeddings = rng.normal(0, 0.1, (buckets, width))
+    embeddings = rng.normal(0, 0.1, (1 << bits, width))
     output = np.zeros((width, len(languages)))
     for epoch in range(epochs):
         rate = 20.0 * (1 - epoch / epochs)
@@ -125,10 +130,10 @@ def _train(texts: list[str], labels: list[str], buckets: int, width: int, epochs
         right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
         # Half of what the least certain right answer scored: clean text stays.
         least = float(right.min()) / 2 if len(right) else 0.0
-    return LanguageModel(languages, scores.astype(np.float32), float(temperature), max(least, 1.0 / len(languages)))
+    return LanguageModel(languages, bits, scores.astype(np.float32), float(temperature), max(least, 1.0 / len(languages)))
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 600, max_chars: int = 10_000, buckets: int = 1 << 15,
+def train_language_model(labelled: DataFrame, per_language: int = 600, max_chars: int = 10_000, bits: int = 15,
                          width: int = 16, epochs: int = 6, seed: int = 7) -> LanguageModel:
     """Fit a classifier to ``labelled`` (``text``, ``lang``).
 
@@ -142,7 +147,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 600, max_chars
     slot = F.pmod("order", F.lit(per_language))
     picked = F.broadcast(usable.groupBy("lang", slot).agg(F.min("order").alias("order")).select("lang", "order"))
     rows = sorted(set(map(tuple, usable.join(picked, ["lang", "order"]).dropDuplicates(["lang", "order"]).select("text", "lang").collect())))
-    return _train([text for text, _ in rows], [lang for _, lang in rows], buckets, width, epochs, seed)
+    return _train([text for text, _ in rows], [lang for _, lang in rows], bits, width, epochs, seed)
 
 
 def predicted(model: LanguageModel, text: Column) -> Column:
@@ -152,8 +157,7 @@ def predicted(model: LanguageModel, text: Column) -> Column:
     """
     @F.pandas_udf("lang string, score double, accepted boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = KnownWords(model)
         for texts in batches:
-            yield pd.DataFrame(model.predict(texts.tolist(), known), columns=["lang", "score", "accepted"])
+            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score", "accepted"])
 
     return predict(text)
