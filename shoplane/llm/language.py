@@ -2,8 +2,11 @@
 
 Each word is its letters and its n-grams, hashed into buckets; a text is the mean
 of its buckets' embeddings, and a linear softmax over that mean gives the
-language.  Training is stochastic gradient descent in numpy on a bounded sample;
-a temperature and a rejection threshold are set on rows kept from training.
+language.  Training is stochastic gradient descent in numpy on a bounded sample.
+The softmax only tells the known languages apart, so a text is rejected by the
+score before it: subwords that no known language uses add little to it.  The
+temperature and the scores that texts of each length reach are set on rows kept
+from training.
 """
 
 from __future__ import annotations
@@ -28,6 +31,12 @@ _PIECE_CHARS = 1 << 18
 #: Longest n-gram of a word, its two border marks included.
 _LONGEST = 4
 
+#: The least score of a length is this part of a low quantile of right answers, so that clean text stays.
+_REFUSED, _MARGIN = 0.005, 0.85
+
+#: Right answers from which a least score is taken, if there are as many.
+_ENOUGH = 200
+
 
 def _pieces(text: str) -> Iterator[str]:
     """The words of ``text`` in lower case, each as ``<word>``, in pieces of bounded length."""
@@ -63,13 +72,28 @@ def subwords(text: str, bits: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """A trained classifier; ``scores`` holds each bucket's share in the class scores."""
+    """A trained classifier; ``scores`` holds each bucket's share in the class scores.
+
+    ``typical`` is the usual class score of each language's texts, and ``least`` the
+    part of it that a text of 2 ** i subwords must reach.  Without rows to set them
+    on, and with a single language, no text with letters is rejected.
+    """
 
     languages: list[str]
     bits: int
     scores: np.ndarray
     temperature: float
-    least_score: float
+    typical: np.ndarray
+    least: np.ndarray
+
+    def _mean_scores(self, text: str) -> tuple[np.ndarray, int]:
+        """Class scores of a text and the number of its subwords."""
+        total, n = np.zeros(len(self.languages)), 0
+        if self.languages:
+            for found in subwords(text, self.bits):
+                total += np.ones(len(found), np.float32) @ self.scores.take(found, axis=0)
+                n += len(found)
+        return total / max(n, 1), n
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score and whether it is accepted, for a whole text.
@@ -77,16 +101,35 @@ class LanguageModel:
         A null text or one without letters is :data:`UNKNOWN` with score 0 and is
         rejected.
         """
-        total, n = np.zeros(len(self.languages)), 0
-        if self.languages:
-            for found in subwords(text or "", self.bits):
-                total += np.ones(len(found), np.float32) @ self.scores.take(found, axis=0)
-                n += len(found)
+        means, n = self._mean_scores(text or "")
         if not n:
             return UNKNOWN, 0.0, False
-        chances = _softmax(total / n * self.temperature)
-        best = int(chances.argmax())
-        return self.languages[best], float(chances[best]), bool(chances[best] >= self.least_score)
+        best = int(means.argmax())
+        least = self.least[min(n.bit_length(), len(self.least)) - 1] * self.typical[best]
+        return self.languages[best], float(_softmax(means * self.temperature)[best]), bool(means[best] >= least)
+
+    def calibrate(self, texts: list[str], labels: list[str]) -> None:
+        """Set ``typical`` and ``least`` from the right answers for ``texts`` and for their beginnings."""
+        right = []  # language, score, size, whole text or not
+        for text, label in zip(texts, labels):
+            words, truth = _WORD.findall(text), self.languages.index(label)
+            for size in [*(1 << i for i in range((len(words) - 1).bit_length())), len(words)]:
+                means, n = self._mean_scores(" ".join(words[:size]))
+                if means.argmax() == truth:
+                    right.append((truth, means[truth], n.bit_length() - 1, size == len(words)))
+        if not right:
+            return
+        language, score, size, whole = map(np.array, zip(*right))
+        for i in set(language[whole]):
+            self.typical[i] = np.median(score[whole & (language == i)])
+        known = self.typical[language] > 0
+        part, size = score[known] / self.typical[language[known]], size[known]
+        if len(part):
+            least = []
+            for i in range(size.max() + 1):
+                away = np.abs(size - i)  # sizes with few texts borrow from the next ones
+                least.append(_MARGIN * np.quantile(part[away <= np.sort(away)[:_ENOUGH][-1]], _REFUSED))
+            self.least = np.array(least)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -97,14 +140,15 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def _train(texts: list[str], labels: list[str], bits: int, width: int, epochs: int, seed: int) -> LanguageModel:
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], bits, np.zeros((1 << bits, 0)), 1.0, 0.0)
+        return LanguageModel([], bits, np.zeros((1 << bits, 0)), 1.0, np.zeros(0), np.zeros(1))
     rng = np.random.default_rng(seed)
-    rows = []
+    rows, used = [], []
     for text, label in zip(texts, labels):
         found = list(subwords(text, bits))
         if found:
             at, n = np.unique(np.concatenate(found), return_counts=True)
             rows.append((at, n / n.sum(), languages.index(label)))
+            used.append((text, label))
     order = rng.permutation(len(rows))
     kept, training = order[: len(rows) // 5], order[len(rows) // 5:]
     embeddings = rng.normal(0, 0.1, (1 << bits, width))
@@ -120,17 +164,15 @@ def _train(texts: list[str], labels: list[str], bits: int, width: int, epochs: i
             output -= rate * 0.05 * np.outer(mean, error)
             embeddings[at] -= rate * np.outer(weight, back)
     scores = embeddings @ output
-    temperature, least = 1.0, 0.0
+    model = LanguageModel(languages, bits, scores.astype(np.float32), 1.0, np.zeros(len(languages)), np.zeros(1))
     if len(kept):
         logits = np.array([rows[i][1] @ scores[rows[i][0]] for i in kept])
         truth = np.array([rows[i][2] for i in kept])
         at = np.arange(len(truth))
-        temperature = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0), key=lambda t: -np.log(_softmax(logits * t)[at, truth] + 1e-9).mean())
-        chances = _softmax(logits * temperature)
-        right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
-        # Half of what the least certain right answer scored: clean text stays.
-        least = float(right.min()) / 2 if len(right) else 0.0
-    return LanguageModel(languages, bits, scores.astype(np.float32), float(temperature), max(least, 1.0 / len(languages)))
+        model.temperature = min((0.25, 0.5, 1.0, 2.0, 4.0, 8.0),
+                                key=lambda t: -np.log(_softmax(logits * t)[at, truth] + 1e-9).mean())
+        model.calibrate(*zip(*(used[i] for i in kept)))
+    return model
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 600, max_chars: int = 10_000, bits: int = 15,

@@ -82,6 +82,20 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.p.lang for r in docs.select(language.predicted(nothing, docs.text).alias("p")).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("known", [["de", "en"], ["de", "en", "es"]])
+def test_unseen_languages_are_rejected(spark, sf01, known):
+    docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).where("length(text) > 200")
+    model = language.train_language_model(docs.where(docs.lang.isin(known) & (docs.doc_id % 2 == 0)))
+    rows = docs.where("doc_id % 2 = 1").select("lang", language.predicted(model, docs.text).alias("found")).collect()
+    accepted = {seen: [r.found.accepted for r in rows if r.lang and (r.lang in known) == seen] for seen in (True, False)}
+    assert sum(accepted[True]) > 0.97 * len(accepted[True])
+    assert sum(accepted[False]) < 0.1 * len(accepted[False])
+    # Made up for the test: random letters in no language.
+    rng = random.Random(6)
+    junk = [" ".join("".join(rng.choices("bcdfghjklmnpqrstvwxyz", k=7)) for _ in range(40)) for _ in range(20)]
+    assert not any(model.predict(text)[2] for text in junk)
+
+
 def brute_segments(scores):
     """Ruzzo and Tompa's recursive definition: take the best segment, then search on both sides."""
     if not any(s > 0 for s in scores):
