@@ -26,9 +26,9 @@ small span strike strong sub sup time tt u var wbr""".split())
 
 #: Elements that never hold main text.
 IGNORED = frozenset("""head title script style noscript template iframe object svg math canvas audio video nav footer
-aside form button select option textarea input dialog menu""".split())
+aside button select option textarea input dialog menu""".split())
 
-#: Words in a class, id or role that mark an element as something beside the text.
+#: Words in a class, id or role of elements that are often something beside the text.
 ASIDE_WORDS = frozenset("""nav navbar navigation menu breadcrumb breadcrumbs sidebar footer ad ads advert adverts
 advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal overlay
 newsletter subscribe subscription share sharing social related recommended comment comments commentlist disqus replies
@@ -50,6 +50,7 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ignored, self.in_article = ["body"], [-1], [False], [False]
+        self.doubtful: list[int] = []  # forms and elements named like something beside the text
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._open, self._block = [0], 0
         self._open_tags: Counter[str] = Counter()
@@ -63,8 +64,12 @@ class _Tree(HTMLParser):
         given = dict(attrs)
         if "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN.search(given.get("style") or ""):
             return True
-        words = set(re.findall("[a-z]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()))
-        return bool(words & ASIDE_WORDS) or bool(words & HEADER_WORDS) and not in_article and tag not in _HEADINGS
+        # In articles, headings and sections have ids made from their titles.
+        names = ("class", "role") if in_article and tag == "section" else ("class", "id", "role")
+        words = set(re.findall("[a-z]+", " ".join(given.get(k) or "" for k in names).lower()))
+        if tag == "form" or tag not in _HEADINGS and (words & ASIDE_WORDS or words & HEADER_WORDS and not in_article):
+            self.doubtful.append(len(self.tags))
+        return False
 
     def _close(self, depth: int) -> None:
         if any(self.tags[i] not in INLINE for i in self._open[depth:]):
@@ -88,9 +93,9 @@ class _Tree(HTMLParser):
         elif tag == "br":
             self.texts.append((self._open[-1], self._block, " "))
         parent = self._open[-1]
+        self.ignored.append(self.ignored[parent] or self._aside(tag, attrs))
         self.tags.append(tag)
         self.parents.append(parent)
-        self.ignored.append(self.ignored[parent] or self._aside(tag, attrs))
         self.in_article.append(self.in_article[parent] or tag in _ARTICLE)
         if tag not in VOID:
             self._open_tags[tag] += 1
@@ -110,6 +115,40 @@ class _Tree(HTMLParser):
             self.texts.append((self._open[-1], self._block, data))
 
 
+def _drop_asides(tree: _Tree) -> None:
+    """Ignore the doubtful elements whose text is sparse beside that of the rest of the page.
+
+    One that holds the title or article and most of the text is the page's frame and
+    stays.  If the page has an article, doubtful elements outside it go.
+    """
+    size = len(tree.tags)
+    plain, tags, holds = [0] * size, [1] * size, [tag in _ARTICLE or tag == "h1" for tag in tree.tags]
+    linked = [False] * size
+    for node in range(1, size):
+        linked[node] = linked[tree.parents[node]] or tree.tags[node] == "a"
+    for node, _, text in tree.texts:
+        plain[node] += 0 if linked[node] else len("".join(text.split()))
+    for node in range(size - 1, 0, -1):
+        if not tree.ignored[node]:
+            parent = tree.parents[node]
+            plain[parent] += plain[node]
+            tags[parent] += tags[node]
+            holds[parent] |= holds[node]
+    has_article = any(tag in _ARTICLE and not gone for tag, gone in zip(tree.tags, tree.ignored))
+    dropped = set()
+    for node in tree.doubtful:
+        rest = plain[0] - plain[node]
+        density, around = plain[node] / max(tags[node] - 1, 1), rest / max(tags[0] - tags[node], 1)
+        frame = plain[node] > rest and (holds[node] or not rest)
+        dense = density >= (20 if tree.in_article[node] else 50) and (tree.in_article[node] or not has_article)
+        if not (frame or dense) or 4 * density < around:
+            dropped.add(node)
+    if dropped:
+        for node in range(1, size):
+            tree.ignored[node] = tree.ignored[node] or node in dropped or tree.ignored[tree.parents[node]]
+        tree.texts = [piece for piece in tree.texts if not tree.ignored[piece[0]]]
+
+
 def _densities(tree: _Tree) -> tuple[list[float], list[int], list[int]]:
     """Composite density, characters and linked characters of every element."""
     size = len(tree.tags)
@@ -169,6 +208,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_asides(tree)
     if not tree.texts:
         return ""
     best, link_list = _content(tree)

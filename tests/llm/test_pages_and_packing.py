@@ -15,6 +15,9 @@ from shoplane.llm import html_text, packing, warc
 from shoplane.llm.queries import tokenizer_file
 
 
+LONG = "A sentence that is long enough to stand as a paragraph of its own in any text."
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"), ("<p>", ""),
     ("<nav><a href=x>Home</a></nav><article><h1>Head</h1><p>One\n two<br>three<p>Four &lt;b&gt;</article><footer>f</footer>",
@@ -23,6 +26,12 @@ from shoplane.llm.queries import tokenizer_file
      "<div class=sidebar><p>More</div><section id=comments><p>Nice post, thanks for writing it!</section>",
      "T\nFirst long part.\nSecond part."),
     ("<main><form>Sign in</form><script>x='<p>'</script><style>p{}</style><p>Text</main>", "Text"),
+    (f"<article><h1>Head</h1><p>{LONG}</p><section id=related-work><h2 id=social-impact>Impact</h2><p>Others.</p></section>"
+     f"<div class=notice><p>{LONG}</p></div><div class=share>Share this</div></article><div class=ad>{LONG}</div>",
+     f"Head\n{LONG}\nImpact\nOthers.\n{LONG}"),
+    ("<body><form id=aspnetForm><div class=menu>Menu</div><div><h1>Head</h1><p>One part.<p>Two parts.</div></form></body>",
+     "Head\nOne part.\nTwo parts."),
+    ("<form><p>Short.</p></form>", "Short."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
