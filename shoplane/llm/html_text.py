@@ -175,8 +175,22 @@ def _densities(tree: _Tree) -> tuple[list[float], list[int], list[int]]:
     return out, chars, linked
 
 
-def _content(tree: _Tree) -> tuple[int, list[bool]]:
-    """The element that holds the content, and for each element whether it is mostly links."""
+def _menus(tree: _Tree, chars: list[int], linked: list[int]) -> set[int]:
+    """Blocks outside articles that are nothing but several links and that no heading or paragraph introduces."""
+    links, before, last = [0] * len(tree.tags), [""] * len(tree.tags), {}
+    for node in range(1, len(tree.tags)):
+        if chars[node] and tree.tags[node] not in INLINE:
+            before[node] = last.get(tree.parents[node], "")
+            last[tree.parents[node]] = tree.tags[node]
+    for node in range(len(tree.tags) - 1, 0, -1):
+        links[node] += tree.tags[node] == "a"
+        links[tree.parents[node]] += links[node]
+    return {node for node, tag in enumerate(tree.tags) if tag in ("ul", "ol", "div", "table") and not tree.in_article[node]
+            and links[node] > 1 and linked[node] >= 0.9 * chars[node] and before[node] != "p" and before[node] not in _HEADINGS}
+
+
+def _content(tree: _Tree) -> tuple[int, set[int]]:
+    """The element that holds the content, and the menus."""
     density, chars, linked = _densities(tree)
     densest = max(range(len(density)), key=density.__getitem__)
     threshold, node = density[densest], densest
@@ -198,7 +212,7 @@ def _content(tree: _Tree) -> tuple[int, list[bool]]:
         above = tree.parents[best]
         if any(p == above and tree.tags[n] in _HEADINGS and not tree.ignored[n] for n, p in enumerate(tree.parents)):
             best = above
-    return best, [2 * lc > c for c, lc in zip(chars, linked)]
+    return best, _menus(tree, chars, linked)
 
 
 def main_text(html: str | None) -> str:
@@ -211,11 +225,10 @@ def main_text(html: str | None) -> str:
     _drop_asides(tree)
     if not tree.texts:
         return ""
-    best, link_list = _content(tree)
+    best, menus = _content(tree)
     inside = [False] * len(tree.tags)
     for node, parent in enumerate(tree.parents):
-        lists_links = link_list[node] and tree.tags[node] in ("ul", "ol", "div", "table") and node != best
-        inside[node] = node == best or parent >= 0 and inside[parent] and not lists_links
+        inside[node] = node == best or parent >= 0 and inside[parent] and node not in menus
     blocks: dict[int, list[str]] = {}
     for node, block, text in tree.texts:
         if inside[node]:

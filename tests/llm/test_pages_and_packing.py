@@ -32,6 +32,11 @@ LONG = "A sentence that is long enough to stand as a paragraph of its own in any
     ("<body><form id=aspnetForm><div class=menu>Menu</div><div><h1>Head</h1><p>One part.<p>Two parts.</div></form></body>",
      "Head\nOne part.\nTwo parts."),
     ("<form><p>Short.</p></form>", "Short."),
+    (f"<article><p>{LONG}</p><ul><li><a href=a>Ada</a><li><a href=b>Bob</a></ul><div>See <a href=c>the whole report</a>.</div>"
+     "<table><tr><td><a href=d>Dan</a></table></article>", f"{LONG}\nAda\nBob\nSee the whole report.\nDan"),
+    (f"<div><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul><h1>Head</h1><p>{LONG}</p><p>{LONG}</p><h2>Sources</h2>"
+     "<ul><li><a href=a>Ada</a><li><a href=b>Bob</a></ul><div>See <a href=c>the whole report</a>.</div></div>",
+     f"Head\n{LONG}\n{LONG}\nSources\nAda\nBob\nSee the whole report."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
