@@ -1,8 +1,8 @@
 """Licence statements in documents, found by ordered signature rules.
 
-A rule is a regular expression over a text's words, a keyword that must occur
-for the expression to be tried, a label and a priority.  Rules are combined from
-licence names and the ways in which texts refer to a licence.  Where detections
+A rule is a regular expression over a text's words, a keyword that must begin a
+word for the expression to be tried, a label and a priority.  Rules are combined
+from licence names and identifiers and the ways in which texts refer to a licence.  Where detections
 overlap, one that lies within another of the same or a higher priority is
 dropped.
 """
@@ -20,50 +20,77 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases that always count, whatever else covers them: phrase, label.
 BASE_PHRASES = [("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved")]
 
-#: Licence names over lower-case words: label, keyword, expression.
+#: Licence names over lower-case words: label, keyword that begins a word of every match, expression.
 NAMES = [
-    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("apache-2.0", "apache", "(?:the )?apache(?: software)?(?: license)?(?: version| v)?(?: 2| v2)(?: 0)?"),
-    ("artistic-2.0", "artistic", "(?:the )?artistic(?: license)?(?: version)? 2(?: 0)?"),
-    ("bsd-2-clause", "bsd", "(?:2 clause|two clause|simplified|freebsd) bsd|bsd 2 clause"),
-    ("bsd-3-clause", "bsd", "(?:3 clause|three clause|new|modified|revised) bsd|bsd 3 clause"),
-    ("bsd-4-clause", "bsd", "(?:4 clause|four clause|original) bsd|bsd 4 clause"),
     ("bsl-1.0", "boost", "(?:the )?boost(?: software)?(?: license)?(?: version)?(?: 1 0)?"),
-    ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-3.0", "cc", "cc by 3 0"),
     ("cc-by-3.0", "commons", "creative commons attribution 3 0"),
-    ("cc-by-4.0", "cc", "cc by 4 0"),
     ("cc-by-4.0", "commons", "creative commons attribution 4 0"),
-    ("cc-by-nc-4.0", "cc", "cc by nc 4 0"),
-    ("cc-by-nc", "cc", "cc by nc"),
-    ("cc-by-nc-nd-4.0", "cc", "cc by nc nd 4 0"),
-    ("cc-by-nc-sa-4.0", "cc", "cc by nc sa 4 0"),
-    ("cc-by-nd-4.0", "cc", "cc by nd 4 0"),
-    ("cc-by-sa-3.0", "cc", "cc by sa 3 0"),
-    ("cc-by-sa-4.0", "cc", "cc by sa 4 0"),
-    ("cddl-1.0", "cddl", "(?:the )?cddl(?: version)?(?: 1 0)?"),
     ("ecl-2.0", "educational", "(?:the )?educational community(?: license)?(?: version)? 2 0"),
     ("epl-1.0", "eclipse", "(?:the )?eclipse public license(?: version| v)?(?: 1 0)"),
     ("epl-2.0", "eclipse", "(?:the )?eclipse public license(?: version| v)?(?: 2 0)"),
-    ("eupl-1.2", "eupl", "(?:the )?eupl(?: version| v)?(?: 1 2)?"),
     ("gfdl-1.3", "documentation", "(?:the )?(?:gnu )?free documentation license(?: version)?(?: 1 3)?"),
     ("agpl-3.0", "affero", "(?:the )?(?:gnu )?affero general public license(?: version| v)?(?: 3)?(?: 0)?"),
     ("gpl-2.0", "general", "(?:the )?(?:gnu )?general public license(?: version| v)? 2(?: 0)?"),
     ("gpl-3.0", "general", "(?:the )?(?:gnu )?general public license(?: version| v)? 3(?: 0)?"),
-    ("gpl-2.0", "gpl", "(?:the )?(?:gnu )?gpl(?: version| v)?(?: ?2| v2)(?: 0)?"),
-    ("gpl-3.0", "gpl", "(?:the )?(?:gnu )?gpl(?: version| v)?(?: ?3| v3)(?: 0)?"),
     ("lgpl-2.1", "lesser", "(?:the )?(?:gnu )?lesser general public license(?: version| v)? 2 1"),
     ("lgpl-3.0", "lesser", "(?:the )?(?:gnu )?lesser general public license(?: version| v)? 3(?: 0)?"),
-    ("isc", "isc", "(?:the )?isc"),
-    ("mit", "mit", "(?:the )?(?:mit|expat)"),
     ("mpl-1.1", "mozilla", "(?:the )?mozilla public license(?: version| v)? 1 1"),
     ("mpl-2.0", "mozilla", "(?:the )?mozilla public license(?: version| v)? 2 0"),
     ("ms-pl", "microsoft", "(?:the )?microsoft public license"),
     ("odbl-1.0", "database", "(?:the )?open database license(?: version| v)?(?: 1 0)?"),
     ("ofl-1.1", "font", "(?:the )?(?:sil )?open font license(?: version)?(?: 1 1)?"),
     ("osl-3.0", "open", "(?:the )?open software license(?: version| v)?(?: 3 0)?"),
-    ("postgresql", "postgresql", "(?:the )?postgresql"),
     ("psf-2.0", "python", "(?:the )?python software foundation(?: license)?(?: version)?(?: 2)?"),
+]
+
+#: Identifiers, abbreviations and short names, with joined versions such as gplv3; written as :data:`NAMES`.
+IDENTIFIERS = [
+    ("agpl", "agpl", "(?:the )?(?:gnu )?agpl"),
+    ("agpl-3.0", "agpl", "(?:the )?(?:gnu )?agpl(?: ?v| version)? ?3(?: 0)?"),
+    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
+    ("apache-2.0", "apache", "(?:the )?apache(?: software)?(?: license)?(?: version| v)?(?: 2| v2)(?: 0)?"),
+    ("artistic-2.0", "artistic", "(?:the )?artistic(?: license)?(?: version)? 2(?: 0)?"),
+    ("bsd-2-clause", "bsd", "(?:2 clause|two clause|simplified|freebsd) bsd|bsd 2 clause"),
+    ("bsd-3-clause", "bsd", "(?:3 clause|three clause|new|modified|revised) bsd|bsd 3 clause"),
+    ("bsd-4-clause", "bsd", "(?:4 clause|four clause|original) bsd|bsd 4 clause"),
+    ("bsl-1.0", "bsl", "(?:the )?bsl(?: ?v| version)? ?1 0"),
+    ("cc-by-3.0", "cc", "cc by 3 0"),
+    ("cc-by-4.0", "cc", "cc by 4 0"),
+    ("cc-by-nc", "cc", "cc by nc"),
+    ("cc-by-nc-4.0", "cc", "cc by nc 4 0"),
+    ("cc-by-nc-nd-4.0", "cc", "cc by nc nd 4 0"),
+    ("cc-by-nc-sa-4.0", "cc", "cc by nc sa 4 0"),
+    ("cc-by-nd-4.0", "cc", "cc by nd 4 0"),
+    ("cc-by-sa-3.0", "cc", "cc by sa 3 0"),
+    ("cc-by-sa-4.0", "cc", "cc by sa 4 0"),
+    ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
+    ("cddl-1.0", "cddl", "(?:the )?cddl(?: version)?(?: 1 0)?"),
+    ("ecl-2.0", "ecl", "(?:the )?ecl(?: ?v| version)? ?2 0"),
+    ("epl", "epl", "(?:the )?epl"),
+    ("epl-1.0", "epl", "(?:the )?epl(?: ?v| version)? ?1(?: 0)?"),
+    ("epl-2.0", "epl", "(?:the )?epl(?: ?v| version)? ?2(?: 0)?"),
+    ("eupl-1.2", "eupl", "(?:the )?eupl(?: version| v)?(?: 1 2)?"),
+    ("gfdl-1.3", "gfdl", "(?:the )?(?:gnu )?gfdl(?: ?v| version)? ?1 3"),
+    ("gpl", "gpl", "(?:the )?(?:gnu )?gpl"),
+    ("gpl-1.0", "gpl", "(?:the )?(?:gnu )?gpl(?: ?v| version)? ?1(?: 0)?"),
+    ("gpl-2.0", "gpl", "(?:the )?(?:gnu )?gpl(?: ?v| version)? ?2(?: 0)?"),
+    ("gpl-3.0", "gpl", "(?:the )?(?:gnu )?gpl(?: ?v| version)? ?3(?: 0)?"),
+    ("isc", "isc", "(?:the )?isc"),
+    ("lgpl", "lgpl", "(?:the )?(?:gnu )?lgpl"),
+    ("lgpl-2.0", "lgpl", "(?:the )?(?:gnu )?lgpl(?: ?v| version)? ?2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", "(?:the )?(?:gnu )?lgpl(?: ?v| version)? ?2 1"),
+    ("lgpl-3.0", "lgpl", "(?:the )?(?:gnu )?lgpl(?: ?v| version)? ?3(?: 0)?"),
+    ("mit", "expat", "(?:the )?expat"),
+    ("mit", "mit", "(?:the )?mit"),
+    ("mpl", "mpl", "(?:the )?mpl"),
+    ("mpl-1.1", "mpl", "(?:the )?mpl(?: ?v| version)? ?1 1"),
+    ("mpl-2.0", "mpl", "(?:the )?mpl(?: ?v| version)? ?2(?: 0)?"),
+    ("ms-pl", "ms", "ms pl"),
+    ("odbl-1.0", "odbl", "(?:the )?odbl(?: ?v| version)? ?1 0"),
+    ("ofl-1.1", "ofl", "(?:the )?ofl(?: ?v| version)? ?1 1"),
+    ("osl-3.0", "osl", "(?:the )?osl(?: ?v| version)? ?3 0"),
+    ("postgresql", "postgresql", "(?:the )?postgresql"),
+    ("psf-2.0", "psf", "(?:the )?psf(?: ?v| version)? ?2(?: 0)?"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("wtfpl", "wtfpl", "(?:the )?wtfpl"),
     ("zlib", "zlib", "(?:the )?zlib(?: libpng)?"),
@@ -92,17 +119,22 @@ _START, _END = "\x01", "\x02"
 
 
 def rules() -> list[tuple[str, str, str, str, int, float]]:
-    """``(label, keyword, context, expression, priority, confidence)`` for every name in every form."""
+    """``(label, keyword, context, expression, priority, confidence)`` for every name in every form it is used in."""
     return [(label, keyword, context, form.format(f"(?:{name})"), priority, confidence)
-            for context, form, priority, confidence in FORMS for label, keyword, name in NAMES]
+            for context, form, priority, confidence in FORMS
+            for label, keyword, name in (IDENTIFIERS if context == "spdx" else NAMES + IDENTIFIERS)]
 
 
 def _rule_table() -> Column:
+    """The rules of each keyword, so that a text is searched once for each keyword."""
     base = [(label, phrase.split()[0], " ", phrase, _BASE_PRIORITY, _BASE_CONFIDENCE, True)
             for phrase, label in BASE_PHRASES]
     names = ["label", "keyword", "context", "expression", "priority", "confidence", "base"]
-    return F.array(*[F.struct(*[F.lit(f" {v} " if n == "keyword" else v).alias(n) for v, n in zip(rule, names)])
-                     for rule in [*base, *[(*r, False) for r in rules()]]])
+    groups: dict[str, list[Column]] = {}
+    for rule in [*base, *[(*r, False) for r in rules()]]:
+        groups.setdefault(rule[1], []).append(F.struct(*[F.lit(v).alias(n) for v, n in zip(rule, names) if n != "keyword"]))
+    return F.array(*[F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*group).alias("rules"))
+                     for keyword, group in groups.items()])
 
 
 def _positions(marked: Column, mark: str) -> Column:
@@ -149,7 +181,9 @@ def license_statements(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                        F.when(gate, F.translate(words, upper, lower)).alias("words"))
     found = once(F.col("words"), lambda words: F.flatten(F.transform(
-        F.filter(_rule_table(), lambda rule: F.contains(words, rule.keyword) & F.contains(words, rule.context)), lambda rule: _places(words, rule))))
+        F.filter(F.flatten(F.transform(F.filter(_rule_table(), lambda group: F.contains(words, group.keyword)),
+                                       lambda group: group.rules)),
+                 lambda rule: F.contains(words, rule.context)), lambda rule: _places(words, rule))))
     kept = once(found, lambda found: F.filter(found, lambda one: one.base | ~F.exists(
         found, lambda other: _covers(other, one))))
     return rows.select("doc_id", "n_words", F.when(F.col("words").isNull(), F.array()).otherwise(kept).alias("detections"))

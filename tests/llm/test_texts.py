@@ -64,6 +64,19 @@ def test_license_detections(spark):
     assert found[8].n_words == 9000 and len(found[8].detections) == 3000
 
 
+def test_licenses_by_identifier_and_abbreviation(spark):
+    texts = {"SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "SPDX-License-Identifier: LGPL-2.1-only": "lgpl-2.1",
+             "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl-3.0", "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
+             "Licensed under the GPLv3.": "gpl-3.0", "released under GPL3": "gpl-3.0", "under the terms of the GNU LGPL v2.1": "lgpl-2.1",
+             "the AGPL license": "agpl", "Licensed under the MPL": "mpl", "the Expat license": "mit",
+             "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause"}
+    found = licenses.license_statements(frame(spark, enumerate(texts))).collect()
+    assert {r.doc_id: {d.label for d in r.detections} for r in found} == {i: {x} for i, x in enumerate(texts.values())}
+    for _, keyword, _, expression, *_ in licenses.rules():
+        # Without its keyword no expression has a way to match.
+        assert re.search(rf"(?<![a-z0-9]){keyword}", expression)
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "lang")
     rows = queries.document_languages(spark, sf01).join(docs, "doc_id").where("held_out and lang is not null").collect()
