@@ -110,8 +110,9 @@ FORMS = [
     (" licen", "{} licen[cs]e", 1, 0.7),
 ]
 
-#: Every phrase and form holds one of these, so other texts need no rule at all.
-_GATES = ["licen", "reserved", "cc", "under", "subject to", "governed by", "covered by", "terms of"]
+#: Every phrase and form holds one of these, so other texts need no rule at all.  They are looked for in
+#: the text as it stands, so none may hold a space.
+_GATES = ["licen", "reserved", "cc", "under", "subject", "governed", "covered", "terms"]
 
 _BASE_PRIORITY, _BASE_CONFIDENCE = 0, 0.6
 

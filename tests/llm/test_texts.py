@@ -69,7 +69,8 @@ def test_licenses_by_identifier_and_abbreviation(spark):
              "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl-3.0", "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
              "Licensed under the GPLv3.": "gpl-3.0", "released under GPL3": "gpl-3.0", "under the terms of the GNU LGPL v2.1": "lgpl-2.1",
              "the AGPL license": "agpl", "Licensed under the MPL": "mpl", "the Expat license": "mit",
-             "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause"}
+             "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+             "governed\nby the MIT": "mit", "subject  to the MIT": "mit", "covered\tby MIT": "mit", "terms\nof the MIT": "mit"}
     found = licenses.license_statements(frame(spark, enumerate(texts))).collect()
     assert {r.doc_id: {d.label for d in r.detections} for r in found} == {i: {x} for i, x in enumerate(texts.values())}
     for _, keyword, _, expression, *_ in licenses.rules():
