@@ -6,7 +6,7 @@ Each stage takes ``(spark, docs, tables_dir)`` and returns what it keeps of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.llm import contamination, exact, language, packing, simhash
@@ -14,14 +14,28 @@ from shoplane.llm.queries import tokenizer_file
 from shoplane.session import run_dir, shared_dir
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose id is (``left_semi``) or isn't (``left_anti``) in the one column of ``ids``.
+def _key() -> Column:
+    """What tells a document from all others, also if its id is missing or repeated.
 
-    Only the ids are held in memory; the documents are not sorted.
+    Of equal texts one document is left, so id and text together are unique.
+    Keys sort by id, missing ones last.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("text"), F.hash("text").alias("more"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with their keys in place of their ids."""
+    return docs.select(_key().alias("doc_id"), "text")
+
+
+def _with_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose key is (``left_semi``) or isn't (``left_anti``) in the one column of ``keys``.
+
+    Only the keys are held in memory; the documents are not sorted.
     """
     shared_dir(docs.sparkSession)
-    ids = ids.toDF("id").distinct().checkpoint().hint("shuffle_hash")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), how)
+    keys = keys.toDF("key").distinct().checkpoint().hint("shuffle_hash")
+    return docs.join(keys, _key() == keys["key"], how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,14 +52,14 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    return _with_ids(docs, groups.select("component_id"), "left_semi")
+    groups = simhash.near_duplicates(_keyed(docs), shingle=3, max_bits=3)
+    return _with_keys(docs, groups.select("component_id"), "left_semi")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return _with_ids(docs, found.select("doc_id"), "left_anti")
+    found = contamination.contaminated(_keyed(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return _with_keys(docs, found.select("doc_id"), "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -56,15 +56,15 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``(doc_id, fp)`` for every row of ``docs`` (``doc_id``, ``text``), fp as a signed long."""
+    """``(doc_id, fp)`` for every row of ``docs`` (``doc_id`` of any type, ``text``), fp as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 prints = [fingerprint(t, shingle) for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(prints, pa.int64())], ["doc_id", "fp"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(run, "doc_id long, fp long")
+    rows = docs.select("doc_id", F.col("text").cast("binary"))
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fp long")
 
 
 def segment_counts(fp: Column) -> Column:

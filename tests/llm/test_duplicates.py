@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from shoplane.llm import exact, simhash
 from shoplane.llm.components import component_roots
 
@@ -110,3 +111,16 @@ def test_one_of_repeated_rows_stays(spark):
     found = exact.exact_duplicates(frame(spark, [(1, "x")] * 3 + [(None, "x"), (None, "y"), (None, "y")])).collect()
     assert sorted((r.row.text, r.keep_id or 0, r.kept) for r in found) == [
         ("x", 1, False), ("x", 1, False), ("x", 1, False), ("x", 1, True), ("y", 0, False), ("y", 0, True)]
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_with_missing_or_repeated_ids_are_judged_alone(spark, tmp_path, doc_id):
+    rng = random.Random(8)
+    one, other, item = (" ".join(rng.choices([f"wort{i}" for i in range(900)], k=300)) for _ in range(3))
+    near = f"{one} end"
+    docs = frame(spark, [(doc_id, one), (doc_id, near), (doc_id, other), (doc_id, f"{other[:900]} {item}")])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert {r.text for r in clean} == {one, near, other} and len(clean) == 3
+    kept = corpus_pipeline.distinct_fingerprints(spark, docs.where(docs.text.isin(one, near, other)), str(tmp_path)).collect()
+    assert len(kept) == 2 and other in {r.text for r in kept}
