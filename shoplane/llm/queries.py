@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.llm import contamination, exact, html_text, language, licenses, packing, simhash, toxicity, warc, wordpiece
+from shoplane.llm import contamination, exact, filter_audit, html_text, language, licenses, packing, simhash, token_store, toxicity
+from shoplane.llm import warc, wordpiece
+from shoplane.session import run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +98,15 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min(first).cast("long").alias("first_word"), F.array_max(first).cast("long").alias("last_word"),
         names(base).alias("base_labels"), names(F.col("detections")).alias("labels"),
         F.coalesce(F.array_max(F.transform("detections", lambda d: d.confidence)), F.lit(0.0)).alias("score"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the token ids of every document and read them back: their place, number and CRC-32."""
+    rows = token_store.stored_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+                                        run_dir(spark, "token-ids"))
+    return rows.select("doc_id", "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def filter_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    return filter_audit.filter_audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
