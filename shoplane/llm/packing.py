@@ -14,6 +14,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -87,6 +88,12 @@ class WordIds(dict):
         return b"".join([self[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The tokenizer's ids by word, shared by the tasks that a worker process runs one after the other."""
+    return WordIds(definition)
+
+
 def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)`` for ``docs`` (``doc_id``, ``text``).
 
@@ -96,7 +103,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")  # tasks may run where the file isn't
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds(definition)
+        encoder = word_ids(definition)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             for part in slices(batch):

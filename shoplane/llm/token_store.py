@@ -1,10 +1,10 @@
 """Token ids in binary files, with constant-time access by document.
 
 A store is a folder.  Its shards hold nothing but ids, as little-endian unsigned
-32-bit integers, in ascending order of the documents' ids.  A minimal perfect hash
-gives each document a slot of its own among as many slots as there are documents;
-the slot holds the place of the document's ids and a fingerprint of its key, which
-tells documents that the store doesn't have.
+integers of 16 bits, or of 32 for larger vocabularies, in ascending order of the
+documents' ids.  A minimal perfect hash a slot of its own among as many slots as there are documents; the slot holds the
+place of the document's ids and a fingerprint of its key, which tells documents that
+the store doesn't have.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shoplane.llm.batches import slices
-from shoplane.llm.packing import WordIds
+from shoplane.llm.packing import word_ids
 from shoplane.llm.storage import open_storage
 
 #: Documents that one file of the index holds at most, on average.
@@ -134,17 +135,23 @@ class IndexFile:
 
 # --- writing ------------------------------------------------------------------------
 
+def _id_bytes(tokenizer_file: str, end_id: int) -> int:
+    """Bytes that one id of the tokenizer takes in a store."""
+    return 2 if max(Tokenizer.from_file(tokenizer_file).get_vocab_size() - 1, end_id) < 1 << 16 else 4
+
+
 def _write_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> DataFrame:
     """Write ids in order of ``doc_id``; one row for each document, with its place.
 
     A repeated task writes a new file, and only files named in the result count.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")  # tasks may run where the file isn't
+    stored = f"<u{_id_bytes(tokenizer_file, end_id)}"
     names = ["shard", "file", "doc_id", "copy", "at", "length"]
     kinds = [pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordIds(definition), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_ids(definition), np.array([end_id], "<u4").tobytes()
         shard, out = TaskContext.get().partitionId(), None
         at, copy, before = 0, 0, None
         for batch in batches:
@@ -156,12 +163,12 @@ def _write_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
                     out = storage.open_output_stream(f"{base}/{name}", compression=None)
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encoder.of_text(text or "") + end
+                    ids = np.frombuffer(encoder.of_text(text or "") + end, "<u4").astype(stored)
                     copy = copy + 1 if at and doc_id == before else 0
                     before = doc_id
-                    out.write(ids)
-                    rows.append((shard, name, doc_id, copy, at, len(ids) // 4))
-                    at += len(ids) // 4
+                    out.write(ids.data)
+                    rows.append((shard, name, doc_id, copy, at, len(ids)))
+                    at += len(ids)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         if out is not None:
             out.close()
@@ -224,7 +231,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     spark = docs.sparkSession
     _write_shards(docs, tokenizer_file, f"{folder}/ids", end_id).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    _shards(places).write.parquet(f"{folder}/shards")
+    _shards(places).withColumn("id_bytes", F.lit(_id_bytes(tokenizer_file, end_id))).write.parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
     carried = F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("carried")).otherwise(0)
     keys = places.join(shards.select("shard", "first_id", "carried"), "shard").withColumn("copy", F.col("copy") + carried)
@@ -268,9 +275,10 @@ def find_documents(keys: DataFrame, folder: str) -> DataFrame:
 
 
 def read_documents(found: DataFrame, folder: str) -> DataFrame:
-    """The ids at the places in ``found``: ``doc_id``, ``copy``, ``start``, ``length`` and ``ids`` in binary.
+    """The ids at the places in ``found``: ``doc_id``, ``copy``, ``start``, ``length`` and ``ids``.
 
-    ``start`` is the number of ids of all documents before it.
+    ``start`` is the number of ids of all documents before it; ``ids`` are little-endian
+    unsigned 32-bit integers, whatever the store holds.
     """
     names = ["doc_id", "copy", "start", "length", "ids"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -281,10 +289,10 @@ def read_documents(found: DataFrame, folder: str) -> DataFrame:
         opened, stream = None, None
         for batch in batches:
             rows, held = [], 0
-            for doc_id, copy, file, start, at, length in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, copy, file, id_bytes, start, at, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if file != opened:
                     opened, stream = file, storage.open_input_file(f"{base}/{file}")
-                ids = stream.read_at(4 * length, 4 * at)
+                ids = np.frombuffer(stream.read_at(id_bytes * length, id_bytes * at), f"<u{id_bytes}").astype("<u4").tobytes()
                 rows.append((doc_id, copy, start + at, length, ids))
                 held += len(ids)
                 if held > _BATCH_BYTES:
@@ -293,8 +301,8 @@ def read_documents(found: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield batch_of(rows)
 
-    shards = found.sparkSession.read.parquet(f"{folder}/shards").select("shard", "file", "start")
-    placed = found.join(shards, "shard").select("doc_id", "copy", "file", "start", "at", "length")
+    shards = found.sparkSession.read.parquet(f"{folder}/shards").select("shard", "file", "id_bytes", "start")
+    placed = found.join(shards, "shard").select("doc_id", "copy", "file", "id_bytes", "start", "at", "length")
     # Neighbouring documents are read together; a long shard is read by several tasks.
     near = placed.repartition("file", F.floor(F.col("at") / _READ_TOGETHER)).sortWithinPartitions("file", "at")
     return near.mapInArrow(run, f"{_KEY}, start long, length long, ids binary")
