@@ -22,16 +22,17 @@ def _readable(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def dataset_status(spark: SparkSession, datasets: list[tuple[str, str, str]]) -> DataFrame:
-    """``(dataset, layer, available, row_count)`` for each ``(name, layer, path)``.
+def dataset_status(spark: SparkSession, datasets: list[tuple[str, str, DataFrame | str | None]]) -> DataFrame:
+    """``(dataset, layer, available, row_count)`` for each ``(name, layer, data)``.
 
-    Available means Spark can read the dataset, even with zero rows; a missing
+    ``data`` is a path, or a dataset that was read already, ``None`` if there was
+    none.  Available means Spark can read the dataset, even with zero rows; a missing
     path or a folder without data files is unavailable with a null count.
     Other read errors propagate.  Counts come from Parquet footers.
     """
     parts = []
-    for name, layer, path in datasets:
-        df = _readable(spark, path)
+    for name, layer, data in datasets:
+        df = _readable(spark, data) if isinstance(data, str) else data
         if df is None:
             parts.append(spark.createDataFrame([(name, layer, False, None)], STATUS_SCHEMA))
         else:

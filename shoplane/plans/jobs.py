@@ -23,12 +23,13 @@ from shoplane.operators.synth import synthesize_orders
 from shoplane.plans.quality import sales_quality_report_frame
 from shoplane.schemas import CATEGORY_REVENUE, EXPECTED_COLUMNS, ORDER_FEED, ORDER_PROFILE_COLUMNS
 from shoplane.session import run_dir
-from shoplane.sources.files import csv_scan, csv_sink, parquet_sink
+from shoplane.sources.files import csv_scan, csv_sink
 from shoplane.sources.ingest import ingest_feed
 from shoplane.sources.reports import load_report, save_report
+from shoplane.sources.snapshots import WHOLE, Snapshots
 from shoplane.sources.tables import read_table, table_path
 from shoplane.sources.topic import message_file_source
-from shoplane.streaming.medallion import CUMULATIVE, StreamLayout, run_medallion
+from shoplane.streaming.medallion import CUMULATIVE, StreamLayout, read_gold, run_medallion
 
 FLAT_COLUMNS = [f.name for f in ORDER_FEED.fields]
 CURATED = ["enriched_sales", "customer_metrics", "product_metrics", "revenue_by_category"]
@@ -50,8 +51,19 @@ class Warehouse:
     def raw(self, feed: str) -> str:
         return self._at("raw", feed)
 
-    def curated(self, dataset: str) -> str:
-        return self._at("curated", dataset)
+    @property
+    def published(self) -> Snapshots:
+        """The curated datasets, whose refreshes appear all at once."""
+        return Snapshots(self._at("curated"))
+
+    @property
+    def delivered(self) -> Snapshots:
+        """Enriched sales and monthly revenue that grow with each delivery of order lines."""
+        return Snapshots(self._at("delivered"))
+
+    def curated(self, spark: SparkSession, dataset: str) -> DataFrame | None:
+        """A curated dataset as last published, or ``None``."""
+        return self.published.read(spark, dataset)
 
     def curated_csv(self, dataset: str) -> str:
         return self._at("curated_csv", dataset)
@@ -71,6 +83,25 @@ class Warehouse:
         return StreamLayout(self._at("stream"))
 
 
+class Refresh:
+    """Curated datasets written by one job, which appear together once it succeeds."""
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse):
+        self.spark = spark
+        self.store = warehouse.published
+        self.base = self.store.current(spark)
+        self.changes: dict[str, dict[str, list[str]]] = {}
+
+    def write(self, df: DataFrame, dataset: str) -> DataFrame:
+        """Write a dataset for the next version; the data as written."""
+        folder = self.store.write(df, self.base, dataset)
+        self.changes[dataset] = {WHOLE: [folder]}
+        return self.spark.read.parquet(f"{self.store.root}/{folder}")
+
+    def publish(self, label: str) -> None:
+        self.store.publish(self.spark, self.base, self.changes, label)
+
+
 class LineageSteps:
     """Lineage triples of a job's completed steps, recorded in one merge.
 
@@ -141,22 +172,22 @@ def _flat_orders_job(spark: SparkSession, orders: DataFrame, warehouse: Warehous
 # --- sales job ---------------------------------------------------------------------
 
 def sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
-              warehouse: Warehouse, names: dict[str, str] | None = None,
-              steps: LineageSteps | None = None) -> DataFrame:
-    """Check three schemas, profile orders, enrich, reconcile, write enriched sales, record lineage.
+              warehouse: Warehouse, names: dict[str, str] | None = None) -> DataFrame:
+    """Check three schemas, profile orders, enrich, reconcile, publish enriched sales, record lineage.
 
     Returns the enriched sales as written.
     """
-    steps, owned = _steps(spark, warehouse, steps)
+    steps, refresh = LineageSteps(spark, warehouse), Refresh(spark, warehouse)
     try:
-        return _sales_job(spark, orders, customers, products, warehouse, names, steps)
+        written = _sales_job(spark, orders, customers, products, warehouse, names, steps, refresh)
+        refresh.publish("sales_job")
+        return written
     finally:
-        if owned:
-            steps.flush()
+        steps.flush()
 
 
-def _sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
-               warehouse: Warehouse, names: dict[str, str] | None, steps: LineageSteps) -> DataFrame:
+def _sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame, warehouse: Warehouse,
+               names: dict[str, str] | None, steps: LineageSteps, refresh: Refresh) -> DataFrame:
     names = {"order_lines": "order_lines", "customer_feed": "customer_feed", "product_feed": "product_feed",
              **(names or {})}
     inputs = {"order_lines": orders, "customer_feed": customers, "product_feed": products}
@@ -164,9 +195,7 @@ def _sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, pro
     missing = {n: missing_columns(df, EXPECTED_COLUMNS[n]) for n, df in inputs.items()}
     _gate(quality_report(orders, row_count(orders), {n: (df, EXPECTED_COLUMNS[n]) for n, df in inputs.items()},
                          ORDER_PROFILE_COLUMNS, ["order_id"]), report_path, missing)
-    target = warehouse.curated("enriched_sales")
-    parquet_sink(enrich_sales(orders, customers, products), target)
-    written = spark.read.parquet(target)
+    written = refresh.write(enrich_sales(orders, customers, products), "enriched_sales")
     save_report(sales_quality_report_frame(orders, customers, products, row_count(written)), report_path)
     steps.add(*[(names[n], "sales_transformation", "enriched_sales") for n in inputs])
     return written
@@ -174,18 +203,14 @@ def _sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, pro
 
 # --- daily refresh -----------------------------------------------------------------
 
-def build_marts(spark: SparkSession, enriched: DataFrame, warehouse: Warehouse,
-                steps: LineageSteps) -> dict[str, DataFrame]:
-    """Write the customer, product and category marts over enriched sales (replacing them)."""
+def build_marts(enriched: DataFrame, refresh: Refresh, steps: LineageSteps) -> dict[str, DataFrame]:
+    """Write the customer, product and category marts over enriched sales."""
     builders = {"customer_metrics": marts.customer_metrics, "product_metrics": marts.product_metrics,
                 "revenue_by_category": marts.revenue_by_category}
     written = {}
     for name, build in builders.items():
-        parquet_sink(build(enriched), warehouse.curated(name))
-        written[name] = spark.read.parquet(warehouse.curated(name))
+        written[name] = refresh.write(build(enriched), name)
         steps.add(("enriched_sales", f"{name}_transformation", name))
-    csv_sink(written["revenue_by_category"], warehouse.curated_csv("revenue_by_category"))
-    steps.add(("revenue_by_category", "csv_export_transformation", "revenue_by_category.csv"))
     return written
 
 
@@ -193,23 +218,28 @@ def curated_refresh(spark: SparkSession, feeds: dict[str, str], warehouse: Wareh
                     source_format: str = "csv", multi_line: bool = False) -> DataFrame:
     """Land three feeds, build enriched sales, then the three marts; stop at the first failure.
 
-    ``feeds`` maps ``order_lines``, ``customer_feed`` and ``product_feed`` to
-    their source paths; ``multi_line`` is for CSV text with line breaks.  Returns ``(dataset, row_count)`` of the four outputs,
-    counted from what was written.
+    The four datasets are published together at the end, so a failed refresh
+    leaves the previous ones in place.  ``feeds`` maps ``order_lines``,
+    ``customer_feed`` and ``product_feed`` to their source paths; ``multi_line``
+    is for CSV text with line breaks.  Returns ``(dataset, row_count)`` of the
+    four outputs, counted from what was written.
     """
-    steps = LineageSteps(spark, warehouse)
+    steps, refresh = LineageSteps(spark, warehouse), Refresh(spark, warehouse)
     try:
         raw = {}
         for feed in ["order_lines", "customer_feed", "product_feed"]:
             raw[feed] = ingest_feed(spark, feed, feeds[feed], warehouse.raw_root, source_format,
                                     multi_line=multi_line)
             steps.add((feeds[feed], "ingest_transformation", f"raw/{feed}"))
-        enriched = sales_job(spark, raw["order_lines"], raw["customer_feed"], raw["product_feed"], warehouse,
-                             {f: f"raw/{f}" for f in raw}, steps)
-        build_marts(spark, enriched, warehouse, steps)
+        enriched = _sales_job(spark, raw["order_lines"], raw["customer_feed"], raw["product_feed"], warehouse,
+                             {f: f"raw/{f}" for f in raw}, steps, refresh)
+        written = {"enriched_sales": enriched, **build_marts(enriched, refresh, steps)}
+        refresh.publish("curated_refresh")
+        csv_sink(written["revenue_by_category"], warehouse.curated_csv("revenue_by_category"))
+        steps.add(("revenue_by_category", "csv_export_transformation", "revenue_by_category.csv"))
     finally:
         steps.flush()
-    return monitor.dataset_status(spark, [(name, "curated", warehouse.curated(name)) for name in CURATED]) \
+    return monitor.dataset_status(spark, [(name, "curated", written[name]) for name in CURATED]) \
         .select("dataset", "row_count")
 
 
@@ -235,12 +265,12 @@ def _orders_clean_job(spark: SparkSession, orders: DataFrame, warehouse: Warehou
     missing = missing_columns(orders, FLAT_COLUMNS)
     _gate(quality_report(orders, row_count(orders), FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path,
           {source_name: missing})
-    target = warehouse.curated("orders_clean")
-    parquet_sink(with_total_price(orders), target)
-    clean = spark.read.parquet(target)
+    refresh = Refresh(spark, warehouse)
+    clean = refresh.write(with_total_price(orders), "orders_clean")
     save_report(quality_report(orders, row_count(clean), FLAT_COLUMNS, FLAT_COLUMNS, ["order_id"]), report_path)
-    parquet_sink(marts.revenue_by_category(clean), warehouse.curated("orders_clean_revenue_by_category"))
-    parquet_sink(marts.product_metrics(clean, name="product"), warehouse.curated("orders_clean_product_metrics"))
+    refresh.write(marts.revenue_by_category(clean), "orders_clean_revenue_by_category")
+    refresh.write(marts.product_metrics(clean, name="product"), "orders_clean_product_metrics")
+    refresh.publish("orders_clean_job")
     steps.add((source_name, "orders_clean_transformation", "orders_clean"),
               ("orders_clean", "revenue_by_category_transformation", "orders_clean_revenue_by_category"),
               ("orders_clean", "product_metrics_transformation", "orders_clean_product_metrics"))
@@ -280,11 +310,11 @@ def orders_clean_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
                             _warehouse(spark, "orders_clean_job"))
 
 
-def _status_rows(warehouse: Warehouse) -> list[tuple[str, str, str]]:
-    layout = warehouse.stream
-    return ([(name, "curated", warehouse.curated(name)) for name in CURATED]
+def _status_rows(spark: SparkSession, warehouse: Warehouse) -> list[tuple[str, str, DataFrame | str | None]]:
+    layout, version = warehouse.stream, warehouse.published.current(spark)
+    return ([(name, "curated", warehouse.published.read(spark, name, version)) for name in CURATED]
             + [("bronze", "stream", layout.bronze), ("silver", "stream", layout.silver),
-               ("gold", "stream", layout.gold)])
+               ("gold", "stream", read_gold(spark, layout))])
 
 
 def _refresh_and_stream(spark: SparkSession, tables_dir: str, warehouse: Warehouse,
@@ -309,7 +339,7 @@ def dataset_status_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Availability and size of the curated datasets and stream layers after a refresh and a stream run."""
     warehouse = _warehouse(spark, "dataset_status")
     _refresh_and_stream(spark, tables_dir, warehouse)
-    return monitor.dataset_status(spark, _status_rows(warehouse))
+    return monitor.dataset_status(spark, _status_rows(spark, warehouse))
 
 
 def run_overview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +347,7 @@ def run_overview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = _warehouse(spark, "run_overview")
     flat_job = lambda: flat_orders_job(spark, read_table(spark, tables_dir, "order_feed"), warehouse)
     _refresh_and_stream(spark, tables_dir, warehouse, [flat_job])
-    status = monitor.dataset_status(spark, _status_rows(warehouse))
+    status = monitor.dataset_status(spark, _status_rows(spark, warehouse))
     return monitor.run_overview(status, load_report(spark, warehouse.report("flat_orders_job")))
 
 

@@ -15,7 +15,7 @@ from shoplane.sources.tables import read_table, table_path
 from shoplane.sources.topic import message_file_source, topic_records
 from shoplane.streaming import checks
 from shoplane.streaming.medallion import (CUMULATIVE, PRICED_ORDER, StreamLayout, catch_up, drain,
-                                           read_layer, run_medallion, start_bronze, start_gold,
+                                           read_gold, read_layer, run_medallion, start_bronze, start_gold,
                                            start_medallion, start_quarantine, start_silver, stop_all)
 
 #: The order topic the shop's producer writes to.
@@ -69,7 +69,7 @@ def stream_gold_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final cumulative gold: running revenue per category over all silver rows."""
     layout = _bronze_and_silver(spark, tables_dir, "stream_gold")
     drain(start_gold(spark, layout, CUMULATIVE))
-    return read_layer(spark, layout.gold, None)
+    return read_gold(spark, layout)
 
 
 def stream_medallion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def stream_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
         catch_up(queries)
     finally:
         stop_all(queries)
-    return read_layer(spark, layout.gold, None)
+    return read_gold(spark, layout)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def gold_vs_batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming gold totals against a batch rollup of the final silver rows."""
     layout = _layout(spark, "gold_vs_batch")
     run_medallion(spark, _messages_stream(spark, tables_dir), layout, CUMULATIVE)
-    gold = read_layer(spark, layout.gold, None)
+    gold = read_gold(spark, layout)
     silver = read_layer(spark, layout.silver, PRICED_ORDER)
     return checks.gold_vs_batch(gold, silver)
 

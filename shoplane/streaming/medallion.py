@@ -6,7 +6,7 @@ bronze appends every decoded message, silver follows bronze's folder and
 appends complete rows, gold follows silver's folder and replaces a snapshot
 of revenue per category after every micro-batch.  Checkpoints make restarts
 exact: a file sink commits each batch once, and gold's running totals live in
-the state store, so a replayed batch rewrites the same snapshot.
+the state store, so a replayed batch gives the same snapshot.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from shoplane.functions.pricing import with_total_price
 from shoplane.operators.marts import revenue_by_category
 from shoplane.operators.quality import complete_rows
 from shoplane.schemas import COMPLETE_ORDER_COLUMNS, PRICED_ORDER
-from shoplane.sources.files import parquet_sink
+from shoplane.sources.snapshots import WHOLE, Snapshots
 
 #: Gold modes: revenue of the latest micro-batch only, or running totals.
 LATEST_BATCH = "latest_batch"
@@ -78,8 +78,9 @@ class StreamLayout:
         return self._at("silver")
 
     @property
-    def gold(self) -> str:
-        return self._at("gold")
+    def gold(self) -> Snapshots:
+        """Snapshots of revenue per category; a reader has time for eight more batches."""
+        return Snapshots(self._at("gold"), keep=8)
 
     @property
     def quarantine(self) -> str:
@@ -94,9 +95,9 @@ def _trigger(writer, trigger: dict | None):
 
 
 def read_layer(spark: SparkSession, path: str, schema=PRICED_ORDER) -> DataFrame | None:
-    """A layer's content as a batch table, or ``None`` when it holds no data yet."""
+    """The bronze or silver layer as a batch table, or ``None`` when it holds no data yet."""
     try:
-        df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(path)
         df.schema
         return df
     except AnalysisException:
@@ -136,6 +137,17 @@ def start_silver(spark: SparkSession, layout: StreamLayout, trigger: dict | None
     return append_stream(rows, layout.silver, layout.checkpoint("silver"), trigger)
 
 
+def replace_gold(rows: DataFrame, gold: Snapshots) -> None:
+    """Make ``rows`` the gold snapshot; readers see the old one or the new one whole."""
+    base = gold.current(rows.sparkSession)
+    gold.publish(rows.sparkSession, base, {"revenue": {WHOLE: [gold.write(rows, base, "revenue")]}})
+
+
+def read_gold(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
+    """The gold snapshot, or ``None`` before the first."""
+    return layout.gold.read(spark, "revenue")
+
+
 def start_gold(spark: SparkSession, layout: StreamLayout, mode: str = CUMULATIVE,
                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Replace the gold snapshot after each micro-batch of silver rows.
@@ -145,10 +157,9 @@ def start_gold(spark: SparkSession, layout: StreamLayout, mode: str = CUMULATIVE
     revenue of the newest micro-batch alone.  Each mode has its own checkpoint.
     """
     silver = follow_layer(spark, layout.silver, max_files_per_trigger)
-    gold_path = layout.gold
 
     def replace_snapshot(batch: DataFrame, batch_id: int) -> None:
-        parquet_sink(batch if mode == CUMULATIVE else gold_rows(batch), gold_path)
+        replace_gold(batch if mode == CUMULATIVE else gold_rows(batch), layout.gold)
 
     if mode == CUMULATIVE:
         writer = gold_rows(silver).writeStream.outputMode("complete")
@@ -233,9 +244,8 @@ def catch_up(queries: list[StreamingQuery]) -> None:
 def layer_counts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """``(layer, row_count)`` for bronze, silver and gold; an empty layer counts 0."""
     parts = []
-    for name, path, schema in [("bronze", layout.bronze, PRICED_ORDER), ("silver", layout.silver, PRICED_ORDER),
-                               ("gold", layout.gold, None)]:
-        df = read_layer(spark, path, schema)
+    for name, df in [("bronze", read_layer(spark, layout.bronze)), ("silver", read_layer(spark, layout.silver)),
+                     ("gold", read_gold(spark, layout))]:
         if df is None:
             parts.append(spark.createDataFrame([(name, 0)], "layer string, row_count bigint"))
         else:

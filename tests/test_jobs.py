@@ -63,12 +63,12 @@ def test_curated_refresh_twice(spark, odd, scratch_dir):
     first = dict(_rows(jobs.curated_refresh(spark, feeds, wh, "parquet")))
     second = dict(_rows(jobs.curated_refresh(spark, feeds, wh, "parquet")))
     assert first == second
-    assert_same_as_sql(spark.read.parquet(wh.curated("customer_metrics")), odd, sales.CUSTOMER_METRICS_SQL)
-    assert_same_as_sql(spark.read.parquet(wh.curated("product_metrics")), odd, sales.PRODUCT_METRICS_SQL)
+    assert_same_as_sql(wh.curated(spark, "customer_metrics"), odd, sales.CUSTOMER_METRICS_SQL)
+    assert_same_as_sql(wh.curated(spark, "product_metrics"), odd, sales.PRODUCT_METRICS_SQL)
     revenue_csv = spark.read.option("header", "true").schema("category string, total_revenue double").csv(
         wh.curated_csv("revenue_by_category"))
     assert_same_as_sql(revenue_csv, odd, sales.REVENUE_BY_CATEGORY_SQL)
-    assert first["enriched_sales"] == spark.read.parquet(wh.curated("enriched_sales")).count()
+    assert first["enriched_sales"] == wh.curated(spark, "enriched_sales").count()
 
 
 def test_orders_clean_job(spark, odd, scratch_dir):
@@ -76,9 +76,9 @@ def test_orders_clean_job(spark, odd, scratch_dir):
     orders = spark.read.parquet(os.path.join(odd, "order_feed.parquet"))
     clean = jobs.orders_clean_job(spark, orders, wh)
     assert_same_as_sql(clean, odd, sales.TOTAL_PRICE_SQL)
-    assert_same_as_sql(spark.read.parquet(wh.curated("orders_clean_revenue_by_category")), odd,
+    assert_same_as_sql(wh.curated(spark, "orders_clean_revenue_by_category"), odd,
                        sales.REVENUE_BY_CATEGORY_FLAT_SQL)
-    assert_same_as_sql(spark.read.parquet(wh.curated("orders_clean_product_metrics")), odd,
+    assert_same_as_sql(wh.curated(spark, "orders_clean_product_metrics"), odd,
                        sales.PRODUCT_METRICS_FLAT_SQL)
 
 

@@ -16,7 +16,7 @@ from shoplane.functions.codec import decode_order_messages, encode_order_message
 from shoplane.plans import stream as plans
 from shoplane.sources.topic import message_file_source
 from shoplane.streaming import checks
-from shoplane.streaming.medallion import (CUMULATIVE, LATEST_BATCH, StreamLayout, catch_up, drain, read_layer,
+from shoplane.streaming.medallion import (CUMULATIVE, LATEST_BATCH, StreamLayout, catch_up, drain, read_gold, read_layer,
                                           run_medallion, run_until_stopped,
                                           start_gold, start_medallion, stop_all)
 
@@ -211,7 +211,7 @@ def test_multi_batch_restart_matches_single_run(spark, odd, scratch_dir):
                           CUMULATIVE, max_files_per_trigger=1)
     ok, why = rows_match(_rows(read_layer(spark, layout.silver)), expected_silver(odd))
     assert ok, why
-    ok, why = rows_match(_rows(read_layer(spark, layout.gold, None)), expected_gold(expected_silver(odd)))
+    ok, why = rows_match(_rows(read_gold(spark, layout)), expected_gold(expected_silver(odd)))
     assert ok, why
     # Running again with nothing new changes nothing.
     counts = dict(_rows(run_medallion(spark, message_file_source(spark, incoming), layout, CUMULATIVE)))
@@ -227,7 +227,7 @@ def test_gold_modes(spark, scratch_dir):
         for rows in batches:
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(mode_layout.silver)
             drain(start_gold(spark, mode_layout, mode))
-        results[mode] = sorted(_rows(read_layer(spark, mode_layout.gold, None)))
+        results[mode] = sorted(_rows(read_gold(spark, mode_layout)))
     assert results[LATEST_BATCH] == [("A", 1.0)]
     assert results[CUMULATIVE] == [("A", 11.0), ("B", 5.0)]
 
@@ -307,7 +307,7 @@ def test_continuous_layers_follow_new_messages(spark, odd, scratch_dir):
         catch_up(queries)
     finally:
         stop_all(queries)
-    ok, why = rows_match(_rows(read_layer(spark, layout.gold, None)), expected_gold(expected_silver(odd)))
+    ok, why = rows_match(_rows(read_gold(spark, layout)), expected_gold(expected_silver(odd)))
     assert ok, why
 
 
