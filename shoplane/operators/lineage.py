@@ -72,24 +72,31 @@ def _recorded(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _write_new(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to ``folder`` unless there are none."""
+    rows = _freeze(rows)
+    if not rows.isEmpty():
+        rows.write.parquet(folder)
+
+
 def record_lineage(spark: SparkSession, log: DataFrame, store: str, set_aside: bool = True) -> DataFrame:
     """Merge the edges of ``log`` into the edge store at ``store``; return the store.
 
     Each recording writes the edges not yet stored to a folder of its own, and
     readers take the distinct edges of all folders.  So recording the same log
-    again changes nothing, and jobs that record at the same time lose no edge.
+    again changes nothing and adds no file, and jobs that record at the same time
+    lose no edge.
     Triples with a null name go to ``store/set_aside`` in the same way
     (``set_aside=False`` skips that write for logs known to be complete).
     """
     store = store.rstrip("/")
     recording = uuid.uuid4().hex
-    fresh = lineage_edges(log).join(read_edges(spark, store), on=EDGE_COLUMNS, how="left_anti")
-    fresh.write.parquet(f"{store}/edges/{recording}")
+    _write_new(lineage_edges(log).join(read_edges(spark, store), on=EDGE_COLUMNS, how="left_anti"), f"{store}/edges/{recording}")
     if set_aside:
         triples = incomplete_triples(log).select(*TRIPLE).distinct().alias("new")
         known = read_set_aside(spark, store).alias("known")
         same = reduce(Column.__and__, [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in TRIPLE])
-        triples.join(known, same, "left_anti").write.parquet(f"{store}/set_aside/{recording}")
+        _write_new(triples.join(known, same, "left_anti"), f"{store}/set_aside/{recording}")
     return read_edges(spark, store)
 
 
@@ -221,3 +228,28 @@ def levels(edges: DataFrame) -> DataFrame:
             break
         assigned, count = nxt, new_count
     return datasets.join(assigned, "dataset", "left").select("dataset", F.col("level").cast("int").alias("level"))
+
+
+def staleness(log: DataFrame) -> DataFrame:
+    """``(dataset, refreshed_at, newest_input_at, stale)`` for every dataset that ``log`` has as a target.
+
+    A dataset was refreshed when it was last recorded as a target.  It is stale if
+    anything it is derived from, directly or indirectly, was refreshed later.  The
+    latest time moves along the edges, one step for each transformation, until
+    nothing changes; so cycles end and no pairs of datasets are stored.  On a cycle a
+    dataset is derived from itself.
+    """
+    edges = lineage_edges(log)
+    inputs, outputs = _freeze(_inputs(edges)), _freeze(_outputs(edges))
+    refreshed = _freeze(complete_triples(log).groupBy(F.col("target").alias("dataset")).agg(F.max("recorded_at").alias("refreshed_at")))
+    found = refreshed.withColumn("newest_input_at", F.lit(None).cast("timestamp"))
+    moved = found
+    while not moved.isEmpty():
+        passed = (moved.select("dataset", F.greatest("refreshed_at", "newest_input_at").alias("at"))
+                  .join(inputs, "dataset").groupBy("transformation").agg(F.max("at").alias("at"))
+                  .join(outputs, "transformation").groupBy("dataset").agg(F.max("at").alias("at")))
+        later = F.col("at").isNotNull() & (F.col("newest_input_at").isNull() | (F.col("at") > F.col("newest_input_at")))
+        step = _freeze(found.join(passed, "dataset", "left").select(
+            "dataset", "refreshed_at", F.greatest("newest_input_at", "at").alias("newest_input_at"), later.alias("moved")))
+        found, moved = step.drop("moved"), step.where("moved").drop("moved")
+    return found.withColumn("stale", F.coalesce(F.col("newest_input_at") > F.col("refreshed_at"), F.lit(False)))

@@ -14,11 +14,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplane.functions.pricing import with_total_price
 from shoplane.operators import lineage, marts, monitor
+from shoplane.operators.alerts import quality_alerts
 from shoplane.operators.joins import enrich_sales
 from shoplane.operators.quality import missing_columns, quality_report, row_count
+from shoplane.operators.quarantine import judged_lines
 from shoplane.operators.synth import synthesize_orders
 from shoplane.plans.quality import sales_quality_report_frame
 from shoplane.schemas import CATEGORY_REVENUE, EXPECTED_COLUMNS, ORDER_FEED, ORDER_PROFILE_COLUMNS
@@ -277,6 +280,38 @@ def _orders_clean_job(spark: SparkSession, orders: DataFrame, warehouse: Warehou
     return clean
 
 
+# --- monitoring and quarantine ---------------------------------------------------------
+
+def quality_alerts_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                       warehouse: Warehouse) -> DataFrame:
+    """Publish the daily alerts on the order feed for the dashboard, replacing earlier ones."""
+    refresh = Refresh(spark, warehouse)
+    written = refresh.write(quality_alerts(orders, customers, products), "quality_alerts")
+    refresh.publish("quality_alerts_job")
+    return written
+
+
+def sales_quarantine_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                         warehouse: Warehouse) -> DataFrame:
+    """Publish trustworthy order lines and set the others aside with their reasons.
+
+    ``trusted_sales`` and ``sales_quarantine`` are replaced together, once their rows
+    add up to the input's.  Returns both.
+    """
+    store = warehouse.published
+    base = store.current(spark)
+    judged = judged_lines(orders, customers, products)
+    folder = store.write(judged.withColumn("part", F.when(F.size("reasons") > 0, "rejected").otherwise("trusted")), base, "judged_sales", "part")
+    written = spark.read.schema(f"{judged.schema.simpleString()[7:-1].replace(':', ' ')}, part string").parquet(f"{store.root}/{folder}")
+    counts = {row.part: row["count"] for row in written.groupBy("part").count().collect()}
+    expected = orders.count()
+    if sum(counts.values()) != expected:
+        raise ValueError(f"{expected} order lines, but {counts} were written")
+    path = lambda part: {WHOLE: [f"{folder}/part={part}"]} if part in counts else {}
+    store.publish(spark, base, {"trusted_sales": path("trusted"), "sales_quarantine": path("rejected")}, "sales_quarantine_job")
+    return written.drop("part")
+
+
 # --- queries over the shop's tables ------------------------------------------------------
 
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
@@ -351,6 +386,20 @@ def run_overview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.run_overview(status, load_report(spark, warehouse.report("flat_orders_job")))
 
 
+def _feeds(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, f) for f in ("order_lines", "customer_feed", "product_feed")]
+
+
+def quality_alerts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the order feed departs from the four weeks before."""
+    return quality_alerts_job(spark, *_feeds(spark, tables_dir), _warehouse(spark, "quality_alerts"))
+
+
+def sales_quarantine_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with its price, or the reasons why it isn't published."""
+    return sales_quarantine_job(spark, *_feeds(spark, tables_dir), _warehouse(spark, "sales_quarantine_job"))
+
+
 def synthesize_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """3,000 synthetic keyed orders drawn from the customer and product feeds (seed 42)."""
     return synthesize_orders(spark, read_table(spark, tables_dir, "customer_feed"),
@@ -396,3 +445,41 @@ SELECT TRUE AS batch_ok, (SELECT COUNT(*) FROM order_feed) AS records_processed,
          AS duplicate_count,
        TRUE AS streaming_active
 """
+
+QUALITY_ALERTS_SQL = """
+WITH known AS (
+  SELECT order_date, order_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR quantity IS NULL AS incomplete,
+         (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customer_feed))
+         OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product_feed)) AS is_unknown
+  FROM order_lines WHERE order_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(MIN(order_date), MAX(order_date), INTERVAL 1 DAY)) AS DATE) AS day FROM known),
+totals AS (
+  SELECT day, COUNT(order_date) AS lines, COUNT(*) FILTER (WHERE incomplete) AS incomplete, COUNT(*) FILTER (WHERE is_unknown) AS is_unknown
+  FROM days LEFT JOIN known ON order_date = day GROUP BY day),
+metrics AS (
+  SELECT day, 'lines' AS metric, lines AS value FROM totals
+  UNION ALL SELECT day, 'incomplete', incomplete FROM totals UNION ALL SELECT day, 'unknown', is_unknown FROM totals),
+before AS (
+  SELECT *, COUNT(*) OVER w AS n, AVG(value) OVER w AS mean, STDDEV_POP(value) OVER w AS spread FROM metrics
+  WINDOW w AS (PARTITION BY metric ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT day, metric, value, CASE WHEN n = 28 THEN mean END AS usual, n = 28 AND ABS(value - mean) > 3 * spread AS alert FROM before
+"""
+
+SALES_QUARANTINE_JOB_SQL = """
+WITH prices AS (
+  SELECT product_id, MIN(price) FILTER (WHERE NOT isnan(price)) AS low, MAX(price) FILTER (WHERE NOT isnan(price)) AS high
+  FROM product_feed GROUP BY product_id),
+numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id, customer_id, product_id, quantity, order_date) AS copy FROM order_lines)
+SELECT o.order_id, o.customer_id, o.product_id, o.quantity, o.order_date,
+       CASE WHEN p.low = p.high THEN p.low * o.quantity END AS total_price,
+       list_filter([
+         CASE WHEN o.order_id IS NULL OR o.customer_id IS NULL OR o.product_id IS NULL OR o.quantity IS NULL OR o.order_date IS NULL
+              THEN 'missing_value' END,
+         CASE WHEN p.product_id IS NOT NULL AND p.low IS NULL THEN 'no_price' END,
+         CASE WHEN p.low < p.high THEN 'price_conflict' END,
+         CASE WHEN o.copy > 1 THEN 'repeated_row' END,
+         CASE WHEN o.customer_id NOT IN (SELECT customer_id FROM customer_feed) THEN 'unknown_customer' END,
+         CASE WHEN o.product_id IS NOT NULL AND p.product_id IS NULL THEN 'unknown_product' END], lambda x: x IS NOT NULL) AS reasons
+FROM numbered o LEFT JOIN prices p ON o.product_id = p.product_id
+"""

@@ -118,3 +118,25 @@ SELECT dataset, CAST(MIN(hops) AS INTEGER) AS hops FROM walk GROUP BY 1
 def lineage_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh order: each dataset's level in the lineage graph (null on cycles)."""
     return ops.levels(_edges(spark, tables_dir))
+
+
+def stale_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets that were refreshed before something they are derived from."""
+    return ops.staleness(read_table(spark, tables_dir, "lineage_log"))
+
+
+STALE_DATASETS_SQL = f"""
+WITH RECURSIVE {_LINKS_CTE},
+reach(dataset, upstream) AS (
+  SELECT b, a FROM links
+  UNION
+  SELECT r.dataset, l.a FROM reach r JOIN links l ON l.b = r.upstream),
+refreshed AS (
+  SELECT target AS dataset, MAX(recorded_at) AS refreshed_at FROM lineage_log
+  WHERE source IS NOT NULL AND transformation IS NOT NULL AND target IS NOT NULL GROUP BY target),
+newest AS (
+  SELECT reach.dataset, MAX(u.refreshed_at) AS newest_input_at
+  FROM reach JOIN refreshed u ON u.dataset = reach.upstream GROUP BY reach.dataset)
+SELECT dataset, refreshed_at, newest_input_at, COALESCE(newest_input_at > refreshed_at, FALSE) AS stale
+FROM refreshed LEFT JOIN newest USING (dataset)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.functions.pricing import with_total_price
-from shoplane.operators import joins, marts, rollups
+from shoplane.operators import baskets, joins, marts, rollups
 from shoplane.sources.tables import read_table
 
 #: The enriched sales fact, as a SQL common table expression.
@@ -228,3 +228,21 @@ SELECT customer_id, COUNT(DISTINCT order_date) AS order_days, MIN(order_date) AS
 FROM order_lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 GROUP BY customer_id HAVING COUNT(DISTINCT order_date) >= 2
 """
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance."""
+    return baskets.bought_together(read_table(spark, tables_dir, "order_lines"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+orders AS (SELECT COUNT(DISTINCT order_id) AS n FROM baskets),
+products AS (SELECT product_id, COUNT(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together,
+       CAST(orders_together AS DOUBLE) * orders.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN products a ON a.product_id = product_a JOIN products b ON b.product_id = product_b, orders
+"""

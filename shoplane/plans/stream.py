@@ -17,6 +17,7 @@ from shoplane.streaming import checks
 from shoplane.streaming.medallion import (CUMULATIVE, PRICED_ORDER, StreamLayout, catch_up, drain,
                                            read_gold, read_layer, run_medallion, start_bronze, start_gold,
                                            start_medallion, start_quarantine, start_silver, stop_all)
+from shoplane.streaming.hourly import read_hourly_revenue, start_hourly_revenue
 
 #: The order topic the shop's producer writes to.
 ORDER_TOPIC = "shop.orders.v1"
@@ -129,6 +130,11 @@ def stream_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.stream_quality_report(read_layer(spark, layout.bronze), read_layer(spark, layout.silver))
 
 
+def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per hour and category after the last message, messages sent again counted once."""
+    layout = _layout(spark, "stream_hourly_revenue")
+    drain(start_hourly_revenue(_messages_stream(spark, tables_dir), layout))
+    return read_hourly_revenue(spark, layout)
 
 
 def stream_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,11 @@ class StreamLayout:
         """Snapshots of revenue per category; a reader has time for eight more batches."""
         return Snapshots(self._at("gold"), keep=8)
 
+    @property
+    def hourly(self) -> Snapshots:
+        """Snapshots of revenue per hour and category."""
+        return Snapshots(self._at("hourly"), keep=8)
+
     @property
     def quarantine(self) -> str:
         return self._at("quarantine")
