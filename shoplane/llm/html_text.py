@@ -28,19 +28,32 @@ small span strike strong sub sup time tt u var wbr""".split())
 IGNORED = frozenset("""head title script style noscript template iframe object svg math canvas audio video nav footer
 aside button select option textarea input dialog menu""".split())
 
-#: Words in a class, id or role of elements that are often something beside the text.
+#: Words in a class, id or role of elements that stand beside the text, however dense theirs is.
 ASIDE_WORDS = frozenset("""nav navbar navigation menu breadcrumb breadcrumbs sidebar footer ad ads advert adverts
-advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal overlay
-newsletter subscribe subscription share sharing social related recommended comment comments commentlist disqus replies
-respond widget pagination pager login signup search toolbar copyright alert complementary contentinfo dialog""".split())
+advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal
+newsletter subscribe subscription related recommended comment comments commentlist disqus replies respond pagination
+pager login signup copyright complementary contentinfo dialog""".split())
+
+#: Words of elements that stand beside the text if theirs is sparse.
+DOUBTFUL_WORDS = frozenset("overlay share sharing social widget search toolbar alert".split())
 HEADER_WORDS = frozenset("header masthead topbar".split())
 
+#: A class with one of these tells a state of the page, as in ``has-sidebar``.
+STATE_WORDS = frozenset("no not has have with without is enabled disabled open closed".split())
+
+#: What else the id of an element beside the text is made of; ids made from titles have other words.
+PLACE_WORDS = frozenset("""site page post article top bottom left right main primary secondary box block bar container
+wrapper wrap section area list links buttons form thread content the""".split())
+
 #: Elements that a following one of the same group ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}}
 
 _ARTICLE = frozenset(("article", "main"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
+#: Text and density that a neighbour of the densest part has at least, relative to that, if it is a part as well.
+_PART = 0.25
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -50,25 +63,32 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ignored, self.in_article = ["body"], [-1], [False], [False]
-        self.doubtful: list[int] = []  # forms and elements named like something beside the text
+        self.doubtful: dict[int, bool] = {}  # elements that may stand beside the text: whether dense text does too
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._open, self._block = [0], 0
         self._open_tags: Counter[str] = Counter()
 
+    def _named(self, attrs: dict[str, str | None], known: frozenset[str]) -> bool:
+        """Whether an element's class, role or id says one of the ``known`` words of it."""
+        words = lambda name: set(re.findall("[a-z]+", name.lower()))
+        names = [words(name) for key in ("class", "role") for name in (attrs.get(key) or "").split()]
+        title = words(attrs.get("id") or "")
+        every = ASIDE_WORDS | DOUBTFUL_WORDS | HEADER_WORDS | PLACE_WORDS
+        return any(name & known and not name & STATE_WORDS for name in names) or bool(title & known) and title <= every
+
     def _aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         in_article = self.in_article[self._open[-1]]
         if tag in IGNORED or tag == "header" and not in_article:
             return True
-        if tag in _ARTICLE or tag in ("html", "body"):
-            return False
         given = dict(attrs)
         if "hidden" in given or given.get("aria-hidden") == "true" or _HIDDEN.search(given.get("style") or ""):
             return True
-        # In articles, headings and sections have ids made from their titles.
-        names = ("class", "role") if in_article and tag == "section" else ("class", "id", "role")
-        words = set(re.findall("[a-z]+", " ".join(given.get(k) or "" for k in names).lower()))
-        if tag == "form" or tag not in _HEADINGS and (words & ASIDE_WORDS or words & HEADER_WORDS and not in_article):
-            self.doubtful.append(len(self.tags))
+        if tag in _HEADINGS or tag == "main":
+            return False
+        if tag == "form" or self._named(given, ASIDE_WORDS):
+            self.doubtful[len(self.tags)] = True
+        elif self._named(given, DOUBTFUL_WORDS if in_article else DOUBTFUL_WORDS | HEADER_WORDS):
+            self.doubtful[len(self.tags)] = False
         return False
 
     def _close(self, depth: int) -> None:
@@ -96,7 +116,7 @@ class _Tree(HTMLParser):
         self.ignored.append(self.ignored[parent] or self._aside(tag, attrs))
         self.tags.append(tag)
         self.parents.append(parent)
-        self.in_article.append(self.in_article[parent] or tag in _ARTICLE)
+        self.in_article.append(self.in_article[parent] or tag in _ARTICLE and len(self.tags) - 1 not in self.doubtful)
         if tag not in VOID:
             self._open_tags[tag] += 1
             self._open.append(len(self.tags) - 1)
@@ -116,16 +136,18 @@ class _Tree(HTMLParser):
 
 
 def _drop_asides(tree: _Tree) -> None:
-    """Ignore the doubtful elements whose text is sparse beside that of the rest of the page.
+    """Ignore what stands beside the text: elements that are named so, and sparse ones that may be.
 
-    One that holds the title or article and most of the text is the page's frame and
-    stays.  If the page has an article, doubtful elements outside it go.
+    One that holds most of its article, or the title and most of the page, is the
+    frame of the text and stays.
     """
     size = len(tree.tags)
     plain, tags, holds = [0] * size, [1] * size, [tag in _ARTICLE or tag == "h1" for tag in tree.tags]
-    linked = [False] * size
+    linked, frame = [False] * size, [0] * size
     for node in range(1, size):
-        linked[node] = linked[tree.parents[node]] or tree.tags[node] == "a"
+        parent = tree.parents[node]
+        linked[node] = linked[parent] or tree.tags[node] == "a"
+        frame[node] = frame[parent] if tree.in_article[parent] or not tree.in_article[node] else node
     for node, _, text in tree.texts:
         plain[node] += 0 if linked[node] else len("".join(text.split()))
     for node in range(size - 1, 0, -1):
@@ -134,14 +156,14 @@ def _drop_asides(tree: _Tree) -> None:
             plain[parent] += plain[node]
             tags[parent] += tags[node]
             holds[parent] |= holds[node]
-    has_article = any(tag in _ARTICLE and not gone for tag, gone in zip(tree.tags, tree.ignored))
     dropped = set()
-    for node in tree.doubtful:
-        rest = plain[0] - plain[node]
-        density, around = plain[node] / max(tags[node] - 1, 1), rest / max(tags[0] - tags[node], 1)
-        frame = plain[node] > rest and (holds[node] or not rest)
-        dense = density >= (20 if tree.in_article[node] else 50) and (tree.in_article[node] or not has_article)
-        if not (frame or dense) or 4 * density < around:
+    for node, surely in tree.doubtful.items():
+        whole, in_article = plain[frame[node]], bool(frame[node])
+        density, around = plain[node] / max(tags[node] - 1, 1), (plain[0] - plain[node]) / max(tags[0] - tags[node], 1)
+        dense = density >= (20 if in_article else 50) and 4 * density >= around
+        if 2 * plain[node] > whole and (in_article and dense or holds[node] or plain[node] == whole):
+            continue
+        if surely or not dense:
             dropped.add(node)
     if dropped:
         for node in range(1, size):
@@ -208,6 +230,14 @@ def _content(tree: _Tree) -> tuple[int, set[int]]:
         if tree.tags[node] in _ARTICLE:
             best = node
         node = tree.parents[node]
+    # Without an article around them, the parts of a text lie side by side.
+    children: dict[int, list[int]] = {}
+    for node, parent in enumerate(tree.parents):
+        if not tree.ignored[node]:
+            children.setdefault(parent, []).append(node)
+    part = lambda n: chars[n] >= _PART * chars[best] and sums[n] >= _PART * sums[best] and 2 * linked[n] < chars[n]
+    while best and not tree.in_article[best] and any(n != best and part(n) for n in children[tree.parents[best]]):
+        best = tree.parents[best]
     if tree.tags[best] not in _ARTICLE and best:
         above = tree.parents[best]
         if any(p == above and tree.tags[n] in _HEADINGS and not tree.ignored[n] for n, p in enumerate(tree.parents)):

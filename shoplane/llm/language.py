@@ -102,7 +102,7 @@ class LanguageModel:
         rejected.
         """
         means, n = self._mean_scores(text or "")
-        if not n:
+        if not n or not any(c.isalpha() for c in text):  # fractions and the like are word characters too
             return UNKNOWN, 0.0, False
         best = int(means.argmax())
         least = self.least[min(n.bit_length(), len(self.least)) - 1] * self.typical[best]

@@ -28,7 +28,16 @@ LONG = "A sentence that is long enough to stand as a paragraph of its own in any
     ("<main><form>Sign in</form><script>x='<p>'</script><style>p{}</style><p>Text</main>", "Text"),
     (f"<article><h1>Head</h1><p>{LONG}</p><section id=related-work><h2 id=social-impact>Impact</h2><p>Others.</p></section>"
      f"<div class=notice><p>{LONG}</p></div><div class=share>Share this</div></article><div class=ad>{LONG}</div>",
-     f"Head\n{LONG}\nImpact\nOthers.\n{LONG}"),
+     f"Head\n{LONG}\nImpact\nOthers."),
+    (f"<article><h1>Head</h1><p>{LONG}</p><p>{LONG}</p>" + "".join(
+        f"<div class='{name}'><p>{LONG}</p></div>" for name in ("comments", "advert-top", "cookie notice", "related", "post-newsletter"))
+     + f"<form><p>{LONG}</p></form><article class=comment><p>{LONG}</p></article><p>End.</p></article>", f"Head\n{LONG}\n{LONG}\nEnd."),
+    (f"<article><div class='post related-enabled'><p>{LONG}</p></div><form><p>{LONG}</p><p>{LONG}</p></form></article>",
+     f"{LONG}\n{LONG}\n{LONG}"),
+    ("".join(f"<div><h2>{part}</h2><p>{LONG}</p><p>{LONG}</p></div>" for part in "AB") + f"<div id=comments><p>{LONG}</p><p>{LONG}</p></div>",
+     f"A\n{LONG}\n{LONG}\nB\n{LONG}\n{LONG}"),
+    (f"<div class=has-sidebar><h1>Head</h1><p>{LONG}</p><section id=related-work><h2 id=comments>More</h2><p>{LONG}</p></section></div>",
+     f"Head\n{LONG}\nMore\n{LONG}"),
     ("<body><form id=aspnetForm><div class=menu>Menu</div><div><h1>Head</h1><p>One part.<p>Two parts.</div></form></body>",
      "Head\nOne part.\nTwo parts."),
     ("<form><p>Short.</p></form>", "Short."),
@@ -42,6 +51,14 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_pages_of_a_table(spark):
+    rows = [(1, "u", "<p>Grüße &#x1F600;"), (1, "u", "<p>Grüße &#x1F600;"), (None, None, None), (3, "v", "")]
+    pages = spark.createDataFrame([(*r, "x", 5) for r in rows], "page_id long, url string, html string, text string, n_chars int")
+    found = sorted(map(tuple, html_text.page_texts(pages).collect()), key=repr)
+    assert found == [(1, "u", "Grüße \U0001F600", 7)] * 2 + [(3, "v", "", 0), (None, None, "", 0)]
+    assert html_text.page_texts(pages.where("false")).count() == 0
+
+
 def test_deep_and_long_pages():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
     assert len(html_text.main_text("<article><p>" + "word " * 200_000)) == 999_999

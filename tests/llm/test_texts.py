@@ -88,7 +88,7 @@ def test_texts_without_letters_have_no_language(spark):
     labelled = spark.createDataFrame([("der hund und die katze", "de"), ("the dog and the cat", "en"), (None, "en"), ("12", "de"),
                                       ("words", None)] * 30, "text string, lang string")
     model = language.train_language_model(labelled)
-    docs = frame(spark, [(0, None), (1, ""), (2, "12 !?"), (3, "the cat"), (4, "und der " * 20_000)])
+    docs = frame(spark, [(0, None), (1, ""), (2, "12 !? ½ m² Ⅳ".replace("m", "")), (3, "the cat"), (4, "und der " * 20_000)])
     found = [r.p for r in docs.orderBy("doc_id").select(language.predicted(model, docs.text).alias("p")).collect()]
     assert [p.lang for p in found] == ["und", "und", "und", "en", "de"]
     assert [p.accepted for p in found] == [False, False, False, True, True]
