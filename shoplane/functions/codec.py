@@ -66,8 +66,9 @@ def decode_orders(value: str | Column = "value", schema: StructType = ORDER_FEED
     """Decode a payload into a struct of typed order fields, or null for a bad payload.
 
     A null, empty or malformed payload, or one that is not a single JSON object,
-    gives a null struct, so every field reads as null; so does an object that
-    repeats a key, unless ``spark.sql.variant.allowDuplicateKeys`` is set.  A
+    gives a null struct, so every field reads as null.  Of repeated keys the last
+    counts with the recommended settings; without
+    ``spark.sql.variant.allowDuplicateKeys`` such an object is malformed.  A
     wrong-typed, fractional or out-of-range field is null on its own while the
     other fields survive.
     """

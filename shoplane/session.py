@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 #: joins at run time: it broadcasts a side only after measuring its shuffle
 #: output, splits skewed join partitions and coalesces small ones.  The static
 #: broadcast threshold is off, so no side is broadcast on a file-size guess.
+#: JSON messages may repeat a key, as most parsers allow; the last value counts.
 #: Checkpoint files go once the program no longer holds the DataFrame they back.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

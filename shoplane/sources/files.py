@@ -68,13 +68,15 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the CSV folder at ``path`` with ``df``, with a header line.
 
     Values are written exactly: Spark's writer would otherwise trim spaces
-    around text, so padding is kept explicitly; nulls are empty fields.
+    around text, so padding is kept explicitly; nulls are empty fields.  Readers
+    skip empty lines, so a table of one column has :data:`NULL_MARKER` in quotes there.
 
     ``single_file`` writes one part file (a download); it funnels the final
     write through one task, so keep it for results a person will open.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", "true")
+    nulls = {"nullValue": NULL_MARKER, "quoteAll": "true"} if len(df.columns) == 1 else {}
+    (out.write.mode("overwrite").options(header="true", **nulls)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 

@@ -64,6 +64,14 @@ def test_report_round_trip(spark, scratch_dir):
     assert got[0].duplicate_count == 1
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_one_column_keeps_missing_values(spark, scratch_dir, multi_line):
+    df = spark.createDataFrame([("a",), (None,), ("",), (" ",), ('"b"',), (None,)], "t string")
+    csv_sink(df, scratch_dir)
+    back = [r.t for r in csv_scan(spark, scratch_dir, df.schema, multi_line).collect()]
+    assert sorted(back, key=repr) == sorted([r.t for r in df.collect()], key=repr)
+
+
 def test_multi_line_text(spark, scratch_dir):
     rows = [(1, "two\nlines", "c", 1.0), (2, "one", "c", 2.0)]
     df = spark.createDataFrame(rows, "product_id bigint, product_name string, category string, price double")

@@ -283,6 +283,8 @@ def test_stream_quality_report(spark, odd):
     ("{'order_id':1}", (None, None, None)),
     ('[{"order_id":1}]', (None, None, None)),
     ('{"order_id":1,"product":123,"price":2}', (1, None, 2.0)),
+    ('{"order_id":1,"a":{"b":1,"b":2}}', (1, None, None)),
+    ('{"order_id":1,"product":"a","order_id":2}', (2, "a", None)),
     ('{"order_id":1.5,"product":true,"price":"2"}', (None, None, None)),
     (' {"order_id":3,"product":{"a":1},"price":1e3}\n', (3, None, 1000.0)),
     ('{"order_id":4,"product":"' + "\\n" * 50_000 + '","price":0.5}', (4, "\n" * 50_000, 0.5)),
