@@ -1,14 +1,16 @@
 """Licence statements in documents, found by ordered signature rules.
 
 A rule is a regular expression over a text's words, a keyword that must begin a
-word for the expression to be tried, a label and a priority.  Rules are combined
-from licence names and identifiers and the ways in which texts refer to a licence.  Where detections
-overlap, one that lies within another of the same or a higher priority is
-dropped.
+word for the expression to be tried, a label and a priority.  Some rules are
+sentences of the licences themselves; the others are combined from licence names and
+identifiers and the ways in which texts refer to a licence.  Where detections
+overlap, one that lies within another of the same or a higher priority is dropped.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ BASE_PHRASES = [("cc by", "cc-by"), ("general public license", "gpl"), ("all rig
 
 #: Licence names over lower-case words: label, keyword that begins a word of every match, expression.
 NAMES = [
-    ("bsl-1.0", "boost", "(?:the )?boost(?: software)?(?: license)?(?: version)?(?: 1 0)?"),
+    ("bsl-1.0", "boost", "(?:the )?boost (?:software license|software|license)(?: version)?(?: 1 0)?"),
     ("cc-by-3.0", "commons", "creative commons attribution 3 0"),
     ("cc-by-4.0", "commons", "creative commons attribution 4 0"),
     ("ecl-2.0", "educational", "(?:the )?educational community(?: license)?(?: version)? 2 0"),
@@ -96,6 +98,41 @@ IDENTIFIERS = [
     ("zlib", "zlib", "(?:the )?zlib(?: libpng)?"),
 ]
 
+#: Sentences of licence texts and of the notices that go with them: label, keyword, expression.
+SIGNATURES = [
+    ("agpl", "affero", "under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("apache-2.0", "compliance", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "perpetual", "perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache-2.0", "unless", "unless required by applicable law or agreed to in writing software distributed under the license is "
+                             "distributed on an as is basis"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", "nor the names of its contributors may be used to endorse or promote products derived from"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
+    ("bsl-1.0", "organization", "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+                                "software and accompanying documentation"),
+    ("cc0-1.0", "waived", "has waived all copyright and related or neighboring rights"),
+    ("epl", "accompanying", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("gpl", "redistribute", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                            "general public license"),
+    ("gpl-2.0", "version", "general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-3.0", "version", "general public license as published by the free software foundation either version 3 of the license"),
+    ("isc", "fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "redistribute", "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+                             "(?:lesser|library) general public license"),
+    ("mit", "charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                      "documentation files"),
+    ("mpl-2.0", "source", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ofl-1.1", "font", "this font software is licensed under the sil open font license"),
+    ("postgresql", "agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("proprietary", "unauthorized", "unauthorized copying of this (?:file|software) via any medium is strictly prohibited"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "want", "do what the fuck you want to public license"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+]
+
+#: Names that also stand for people and things other than a licence, by keyword.
+AMBIGUOUS = frozenset("apache artistic bsd expat isc mit postgresql zlib".split())
+
 #: Ways to refer to a licence: text that must occur, expression around the name, priority, confidence.
 FORMS = [
     ("spdx", "spdx license identifier {}(?: only| or later)?", 5, 1.0),
@@ -112,7 +149,13 @@ FORMS = [
 
 #: Every phrase and form holds one of these, so other texts need no rule at all.  They are looked for in
 #: the text as it stands, so none may hold a space.
-_GATES = ["licen", "reserved", "cc", "under", "subject", "governed", "covered", "terms"]
+_GATES = ["licen", "reserved", "cc", "under", "subject", "governed", "covered", "terms", "permission", "redistribution", "purpose",
+          "waived", "contributors", "advertising", "unauthorized", "unencumbered", "misrepresented"]
+
+_SIGNATURE_PRIORITY, _SIGNATURE_CONFIDENCE = 6, 1.0
+
+#: Beginnings of forms that don't speak of licences by themselves.
+_LOOSE = ("subject to", "governed by", "covered by", "terms of")
 
 _BASE_PRIORITY, _BASE_CONFIDENCE = 0, 0.6
 
@@ -120,22 +163,28 @@ _START, _END = "\x01", "\x02"
 
 
 def rules() -> list[tuple[str, str, str, str, int, float]]:
-    """``(label, keyword, context, expression, priority, confidence)`` for every name in every form it is used in."""
-    return [(label, keyword, context, form.format(f"(?:{name})"), priority, confidence)
-            for context, form, priority, confidence in FORMS
-            for label, keyword, name in (IDENTIFIERS if context == "spdx" else NAMES + IDENTIFIERS)]
+    """``(label, keyword, context, expression, priority, confidence)``: signatures, and names in every form they are used in.
+
+    After words such as "covered by", ambiguous names need the word licence.
+    """
+    needed = lambda form, keyword: form.removesuffix("?") if keyword in AMBIGUOUS and form.startswith(_LOOSE) else form
+    return [(label, keyword, " ", text, _SIGNATURE_PRIORITY, _SIGNATURE_CONFIDENCE) for label, keyword, text in SIGNATURES] + [
+        (label, keyword, context, needed(form, keyword).format(f"(?:{name})"), priority, confidence)
+        for context, form, priority, confidence in FORMS
+        for label, keyword, name in (IDENTIFIERS if context == "spdx" else NAMES + IDENTIFIERS)]
 
 
 def _rule_table() -> Column:
-    """The rules of each keyword, so that a text is searched once for each keyword."""
+    """The rules of each keyword, so that a text is searched once for each keyword; one constant for the planner."""
     base = [(label, phrase.split()[0], " ", phrase, _BASE_PRIORITY, _BASE_CONFIDENCE, True)
             for phrase, label in BASE_PHRASES]
-    names = ["label", "keyword", "context", "expression", "priority", "confidence", "base"]
-    groups: dict[str, list[Column]] = {}
-    for rule in [*base, *[(*r, False) for r in rules()]]:
-        groups.setdefault(rule[1], []).append(F.struct(*[F.lit(v).alias(n) for v, n in zip(rule, names) if n != "keyword"]))
-    return F.array(*[F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*group).alias("rules"))
-                     for keyword, group in groups.items()])
+    groups: dict[str, list[dict]] = {}
+    for label, keyword, context, expression, priority, confidence, is_base in [*base, *[(*r, False) for r in rules()]]:
+        groups.setdefault(keyword, []).append({"label": label, "context": context, "expression": expression, "priority": priority,
+                                               "confidence": confidence, "base": is_base})
+    table = [{"keyword": f" {keyword}", "rules": group} for keyword, group in groups.items()]
+    return F.from_json(F.lit(json.dumps(table)), "array<struct<keyword: string, rules: array<struct<label: string, context: string, "
+                                                 "expression: string, priority: int, confidence: double, base: boolean>>>>")
 
 
 def _positions(marked: Column, mark: str) -> Column:

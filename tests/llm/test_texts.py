@@ -70,7 +70,8 @@ def test_licenses_by_identifier_and_abbreviation(spark):
              "Licensed under the GPLv3.": "gpl-3.0", "released under GPL3": "gpl-3.0", "under the terms of the GNU LGPL v2.1": "lgpl-2.1",
              "the AGPL license": "agpl", "Licensed under the MPL": "mpl", "the Expat license": "mit",
              "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
-             "governed\nby the MIT": "mit", "subject  to the MIT": "mit", "covered\tby MIT": "mit", "terms\nof the MIT": "mit"}
+             "governed\nby the MIT license": "mit", "subject  to the MIT licence": "mit", "covered\tby MIT\nlicense": "mit",
+             "terms\nof the MIT license": "mit", "License: MIT": "mit", "the Boost Software License": "bsl-1.0"}
     found = licenses.license_statements(frame(spark, enumerate(texts))).collect()
     assert {r.doc_id: {d.label for d in r.detections} for r in found} == {i: {x} for i, x in enumerate(texts.values())}
     for _, keyword, _, expression, *_ in licenses.rules():
@@ -78,6 +79,33 @@ def test_licenses_by_identifier_and_abbreviation(spark):
         assert re.search(rf"(?<![a-z0-9]){keyword}", expression)
 
 
+def test_licences_by_their_texts(spark):
+    texts = {"Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+             "files (the \"Software\")": {"mit"},
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": {"bsd"},
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+             "published by the Free Software Foundation, either version 3 of the License": {"gpl", "gpl-3.0"},
+             "This is free and unencumbered software released into the public domain.": {"unlicense"},
+             "The story was covered by MIT Technology Review.": set(), "He has a license boost in his car": set(),
+             "covered by the original BSD team": set(), "subject to Apache 2 helicopters": set()}
+    found = licenses.license_statements(frame(spark, enumerate(texts))).collect()
+    assert {r.doc_id: {d.label for d in r.detections} for r in found} == dict(enumerate(texts.values()))
+    assert licenses.license_statements(frame(spark, [])).count() == 0
+
+
+def test_base_phrases_of_whole_documents(spark, sf01):
+    phrases = [(phrase.split(), label) for phrase, label in licenses.BASE_PHRASES]
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "text").collect()}
+    for r in queries.document_licenses(spark, sf01).collect():
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), docs[r.doc_id])
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(i, label) for phrase, label in phrases for i in range(len(words)) if words[i:i + len(phrase)] == phrase]
+        starts, labels = [i for i, _ in places], sorted({label for _, label in places})
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert set(labels) <= set(r.labels.split(",")) and 0 <= r.score <= 1
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "lang")
     rows = queries.document_languages(spark, sf01).join(docs, "doc_id").where("held_out and lang is not null").collect()
