@@ -18,7 +18,8 @@ def _minimum_star(edges: DataFrame, larger_only: bool) -> DataFrame:
         around = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
         around = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    centre = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Stored, so that Spark can split the links of a node that has very many.
+    centre = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     moved = around.join(centre, "u")
     if larger_only:
         moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))

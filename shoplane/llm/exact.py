@@ -30,13 +30,14 @@ def normalised(text: Column) -> Column:
 def _split_groups(rows: DataFrame, partitions: int) -> DataFrame:
     """Groups of copies to sort in several runs, at most four for each partition.
 
-    Any group beyond these holds less than a quarter of a mean partition's rows,
-    so the table's size is bounded and no group left out is large.
+    These are the largest ones by rows or bytes, whichever needs more runs.  Any group
+    beyond them holds about a quarter of a mean partition at most, so the table's size
+    is bounded and no group left out is large.
     """
     groups = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
                                         F.max("size").alias("size"))
     runs = F.greatest(F.ceil(F.col("copies") * F.col("size") / RUN_BYTES), F.ceil(F.col("copies") / RUN_ROWS))
-    largest = groups.withColumn("runs", runs).where("copies > 1 and runs > 1").orderBy(F.desc("copies"), "digest")
+    largest = groups.withColumn("runs", runs).where("copies > 1 and runs > 1").orderBy(F.desc("runs"), F.desc("copies"), "digest")
     return largest.limit(4 * partitions).select(
         F.col("digest").alias("split_digest"), "copies", "first_id", "runs")
 

@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from shoplane.llm.batches import slices
 from shoplane.session import shared_dir
 
-#: Groups that the pieces of one length are numbered in.
-_NUMBERING_GROUPS = 256
-
 #: Words whose ids a task remembers before it starts afresh.
 _WORDS_KEPT = 600_000
 
@@ -185,9 +182,10 @@ def _numbered(cut: DataFrame) -> DataFrame:
     """``cut`` with ``number``: 0, 1, ... among the pieces of the same length.
 
     Pieces are numbered within groups, and groups start where the counts of
-    those before them end, so a frequent length is spread over many tasks.
+    those before them end, so a frequent length is spread over all tasks.
     """
-    grouped = cut.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_NUMBERING_GROUPS)))
+    groups = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = cut.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = grouped.groupBy("length", "part").agg(F.count("*").alias("n")).select(
         "length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))

@@ -197,8 +197,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     # Rows without an id still need a node of their own to link their fingerprint.
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fp")).checkpoint()
     roots = component_roots(links(distinct.select("fp", "node"), max_bits))
-    grouped = distinct.join(roots, "node", "left").select("fp", "first", F.coalesce("root", "node").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    grouped = distinct.join(roots, "node", "left").select("fp", "first", F.coalesce("root", "node").alias("root")).checkpoint()
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id")).checkpoint()  # else a large group isn't split
     classes = grouped.join(smallest, "root").select("fp", "component_id")
     return prints.join(classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -17,10 +17,10 @@ from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.llm.storage import open_storage
 from shoplane.session import run_dir
 
 #: Payloads from this size on are archived once; smaller ones cost less than a reference.
@@ -37,10 +37,6 @@ _LEVEL = 4
 _INDEX_KIND = "archive string, offset long, length long"
 
 
-def _storage(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
-
-
 def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -79,7 +75,7 @@ def _write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = _storage(folder)
+        storage, base = open_storage(folder)
         storage.create_dir(base, recursive=True)
         name, out, packer, written = "", None, None, 0
         names = []
@@ -159,11 +155,11 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     ``<archive>.idx``.  Archives with many members are accepted too.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, base = _storage(folder)
+        target, base = open_storage(folder)
         target.create_dir(base, recursive=True)
         for batch in batches:
             for archive in batch.column(0).to_pylist():
-                source, path = _storage(archive)
+                source, path = open_storage(archive)
                 name = f"{uuid.uuid4().hex}.warc.gz"
                 with source.open_input_stream(path, compression=None) as stream, \
                         target.open_output_stream(f"{base}/{name}", compression=None) as out:
@@ -189,7 +185,7 @@ def read_records(index: DataFrame) -> DataFrame:
             rows, held = [], 0
             for archive, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if archive != opened:
-                    storage, path = _storage(archive)
+                    storage, path = open_storage(archive)
                     opened, stream = archive, storage.open_input_file(path)
                 content = zlib.decompress(stream.read_at(length, offset), wbits=31)
                 head, _, block = content[:-4].partition(b"\r\n\r\n")
@@ -236,12 +232,15 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    # Only digests that occur twice take part in the join with the pages.
-    shared = digests.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(
-        F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").select("digest", "response")
-    joined = rows.join(shared.hint("shuffle_hash"), "digest", "left").withColumn(
-        "refers_to", F.when(F.col("page_id") != F.col("response"), F.col("response")))
+    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")).where(
+        F.col("size") >= LEAST_SHARED).select("page_id", "digest").checkpoint()
+    shared = digests.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1").select(
+        "digest", "response").checkpoint()
+    # A payload with very many copies meets its response without the pages' content, in a join that Spark can
+    # split; the pages themselves are then dealt out by their own ids.
+    revisits = digests.join(shared, "digest").where("page_id <> response").select(
+        "page_id", "digest", F.col("response").alias("refers_to")).distinct()
+    joined = rows.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
     monolithic = _write_archives(joined, f"{folder}/raw")
     monolithic.write.parquet(f"{folder}/raw-list")
     listed = pages.sparkSession.read.parquet(f"{folder}/raw-list")

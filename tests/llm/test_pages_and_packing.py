@@ -1,6 +1,7 @@
 """Page text, archives and packing: expected texts and exact round trips on invented rows."""
 
 import gzip
+import hashlib
 import io
 import os
 import random
@@ -126,3 +127,13 @@ def test_packing_places_every_token(spark):
         assert ends[-1] <= capacity
     assert len(sequences) <= -(-sum(r.length for r in rows) // capacity) + 1
     assert packing.pack(docs.where("false"), file, capacity).count() == 0
+
+
+def test_archived_payload_digests(spark):
+    big = "<p>" + "ü" * 600
+    rows = [(i, "u", big if i % 3 else f"{big}{i}") for i in range(40)] + [(None, "u", big), (4, "u", big), (50, "u", None)]
+    found = warc.read_records(warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
+    largest = max(i for i, _, html in rows if html == big and i is not None)
+    refers = lambda i, html: largest if html == big and i not in (None, largest) else None
+    expected = Counter((i, hashlib.sha1((html or "").encode()).hexdigest(), refers(i, html)) for i, _, html in rows)
+    assert Counter((r.page_id, r.payload_digest, r.refers_to) for r in found) == expected
