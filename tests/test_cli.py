@@ -23,7 +23,7 @@ def test_query_writes_result(spark, sf001, scratch_dir):
 
 def test_refresh_command(spark, sf001, scratch_dir):
     main(["refresh", "--tables", sf001, "--out", scratch_dir])
-    assert spark.read.parquet(os.path.join(scratch_dir, "curated", "revenue_by_category")).count() > 0
+    assert jobs.Warehouse(scratch_dir).curated(spark, "revenue_by_category").count() > 0
 
 
 def test_cluster_conf_scales():
