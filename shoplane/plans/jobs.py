@@ -246,6 +246,23 @@ def curated_refresh(spark: SparkSession, feeds: dict[str, str], warehouse: Wareh
         .select("dataset", "row_count")
 
 
+# --- daily run -----------------------------------------------------------------------
+
+def daily_run(spark: SparkSession, feeds: dict[str, str], warehouse: Warehouse, source_format: str = "csv",
+              multi_line: bool = False) -> DataFrame:
+    """The whole daily batch: land the four feeds, run the flat order job, refresh the curated datasets.
+
+    ``feeds`` maps each feed to its source path.  Stops at the first step that
+    fails; running it again replaces all outputs.  Returns ``(source, category,
+    total_revenue)`` as both jobs wrote it, ``source`` being ``flat`` or ``curated``.
+    """
+    orders = ingest_feed(spark, "order_feed", feeds["order_feed"], warehouse.raw_root, source_format, multi_line=multi_line)
+    flat = flat_orders_job(spark, orders, warehouse, "raw/order_feed")
+    curated_refresh(spark, feeds, warehouse, source_format, multi_line)
+    curated = warehouse.curated(spark, "revenue_by_category")
+    return flat.select(F.lit("flat").alias("source"), "*").unionByName(curated.select(F.lit("curated").alias("source"), "*"))
+
+
 # --- orders_clean job -----------------------------------------------------------------
 
 def orders_clean_job(spark: SparkSession, orders: DataFrame, warehouse: Warehouse,
