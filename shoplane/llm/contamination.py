@@ -2,9 +2,9 @@
 
 Windows of an item's size get a SimHash, a multi-index over bit blocks finds the
 items whose SimHash lies within a Hamming radius, and the exact similarity of
-the weighted word shingles decides.  A window that shares no shingle with any
-item has similarity zero, so only windows that start at a shared shingle are
-hashed; one of these always reaches the highest similarity.
+the weighted word shingles decides.  Only windows that start at a shingle of some
+item are looked at, since one of these always reaches the highest similarity, and
+only those with enough shingles of items to be similar to one are hashed.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ RADIUS = 20
 #: items is searched in several passes.
 BROADCAST_SHINGLES = 1_000_000
 
+#: Window starts up to which the documents that hold them are found by a broadcast
+#: (4 bytes a start, and 10 starts' worth for each document and length).
+BROADCAST_STARTS = 4_000_000
+
 #: Bit counts are summed three to a long, 22 bits apart.
 _LANES = (1 | 1 << 22 | 1 << 44)
 
@@ -64,27 +68,56 @@ def _counted(hashes: str) -> Column:
     return once(F.sort_array(hashes), lambda s: F.transform(s, lambda h, i: F.xxhash64(h, i - F.array_position(s, h))))
 
 
+def _windows(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Windows of ``docs`` as long as an item that can reach ``threshold``: ``doc_id``, ``length``, ``window``, ``start``.
+
+    A window of ``w`` shingles and an item of ``length`` need ``threshold * (w + length) / (1 + threshold)``
+    shingles in common, so a window with fewer shingles of any such item is left out before its
+    shingles are copied or hashed.  Of equal windows of a document the first one stays.
+    """
+    known = F.broadcast(items.select(F.explode_outer("window").alias("h"), F.size("window").alias("length")).distinct())
+    texts = docs.select("doc_id", "text")
+    hashes = _shingles(_words(F.col("text")), width)
+    # The outer form keeps the optimizer from testing the array's size first, which would hash every text twice over.
+    hits = texts.select("doc_id", hashes.alias("hashes")).select(
+        "doc_id", F.size("hashes").alias("n"), F.posexplode_outer("hashes").alias("at", "h")).join(known, "h")
+    places = hits.groupBy("doc_id", "n", "length").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    needed = F.ceil(threshold * (F.least("n", "length") + F.col("length")) / (1 + threshold) - 1e-9).cast("int")
+    start = lambda at: F.greatest(F.least(at, F.col("n") - F.col("length")), F.lit(0))
+    full = F.filter("places", lambda at, i: F.get("places", i + F.col("needed") - 1) < start(at) + F.col("length"))
+    starts = places.withColumn("needed", needed).select(
+        "doc_id", "length", F.array_distinct(F.transform(full, start)).alias("starts")).where(F.size("starts") > 0)
+    found = starts.groupBy(F.col("doc_id").alias("found_id")).agg(
+        F.collect_list(F.struct("length", "starts")).alias("found")).checkpoint()
+    n_starts = found.agg(F.sum(F.aggregate("found", F.lit(0), lambda n, f: n + F.size(f.starts) + 10))).first()[0] or 0
+    if n_starts <= BROADCAST_STARTS:
+        found = F.broadcast(found)
+    spots = texts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))).select(
+        "doc_id", hashes.alias("hashes"), "found").select("doc_id", "hashes", F.explode_outer("found").alias("found"))
+    windows = spots.select("doc_id", "hashes", "found.length", F.explode_outer("found.starts").alias("start")).select(
+        "doc_id", "length", "start", F.slice("hashes", F.col("start") + 1, F.col("length")).alias("window"))
+    return windows.groupBy("doc_id", "length", "window").agg(F.min("start").alias("start"))
+
+
+def _candidates(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of ``windows`` and ``items`` of one length whose prints differ in at most ``RADIUS`` bits, each once."""
+    index = F.broadcast(items.select("item_row", F.size("window").alias("length"), F.col("print").alias("item_print"),
+                                     F.explode_outer(_blocks("print")).alias("block")))
+    shared = windows.withColumn("block", F.explode_outer(_blocks("print"))).join(index, ["length", "block"])
+    near = shared.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    # A pair meets in every block that its prints share; the first one counts.
+    return near.where(F.array_intersect(_blocks("print"), _blocks("item_print"))[0] == F.col("block")).drop("block")
+
+
 def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
     """Windows of ``docs`` similar to ``items``, whose ``window`` holds shingles of ``width`` words."""
-    items = _with_simhash(items).checkpoint()
-    starts = F.broadcast(items.select(F.explode_outer("window").alias("h"), F.size("window").alias("length")).distinct())
-    shingled = docs.select("doc_id", _words(F.col("text")).alias("words")).select(
-        "doc_id", _shingles(F.col("words"), width).alias("hashes"))
-    # The outer form keeps the optimizer from testing the array's size first, which would hash every text twice over.
-    hits = shingled.select("doc_id", "hashes", F.posexplode_outer("hashes").alias("at", "h")).join(starts, "h")
-    first = F.greatest(F.least("at", F.size("hashes") - F.col("length")), F.lit(0))
-    windows = hits.select("doc_id", first.alias("start"), "length", F.slice("hashes", first + 1, F.col("length")).alias(
-        "window")).distinct()
+    items = _with_simhash(items).withColumn("item_row", F.monotonically_increasing_id()).checkpoint()
     # Few windows are left here; a table of them keeps the plans below apart from the scan.
-    windows = _with_simhash(windows).checkpoint()
-    index = F.broadcast(items.select(
-        "item_id", F.size("window").alias("length"), F.col("print").alias("item_print"),
-        _counted("window").alias("item_set"), F.explode_outer(_blocks("print")).alias("block")))
-    near = windows.withColumn("block", F.explode_outer(_blocks("print"))).join(index, ["length", "block"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    own = _counted("window")
-    scored = near.withColumn("similarity", once(F.size(F.array_intersect(own, "item_set")), lambda shared: shared / (
-        F.size("window") + F.size("item_set") - shared)))
+    windows = _with_simhash(_windows(docs, items, width, threshold)).checkpoint()
+    sets = F.broadcast(items.select("item_row", "item_id", _counted("window").alias("item_set")))
+    scored = _candidates(windows, items).join(sets, "item_row").withColumn(
+        "similarity", once(F.size(F.array_intersect(_counted("window"), "item_set")), lambda shared: shared / (
+            F.size("window") + F.size("item_set") - shared)))
     return scored.where(F.col("similarity") >= threshold).select(
         "doc_id", "item_id", "start", (F.size("window") + width - 1).alias("n_words"), "similarity")
 
