@@ -1,9 +1,10 @@
 """Toxic passages as maximum-scoring segments.
 
 Words get their log-odds between toxic and other labelled documents, smoothed by
-a Dirichlet prior, if the difference is significant; so do word beginnings, for
-endings that no labelled document has.  Every other word lowers the running sum
-a little.  A linear scan finds all maximal segments, and the best one's sum is
+a Dirichlet prior and shrunk towards zero by their standard error, so that rare
+words say little; so do word beginnings, for endings that no labelled document has.
+Words typical of clean text lower the running sum, and every word without a score
+lowers it a little.  A linear scan finds all maximal segments, and the best one's sum is
 held against the extreme-value law of the sums in clean documents.
 """
 
@@ -29,8 +30,8 @@ PREFIXES = (4, 5, 6)
 #: Pseudo-count of every word in either class.
 PRIOR = 0.5
 
-#: Standard errors by which the log-odds must exceed zero.
-SIGNIFICANCE = 3.5
+#: Log-odds ``z`` standard errors from zero are multiplied by ``1 - (SHRINKAGE / z) ** 2``, and are zero if that is negative.
+SHRINKAGE = 3.0
 
 #: What a word without a score takes from the running sum.
 DRIFT = 0.02
@@ -44,8 +45,8 @@ _WORDS_KEPT = 500_000
 def segments(places: list[int], scores: list[float], drift: float = DRIFT) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(first, last, sum)`` in one pass.
 
-    ``places`` are the words that have a positive score; each word between two of
-    them takes ``drift`` from the sum.
+    ``places`` are the words that have a score; each word between two of them takes
+    ``drift`` from the sum.
     """
     # First and last word, running sum before and after, and the nearest earlier segment that starts lower.
     found: list[tuple[int, int, float, float, int]] = []
@@ -53,6 +54,8 @@ def segments(places: list[int], scores: list[float], drift: float = DRIFT) -> li
     for place, score in zip(places, scores):
         before = total - drift * (place - last - 1)
         total, last = before + score, place
+        if score <= 0:
+            continue
         first, low, high = place, before, total
         while True:
             at = len(found) - 1
@@ -78,7 +81,8 @@ class ToxicityModel:
     slope: float = 1.0
 
     def word_score(self, word: str) -> float:
-        return max([self.words.get(word, 0.0), *[self.beginnings.get(word[:n], 0.0) for n in PREFIXES if len(word) >= n]])
+        """The strongest of the scores of a word and of its beginnings."""
+        return max([self.words.get(word, 0.0), *[self.beginnings.get(word[:n], 0.0) for n in PREFIXES if len(word) >= n]], key=abs)
 
     def surprise(self, best: float, n_words: int) -> float:
         """Minus the log of the chance that a clean text of this length has such a segment."""
@@ -124,7 +128,7 @@ def passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _log_odds(texts: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
-    """Significant scores of words and of beginnings, from documents (``text``, ``toxic``)."""
+    """Scores other than zero of words and of beginnings, from documents (``text``, ``toxic``)."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}_]+)"), 1))
     counts = texts.select("toxic", F.explode(words).alias("unit")).groupBy("unit").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).withColumn("size", F.lit(0)).checkpoint()
@@ -136,9 +140,11 @@ def _log_odds(texts: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ours, theirs = F.col("toxic") + PRIOR, F.col("clean") + PRIOR
     odds = F.log(ours / total.toxic) - F.log(theirs / total.clean)
+    # odds * (1 - (SHRINKAGE / z) ** 2), where z is odds over its standard error
+    shrunk = odds - SHRINKAGE ** 2 * (1 / ours + 1 / theirs) / F.nullif(odds, F.lit(0.0))
     scored = counts.select("unit", "size", "toxic", "clean").unionAll(cut.select("unit", "size", "toxic", "clean")).select(
-        "unit", "size", odds.alias("odds"), (odds / F.sqrt(1 / ours + 1 / theirs)).alias("z"))
-    rows = scored.where(F.col("z") >= SIGNIFICANCE).collect()
+        "unit", "size", odds.alias("raw"), shrunk.alias("odds"))
+    rows = scored.where(F.col("raw") * F.col("odds") > 0).collect()
     return {r.unit: r.odds for r in rows if not r.size}, {r.unit: r.odds for r in rows if r.size}
 
 

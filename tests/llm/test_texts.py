@@ -150,8 +150,8 @@ def brute_segments(scores):
 def test_segments_match_definition():
     rng = random.Random(5)
     for _ in range(200):
-        scores = [rng.choice([-1.0, -1.0, rng.uniform(0.5, 4)]) for _ in range(14)]
-        places = [i for i, s in enumerate(scores) if s > 0]
+        scores = [rng.choice([-1.0, -1.0, rng.uniform(-3, -1), rng.uniform(0.5, 4), rng.uniform(0.5, 4)]) for _ in range(14)]
+        places = [i for i, s in enumerate(scores) if s != -1.0]
         found = toxicity.segments(places, [scores[i] for i in places], 1.0)
         assert [round(s, 6) for *_, s in found] == [round(s, 6) for *_, s in brute_segments(scores)]
 
