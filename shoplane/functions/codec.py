@@ -122,6 +122,28 @@ def field_texts(messages: DataFrame, value: str, fields: list[str], keep: list |
     return messages.select(*(keep or []), F.inline(F.array(found)))
 
 
+#: JSON types by the names that variants give them.
+_JSON_TYPES = [("STRING", "string"), ("BOOLEAN", "boolean"), ("VOID", "null"), ("OBJECT", "object"), ("ARRAY", "array")]
+
+
+def field_types(value: str | Column, expected: list[str]) -> Column:
+    """``(field, json_type)`` of every top-level field of a payload, and of ``expected`` fields it lacks.
+
+    Types are string, number, boolean, null, object and array, or missing.  A payload
+    that is not one JSON object gives null.
+    """
+    def json_type(item: Column) -> Column:
+        schema = F.schema_of_variant(item)
+        return F.coalesce(*[F.when(schema.startswith(name), kind) for name, kind in _JSON_TYPES], F.lit("number"))
+
+    def types(fields: Column) -> Column:
+        present = F.transform(F.map_entries(fields), lambda f: F.struct(f.key.alias("field"), json_type(f.value).alias("json_type")))
+        absent = F.array_except(F.array(*map(F.lit, expected)), F.map_keys(fields))
+        return F.concat(present, F.transform(absent, lambda f: F.struct(f.alias("field"), F.lit("missing").alias("json_type"))))
+
+    return _once(_parsed(payload_text(value)).cast("map<string,variant>"), types)
+
+
 def encode_orders(df: DataFrame, columns: list[str] | None = None) -> Column:
     """One JSON object per row with exactly ``columns``; nulls written as JSON null."""
     columns = list(columns or ORDER_FIELDS)

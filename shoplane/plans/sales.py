@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.functions.pricing import with_total_price
-from shoplane.operators import baskets, joins, marts, rollups
+from shoplane.operators import baskets, cube, joins, marts, rollups
 from shoplane.sources.tables import read_table
 
 #: The enriched sales fact, as a SQL common table expression.
@@ -246,3 +246,19 @@ SELECT product_a, product_b, orders_together,
        CAST(orders_together AS DOUBLE) * orders.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM pairs JOIN products a ON a.product_id = product_a JOIN products b ON b.product_id = product_b, orders
 """
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, orders, customers and revenue by month, country and category, with every subtotal."""
+    return cube.sales_cube(_priced_lines(spark, tables_dir), read_table(spark, tables_dir, "customer_feed"))
+
+
+SALES_CUBE_SQL = f"""
+WITH {ENRICHED_SALES_CTE},
+dated AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM enriched)
+SELECT concat_ws(',', CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(country) = 0 THEN 'country' END,
+                 CASE WHEN GROUPING(category) = 0 THEN 'category' END) AS level,
+       month, country, category, COUNT(*) AS order_lines, COUNT(DISTINCT order_id) AS orders,
+       COUNT(DISTINCT customer_id) AS customers, SUM(total_price) AS total_revenue
+FROM dated GROUP BY CUBE (month, country, category)
+"""

@@ -148,3 +148,8 @@ SELECT topic, partition, MIN("offset") AS first_offset, MAX("offset") AS last_of
        MAX("offset") - MIN("offset") + 1 - COUNT(DISTINCT "offset") AS missing
 FROM order_messages GROUP BY topic, partition
 """
+
+
+def message_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the order messages by JSON type, to notice when producers change them."""
+    return checks.field_drift(read_table(spark, tables_dir, "order_messages"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplane.functions.codec import ORDER_FIELDS
+from shoplane.functions.codec import ORDER_FIELDS, field_types
 from shoplane.operators import quality
-from shoplane.schemas import COMPLETE_ORDER_COLUMNS
+from shoplane.schemas import COMPLETE_ORDER_COLUMNS, ORDER_FEED
 from shoplane.streaming.medallion import bronze_rows, gold_rows
 
 #: Largest relative difference between stream and batch totals that still agrees.
@@ -72,3 +72,18 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                  F.count_distinct("offset").alias("offsets_seen"))
             .withColumn("missing", F.col("last_offset") - F.col("first_offset") + 1 - F.col("offsets_seen")))
+
+
+def field_drift(messages: DataFrame) -> DataFrame:
+    """Which fields order messages hold in which JSON type, how often, and since when.
+
+    One row per ``field`` and ``json_type`` over all payloads that are one JSON object,
+    with ``expected`` telling whether producers should send it so; expected fields that
+    a message lacks count as ``missing``.  Field names are compared exactly.
+    """
+    kinds = {f.name: "string" if f.dataType.simpleString() == "string" else "number" for f in ORDER_FEED.fields}
+    expected = F.struct("field", "json_type").isin(*[F.struct(F.lit(f).alias("field"), F.lit(k).alias("json_type")) for f, k in kinds.items()])
+    return (messages.select("timestamp", F.inline(field_types("value", list(kinds))))
+            .groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
+                                               F.max("timestamp").alias("last_seen"))
+            .select("field", "json_type", expected.alias("expected"), "messages", "first_seen", "last_seen"))

@@ -18,6 +18,7 @@ PAIRS = [
     (quality.late_orders, quality.LATE_ORDERS_SQL),
     (quality.category_spellings, quality.CATEGORY_SPELLINGS_SQL),
     (sales.repeat_customers, sales.REPEAT_CUSTOMERS_SQL),
+    (sales.sales_cube, sales.SALES_CUBE_SQL),
 ]
 
 
