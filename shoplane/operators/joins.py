@@ -13,10 +13,15 @@ preserved side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplane.functions.pricing import with_total_price
 
 
+#: Up to this size in memory, products are copied to every executor when all order lines are stored.
+COPIED_BYTES = 320 * 1024 * 1024
+
+
 def _check_shared_columns(left: DataFrame, right: DataFrame, key: str) -> None:
     shared = sorted((set(left.columns) & set(right.columns)) - {key})
     if shared:
@@ -56,10 +61,33 @@ def enrich_sales(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     customer join shuffles them, and a small filtered product side can be
     broadcast after adaptive execution measures it.
     """
-    with_products = join_products(orders, products)
-    joined = join_customers(with_products, customers)
+    return _priced(join_customers(join_products(orders, products), customers), orders, customers, products)
+
+
+def _priced(joined: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     order_cols = [c for c in orders.columns if c not in ("product_id", "customer_id")]
     customer_cols = [c for c in customers.columns if c != "customer_id"]
     product_cols = [c for c in products.columns if c != "product_id"]
     ordered = joined.select("product_id", "customer_id", *order_cols, *customer_cols, *product_cols)
     return with_total_price(ordered)
+
+
+def _copied(products: DataFrame) -> bool:
+    """Whether products, at their text's length and 64 bytes a row, stay within :data:`COPIED_BYTES`."""
+    size = products.agg(F.sum(F.octet_length(F.to_csv(F.struct("*"))) + 64)).first()[0]
+    return (size or 0) <= COPIED_BYTES
+
+
+def enrich_stored_sales(orders: DataFrame, customers: DataFrame, products: DataFrame, part: str | None = None) -> DataFrame:
+    """The rows of :func:`enrich_sales`, for jobs that write them all.
+
+    Nothing is filtered here, so what counts is how much moves with each line.  Lines
+    move to their customers while they are narrow, and products are copied to them,
+    unless there are too many products for that.  With ``part``, a column of
+    ``orders``, rows are also gathered by it, large parts in several tasks, before
+    they get their product's columns.
+    """
+    gathered = lambda df: df.hint("rebalance", part) if part else df
+    if _copied(products):
+        return _priced(join_products(gathered(join_customers(orders, customers)), F.broadcast(products)), orders, customers, products)
+    return gathered(enrich_sales(orders, customers, products))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplane.functions.pricing import with_total_price
 from shoplane.operators import lineage, marts, monitor
 from shoplane.operators.alerts import quality_alerts
-from shoplane.operators.joins import enrich_sales
+from shoplane.operators.joins import enrich_stored_sales
 from shoplane.operators.quality import missing_columns, quality_report, row_count
 from shoplane.operators.quarantine import judged_lines
 from shoplane.operators.synth import synthesize_orders
@@ -198,7 +198,7 @@ def _sales_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, pro
     missing = {n: missing_columns(df, EXPECTED_COLUMNS[n]) for n, df in inputs.items()}
     _gate(quality_report(orders, row_count(orders), {n: (df, EXPECTED_COLUMNS[n]) for n, df in inputs.items()},
                          ORDER_PROFILE_COLUMNS, ["order_id"]), report_path, missing)
-    written = refresh.write(enrich_sales(orders, customers, products), "enriched_sales")
+    written = refresh.write(enrich_stored_sales(orders, customers, products), "enriched_sales")
     save_report(sales_quality_report_frame(orders, customers, products, row_count(written)), report_path)
     steps.add(*[(names[n], "sales_transformation", "enriched_sales") for n in inputs])
     return written

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import conf
+from shoplane.operators import joins
 from shoplane.operators.joins import enrich_sales
 from shoplane.plans import explore, lineage, quality, sales, stream
 
@@ -78,3 +79,16 @@ def test_lines_are_totalled_before_they_move_by_customer(spark, sf001, query):
     below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(customer_id" in line]
     assert below
     assert all("HashAggregate" in line for line in below), below
+
+
+def test_stored_lines_move_once_unless_products_are_many(spark, sf001, monkeypatch):
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("order_lines", "customer_feed", "product_feed")]
+    expected = enrich_sales(*tables)
+    with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for limit, moves_by_product in [(joins.COPIED_BYTES, False), (0, True)]:
+            monkeypatch.setattr(joins, "COPIED_BYTES", limit)
+            stored = joins.enrich_stored_sales(*tables)
+            plan = stored._jdf.queryExecution().executedPlan().toString()
+            assert ("hashpartitioning(product_id" in plan) == moves_by_product
+            assert stored.columns == expected.columns
+            assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
