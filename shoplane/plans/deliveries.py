@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.operators.joins import enrich_sales
+from shoplane.operators.joins import enrich_stored_sales
 from shoplane.plans.jobs import Warehouse
 from shoplane.sources.snapshots import Snapshots, Version
 
@@ -28,11 +28,6 @@ def _folders(written: DataFrame, folder: str) -> dict[str, str]:
     return {row.part: f"{folder}/part={row.part}" for row in written.select("part").distinct().collect()}
 
 
-def _write_sales(store: Snapshots, base: Version, sales: DataFrame) -> str:
-    """Write enriched sales by month, with large months in several files and small ones in few."""
-    return store.write(sales.withColumn("part", _part("order_date")).hint("rebalance", "part"), base, SALES, "part")
-
-
 def apply_delivery(spark: SparkSession, delivery: str, lines: DataFrame, customers: DataFrame, products: DataFrame,
                    warehouse: Warehouse) -> Version:
     """Add ``lines`` to the stored sales unless a delivery named ``delivery`` was applied before.
@@ -44,7 +39,9 @@ def apply_delivery(spark: SparkSession, delivery: str, lines: DataFrame, custome
     base = store.current(spark)
     if delivery in base.datasets.get(DELIVERIES, {}):
         return base
-    folder = _write_sales(store, base, enrich_sales(lines, customers, products))
+    # Large months are written as several files and small ones as few.
+    sales = enrich_stored_sales(lines.withColumn("part", _part("order_date")), customers, products, "part")
+    folder = store.write(sales, base, SALES, "part")
     sales = spark.read.schema("part string, order_date date, total_price double").parquet(f"{store.root}/{folder}")
     added = sales.groupBy("part").agg(
         F.first(F.trunc("order_date", "month")).alias("month"), F.count("*").alias("total_rows"), F.sum("total_price").alias("total_revenue"))
@@ -72,7 +69,8 @@ def merge_months(spark: SparkSession, warehouse: Warehouse, most: int = 32) -> l
     stored = base.datasets.get(SALES, {})
     parts = sorted(part for part, folders in stored.items() if len(folders) > most)
     if parts:
-        folder = _write_sales(store, base, store.read(spark, SALES, base, parts))
+        sales = store.read(spark, SALES, base, parts).withColumn("part", _part("order_date"))
+        folder = store.write(sales.hint("rebalance", "part"), base, SALES, "part")
         store.publish(spark, base, {SALES: {**stored, **{part: [f"{folder}/part={part}"] for part in parts}}}, "merge_months")
     return parts
 

@@ -6,9 +6,10 @@ import datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplane.operators.joins import enrich_sales
+from shoplane.operators.joins import enrich_sales, enrich_stored_sales
 from shoplane.plans import deliveries, jobs
 from shoplane.schemas import CUSTOMER_FEED, ORDER_LINES, PRODUCT_FEED
 from shoplane.sources.snapshots import WHOLE, Snapshots, Version
@@ -103,3 +104,9 @@ def test_slots_are_used_in_turn(spark, scratch_dir):
         store.publish(spark, base, {"a": {WHOLE: [store.write(spark.range(n), base, "a")]}})
         assert store.read(spark, "a").count() == n
     assert sorted(r.version for r in store.versions(spark).collect()) == [5, 6, 7]
+
+
+def test_a_delivery_is_gathered_by_month_before_it_gets_product_columns(spark, feeds):
+    lines = spark.createDataFrame(FIRST, ORDER_LINES).withColumn("part", F.lit("2025-01-01"))
+    plan = enrich_stored_sales(lines, *feeds, "part")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RebalancePartitions") > plan.index("Join LeftOuter")
