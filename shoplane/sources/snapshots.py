@@ -66,7 +66,7 @@ class Snapshots:
     def write(self, df: DataFrame, base: Version, dataset: str, partition_by: str | None = None) -> str:
         """Write data for the version after ``base``; its folder, which nobody reads before it is published."""
         folder = f"data/{uuid.uuid4().hex if self.keep is None else self._slot(base.version + 1)}/{dataset}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         (writer.partitionBy(partition_by) if partition_by else writer).parquet(self._at(folder))
         return folder
 
