@@ -9,6 +9,7 @@ import pytest
 from shoplane.schemas import PRODUCT_FEED
 from shoplane.sources.files import csv_scan, csv_sink, parquet_sink
 from shoplane.sources.reports import load_report, save_report
+from shoplane.sources.snapshots import Snapshots, Version
 
 
 def _write(path, text):
@@ -91,3 +92,11 @@ def test_ingest_all_stops_at_first_failure(spark, scratch_dir):
         ingest_all(spark, {"product_feed": good, "order_feed": bad, "customer_feed": good}, raw)
     assert spark.read.parquet(os.path.join(raw, "product_feed")).count() == 1
     assert not os.path.exists(os.path.join(raw, "customer_feed"))
+
+
+def test_stored_datasets_are_compressed_with_zstd(spark, scratch_dir):
+    rows = spark.range(3)
+    store = Snapshots(f"{scratch_dir}/versions")
+    parquet_sink(rows, f"{scratch_dir}/landed")
+    for path in (f"{scratch_dir}/landed", f"{store.root}/{store.write(rows, Version(), 'numbers')}"):
+        assert all(".zstd." in f for f in spark.read.parquet(path).inputFiles())
