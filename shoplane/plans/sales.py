@@ -250,7 +250,8 @@ FROM pairs JOIN products a ON a.product_id = product_a JOIN products b ON b.prod
 
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, orders, customers and revenue by month, country and category, with every subtotal."""
-    return cube.sales_cube(_priced_lines(spark, tables_dir), read_table(spark, tables_dir, "customer_feed"))
+    return cube.sales_cube(read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "customer_feed"),
+                           read_table(spark, tables_dir, "product_feed"))
 
 
 SALES_CUBE_SQL = f"""

@@ -92,3 +92,9 @@ def test_stored_lines_move_once_unless_products_are_many(spark, sf001, monkeypat
             assert ("hashpartitioning(product_id" in plan) == moves_by_product
             assert stored.columns == expected.columns
             assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_cube_copies_no_order_lines(spark, sf001):
+    plan = sales.sales_cube(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    copied = [plan[i + 1] for i, line in enumerate(plan) if "Expand" in line]
+    assert len(copied) == 1 and "HashAggregate(keys=[month" in copied[0], plan
