@@ -34,7 +34,8 @@ def _priced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, tables_dir: str, by: list[str]) -> DataFrame:
-    return rollups.sales_totals(_priced_lines(spark, tables_dir), read_table(spark, tables_dir, "customer_feed"), by)
+    return rollups.sales_totals(read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "customer_feed"),
+                                read_table(spark, tables_dir, "product_feed"), by)
 
 
 def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

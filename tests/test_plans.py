@@ -94,6 +94,13 @@ def test_stored_lines_move_once_unless_products_are_many(spark, sf001, monkeypat
             assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
 
 
+def test_products_are_totalled_without_a_row_for_each_buyer(spark, sf001):
+    for query in (sales.product_metrics, sales.top_products_by_revenue, sales.revenue_by_category):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+        totals = [line for line in plan if "HashAggregate(keys=" in line]
+        assert totals and not any("customer_id" in line and ("product" in line or "category" in line) for line in totals), totals
+
+
 def test_cube_copies_no_order_lines(spark, sf001):
     plan = sales.sales_cube(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
     copied = [plan[i + 1] for i, line in enumerate(plan) if "Expand" in line]

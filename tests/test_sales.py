@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from compare import assert_ranked_same_as_sql, assert_same_as_sql, duckdb_rows, rows_match
-from shoplane.operators import joins, marts
+from shoplane.operators import joins, marts, rollups
 from shoplane.plans import sales
 
 PAIRS = [
@@ -117,3 +117,17 @@ def test_approx_distinct_small_groups_exact(spark):
     got = {r.category: r.approx_customers for r in marts.approx_distinct_customers(df).collect()}
     for k in range(1, 200, 7):
         assert got[f"c{k}"] == k
+
+
+def test_totals_with_infinite_prices_and_many_repeated_customers(spark, monkeypatch):
+    inf = float("inf")
+    orders = spark.createDataFrame([(1, 1, 2), (1, 2, -1), (2, 3, 2), (3, 1, 0), (4, 1, 5), (4, None, -2), (None, 1, 1)],
+                                   "product_id long, customer_id long, quantity int")
+    customers = spark.createDataFrame([(1,), (1,), (2,), (3,)], "customer_id long")
+    products = spark.createDataFrame([(1, "a", inf), (2, "b", inf), (3, "c", inf), (4, "d", 2.0), (4, "d", 1.0)],
+                                     "product_id long, product_name string, price double")
+    for limit in (rollups.COPIED_LISTINGS, 0):
+        monkeypatch.setattr(rollups, "COPIED_LISTINGS", limit)
+        got = {r.product_name: (r.order_lines, r.units_sold, str(r.total_revenue))
+               for r in rollups.sales_totals(orders, customers, products, ["product_name"]).collect()}
+        assert got == {"a": (3, 3, "nan"), "b": (1, 2, "inf"), "c": (2, 0, "nan"), "d": (6, 16, "24.0"), None: (2, 2, "None")}
