@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from unittest import mock
@@ -108,3 +109,12 @@ def test_repeated_recordings_add_no_files(spark, scratch_dir):
     for _ in range(4):
         assert lineage.record_lineage(spark, log, scratch_dir).count() == 2
     assert [len(os.listdir(f"{scratch_dir}/{kind}")) for kind in ("edges", "set_aside")] == [1, 1]
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "ROWS_PER_TASK", 50)
+    lines = spark.createDataFrame([(o, p) for o in range(100) for p in range(4)], "order_id long, product_id long")
+    together = baskets.bought_together(lines)
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(product_a#\d+L, product_b#\d+L, (\d+)\), REPARTITION_BY_NUM", plan) == ["12"], plan
+    assert {tuple(r) for r in together.collect()} == {(a, b, 100, 1.0) for a, b in combinations(range(4), 2)}
